@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Optional leading whitespace, an optional sign, then ASCII digits only.
-YEAR_TEXT = r"^\s*([+-]?[0-9]+)$"
+YEAR_TEXT = r"^\s*([+-]?[0-9]+)\z"
 
 
 def title_year(title) -> Column:

@@ -31,26 +31,27 @@ def split_key(salt: str, keys=("userId", "movieId", "timestamp"), outcome: str =
     return F.md5(F.concat_ws(":", *parts))
 
 
-def quantile_breaks(df: DataFrame, outcome: str = "rating") -> Column:
-    """Sorted distinct quantile breaks of ``outcome`` as an array (a scalar subquery).
+def quantile_breaks(df: DataFrame, outcome: str = "rating") -> list[float]:
+    """Sorted distinct quantile breaks of ``outcome`` (at most five numbers).
 
     Exact linear-interpolation percentiles are taken from the value-count table, which has
     one row per distinct outcome value, so no task holds the raw rows.
     """
     value_counts = df.groupBy(outcome).agg(F.count(F.lit(1)).alias("_freq")) \
         .where(F.col(outcome).isNotNull())
-    breaks = value_counts.agg(F.array_sort(F.array_distinct(
-        F.percentile(F.col(outcome), F.lit(QUANTILES), F.col("_freq")))).alias("_breaks"))
-    return breaks.scalar()
+    row = value_counts.agg(F.percentile(F.col(outcome), F.lit(QUANTILES), F.col("_freq"))
+                           .alias("_q")).first()
+    return sorted(set(row[0] or []))
 
 
-def stratum_of(value: Column, breaks: Column) -> Column:
-    """1-based stratum of ``value`` given sorted distinct breaks c0 < c1 < ... < cm."""
-    interior = [F.when((F.lit(j) < F.size(breaks) - 1) & (value > F.get(breaks, j)), 1)
-                .otherwise(0) for j in range(1, len(QUANTILES) - 1)]
+def stratum_of(value: Column, breaks: list[float]) -> Column:
+    """1-based stratum of ``value`` given sorted distinct breaks c0 < c1 < ... < cm.
+
+    Intervals are closed on the right and the least value falls in the first stratum.
+    """
     total = F.lit(1)
-    for term in interior:
-        total = total + term
+    for b in breaks[1:-1]:
+        total = total + F.when(value > F.lit(float(b)), 1).otherwise(0)
     return total.cast("int")
 
 
@@ -64,7 +65,9 @@ def stratified_split(df: DataFrame, p: float = 0.1, salt: str = "1:outer",
                      keys=("userId", "movieId", "timestamp")) -> DataFrame:
     """``df`` plus ``stratum`` (1 = lowest) and ``held_out`` for an exact seeded draw.
 
-    Each stratum of n rows has exactly ceil(p * n) held-out rows (p as a double).
+    Each stratum of n rows has exactly ceil(p * n) held-out rows (p as a double). Three
+    small driver-side results steer the plan: the row count, the quantile breaks and one
+    (last full prefix, crossing prefix, room) triple per stratum.
     """
     n_rows = df.count()
     prefix_len = _prefix_length(n_rows)
@@ -80,25 +83,35 @@ def stratified_split(df: DataFrame, p: float = 0.1, salt: str = "1:outer",
                   by_prefix.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
               .withColumn("_size", F.sum("_n").over(Window.partitionBy("stratum")))
               .withColumn("_quota", F.ceil(F.lit(float(p)) * F.col("_size"))))
-    # The one bucket per stratum where the running total crosses the quota (at most four rows).
-    crossing = totals.where((F.col("_before") < F.col("_quota"))
-                            & (F.col("_before") + F.col("_n") > F.col("_quota"))) \
-        .select("stratum", F.col("_prefix").alias("_cross_prefix"),
-                (F.col("_quota") - F.col("_before")).alias("_room"))
-    # Last prefix that is wholly held out, per stratum (at most four rows).
-    full = totals.where(F.col("_before") + F.col("_n") <= F.col("_quota")) \
-        .groupBy("stratum").agg(F.max("_prefix").alias("_full_upto"))
-    limits = full.join(crossing, "stratum", "full")
-
-    marked = keyed.join(F.broadcast(limits), "stratum", "left")
-    in_cross = F.col("_cross_prefix").isNotNull() & (F.col("_prefix") == F.col("_cross_prefix"))
-    rest = marked.where(~in_cross | in_cross.isNull()).withColumn(
-        "held_out", F.coalesce(F.col("_prefix") <= F.col("_full_upto"), F.lit(False)))
+    # Per stratum: the last prefix wholly inside the quota, and the one bucket where the
+    # running total crosses it with the number of rows still to take there.
+    limits = totals.groupBy("stratum").agg(
+        F.max(F.when(F.col("_before") + F.col("_n") <= F.col("_quota"), F.col("_prefix")))
+        .alias("full_upto"),
+        F.max(F.when((F.col("_before") < F.col("_quota"))
+                     & (F.col("_before") + F.col("_n") > F.col("_quota")), F.col("_prefix")))
+        .alias("cross_prefix"),
+        F.max(F.when((F.col("_before") < F.col("_quota"))
+                     & (F.col("_before") + F.col("_n") > F.col("_quota")),
+                     F.col("_quota") - F.col("_before"))).alias("room")).collect()
+
+    held_expr = F.lit(False)
+    cross_expr = F.lit(False)
+    room_expr = F.lit(None).cast("bigint")
+    for lim in limits:
+        in_stratum = F.col("stratum") == F.lit(lim["stratum"])
+        if lim["full_upto"] is not None:
+            held_expr = held_expr | (in_stratum & (F.col("_prefix") <= F.lit(lim["full_upto"])))
+        if lim["cross_prefix"] is not None:
+            in_cross = in_stratum & (F.col("_prefix") == F.lit(lim["cross_prefix"]))
+            cross_expr = cross_expr | in_cross
+            room_expr = F.when(in_cross, F.lit(int(lim["room"]))).otherwise(room_expr)
+    cols = df.columns + ["stratum", "held_out"]
+    rest = keyed.where(~cross_expr).withColumn("held_out", held_expr)
     order = [F.col("_key")] + [F.col(k) for k in keys] + [F.col(outcome)]
-    cross_rows = marked.where(in_cross).withColumn(
+    cross_rows = keyed.where(cross_expr).withColumn(
         "held_out", F.row_number().over(Window.partitionBy("stratum").orderBy(*order))
-        <= F.col("_room"))
-    cols = df.columns + ["stratum", "held_out"]
+        <= room_expr)
     return rest.select(*cols).unionByName(cross_rows.select(*cols))
 
 

@@ -5,10 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelstats.functions.titles import title_year
 from reelstats.operators import effects as E
 from reelstats.operators import split as S
+from reelstats.operators.cleaning import one_row_per_movie
 from reelstats.plans import stages
-from reelstats.session import materialize
+from reelstats.plans.ingest import ingest_rating_lines
+from reelstats.sources import tables as T
 
 # The validation RMSE that the final model is judged against.
 TARGET_RMSE = 0.86490
@@ -174,3 +177,13 @@ def rmse_by_item_support(spark: SparkSession, base_dir: str) -> DataFrame:
     return (preds.join(support, "movieId", "left").groupBy(bucket.alias("bucket"))
             .agg(F.count(F.lit(1)).alias("n_rows"), F.count("pred").alias("n_scored"),
                  F.sqrt(F.avg(err * err)).alias("rmse")))
+
+
+def score_new_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Newly landed rating lines scored with the final model."""
+    fitted = stages.final_model(spark, base_dir)
+    items = one_row_per_movie(T.movies(spark, base_dir)).select(
+        "movieId", "genres", title_year("title").alias("year"))
+    new_rows = ingest_rating_lines(spark, base_dir).join(items, "movieId", "left")
+    return E.predict(new_rows, fitted, "final", stages.FINAL_DEPTH).select(
+        "file", "line_no", "userId", "movieId", "rating", "pred")

@@ -13,6 +13,7 @@ import tempfile
 import threading
 import uuid
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
 _lock = threading.Lock()
@@ -20,6 +21,15 @@ _stage_paths: dict[tuple, str] = {}
 _stage_objects: dict[tuple, object] = {}
 
 
+def ship_by_value(module) -> None:
+    """Pickle the functions of ``module`` by value, so Python tasks need not import it.
+
+    Modules whose functions run inside Python tasks (``mapInPandas``, ``applyInPandas``)
+    call this, which lets the library run on workers where it is not installed.
+    """
+    cloudpickle.register_pickle_by_value(module)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """Return the session's shared checkpoint folder, setting one only where none is named.
 
