@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelstats.operators import approx as AP
 from reelstats.operators import explore as X
 from reelstats.operators import histogram as H
+from reelstats.operators import smoothing as SM
 from reelstats.plans import stages
 
 # Genre strings are ranked only above this many ratings.
@@ -113,3 +115,20 @@ def item_activity_profile(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def monthly_rating_volume(spark: SparkSession, base_dir: str) -> DataFrame:
     return X.monthly_rating_volume(stages.enriched(spark, base_dir))
+
+
+def smoothed_trends(spark: SparkSession, base_dir: str, span: float = 0.75) -> DataFrame:
+    """Local quadratic trend of mean rating against year, week, weekday and hour."""
+    return SM.smoothed_trends(stages.enriched(spark, base_dir), span=span)
+
+
+def approx_distinct_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return AP.approx_distinct_counts(stages.enriched(spark, base_dir))
+
+
+def approx_rating_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    return AP.approx_rating_quantiles(stages.enriched(spark, base_dir))
+
+
+def approx_top_movies(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
+    return AP.top_movies(stages.enriched(spark, base_dir), k)

@@ -6,11 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstats.functions.titles import title_year
+from reelstats.operators import backfitting as BF
 from reelstats.operators import effects as E
+from reelstats.operators import factorization as MF
 from reelstats.operators import split as S
 from reelstats.operators.cleaning import one_row_per_movie
 from reelstats.plans import stages
 from reelstats.plans.ingest import ingest_rating_lines
+from reelstats.session import materialize, new_path
 from reelstats.sources import tables as T
 
 # The validation RMSE that the final model is judged against.
@@ -187,3 +190,20 @@ def score_new_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     new_rows = ingest_rating_lines(spark, base_dir).join(items, "movieId", "left")
     return E.predict(new_rows, fitted, "final", stages.FINAL_DEPTH).select(
         "file", "line_no", "userId", "movieId", "rating", "pred")
+
+
+def effects_backfitting(spark: SparkSession, base_dir: str, lam: float = 5.0) -> DataFrame:
+    """Jointly fitted penalised item and user effects on train, iterated to convergence."""
+    mu, items, users, _ = BF.backfit_item_user(stages.side(spark, base_dir, "train"), lam,
+                                               materialize=materialize)
+    return BF.effect_table(items, users)
+
+
+def matrix_factorization(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Biases plus ALS factors fitted on train; test error, with the model saved."""
+    baseline, model = MF.fit_factor_model(stages.side(spark, base_dir, "train"),
+                                          materialize=materialize)
+    model.write().save(new_path(spark, "factor-model"))
+    test = stages.side(spark, base_dir, "test").select("userId", "movieId", "rating")
+    return E.rmse(MF.predict_factor_model(test, baseline, model)).select(
+        "rmse", "n_rows", "n_scored")
