@@ -146,35 +146,68 @@ def predict(rows: DataFrame, fitted: FittedEffects, chain: str, depth: int | Non
     return attached.withColumn(out, prediction(fitted, chain, depth)).drop(*drop)
 
 
+# Chains scored per pass: keeps joined rows well under Spark's field limit for generated code.
+CHAINS_PER_PASS = 7
+
+
 def score_chains(test: DataFrame, fitted: FittedEffects, rating: str = "rating") -> DataFrame:
-    """RMSE of every chain at every depth 0..len(effects) from one pass over ``test``.
+    """RMSE of every chain at every depth 0..len(effects).
+
+    Chains are scored in passes of ``CHAINS_PER_PASS``; see ``_score_pass``.
+    """
+    chains = fitted.chains
+    parts = [_score_pass(test, fitted, chains[i:i + CHAINS_PER_PASS], rating)
+             for i in range(0, len(chains), CHAINS_PER_PASS)]
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
+def _score_pass(test: DataFrame, fitted: FittedEffects, chains: list, rating: str
+                ) -> DataFrame:
+    """RMSE of the given chains at every depth from one pass over ``test``.
 
     Returns (chain, depth, n_rows, n_scored, rmse). Depth 0 is the global mean. A row
     whose prediction is null (an unseen key) is not scored, and the rmse is null unless
-    every row is scored. Whether a prediction is null depends only on the depth, so one
-    count per depth serves every chain.
+    every row is scored.
+
+    Each test row yields one narrow record per chain holding its cumulative predictions,
+    and a grouped aggregate by chain (combined map-side, so only one partial row per chain
+    and task is shuffled) sums the squared errors. Rows stay narrow enough for whole-stage
+    generated code whatever the number of chains.
     """
     keys = [k for _, k in fitted.effects]
-    rows = attach_all(test.select(*dict.fromkeys(keys), rating), fitted)
-    depths = range(len(fitted.effects) + 1)
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    for d in depths:
-        probe = prediction(fitted, fitted.chains[0].name, d)
-        aggs.append(F.count(probe).alias(f"_scored_{d}"))
-    for c in fitted.chains:
-        for d in depths:
-            err = F.col(rating) - prediction(fitted, c.name, d)
-            aggs.append(F.sum(err * err).alias(f"_sse_{c.name}_{d}"))
-    totals = rows.agg(*aggs)
+    wanted = {b_col(e, c.name) for e, _ in fitted.effects for c in chains}
+    rows = test.select(*dict.fromkeys(keys), rating)
+    for (effect, key), table in zip(fitted.effects, fitted.tables):
+        keep = [key_col(effect), "n"] + [c for c in table.columns if c in wanted]
+        rows = attach_effect(rows, effect, key, table.select(*keep))
+    n_effects = len(fitted.effects)
+    records = []
+    for c in chains:
+        pred = F.lit(fitted.mu)
+        fields = [F.lit(c.name).alias("chain")]
+        for d, (effect, _) in enumerate(fitted.effects, start=1):
+            pred = pred + F.col(b_col(effect, c.name))
+            fields.append(pred.alias(f"p{d}"))
+        records.append(F.struct(*fields))
+    per_chain = rows.select(rating, F.inline(F.array(*records)))
+    err = [F.col(rating) - F.lit(fitted.mu)] + [F.col(rating) - F.col(f"p{d}")
+                                                 for d in range(1, n_effects + 1)]
+    totals = per_chain.groupBy("chain").agg(
+        F.count(F.lit(1)).alias("n"),
+        *[F.count(F.col(f"p{d}")).alias(f"s{d}") for d in range(1, n_effects + 1)],
+        *[F.sum(e * e).alias(f"e{d}") for d, e in enumerate(err)])
     cells = []
-    for c in fitted.chains:
-        for d in depths:
-            n, scored, sse = F.col("_rows"), F.col(f"_scored_{d}"), F.col(f"_sse_{c.name}_{d}")
-            cells.append(F.struct(
-                F.lit(c.name).alias("chain"), F.lit(d).alias("depth"),
-                n.cast("bigint").alias("n_rows"), scored.cast("bigint").alias("n_scored"),
-                F.when((scored == n) & (n > 0), F.sqrt(sse / n)).alias("rmse")))
-    return totals.select(F.inline(F.array(*cells)))
+    for d in range(0, n_effects + 1):
+        n = F.col("n")
+        scored = n if d == 0 else F.col(f"s{d}")
+        cells.append(F.struct(
+            F.lit(d).alias("depth"), n.cast("bigint").alias("n_rows"),
+            scored.cast("bigint").alias("n_scored"),
+            F.when((scored == n) & (n > 0), F.sqrt(F.col(f"e{d}") / n)).alias("rmse")))
+    return totals.select("chain", F.inline(F.array(*cells)))
 
 
 def rmse(df: DataFrame, actual: str = "rating", predicted: str = "pred") -> DataFrame:

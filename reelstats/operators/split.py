@@ -31,17 +31,19 @@ def split_key(salt: str, keys=("userId", "movieId", "timestamp"), outcome: str =
     return F.md5(F.concat_ws(":", *parts))
 
 
-def quantile_breaks(df: DataFrame, outcome: str = "rating") -> list[float]:
-    """Sorted distinct quantile breaks of ``outcome`` (at most five numbers).
+def quantile_breaks(df: DataFrame, outcome: str = "rating") -> tuple[list[float], int]:
+    """Sorted distinct quantile breaks of ``outcome`` (at most five) and the row count.
 
     Exact linear-interpolation percentiles are taken from the value-count table, which has
-    one row per distinct outcome value, so no task holds the raw rows.
+    one row per distinct outcome value, so no task holds the raw rows; the same small job
+    also gives the number of rows.
     """
-    value_counts = df.groupBy(outcome).agg(F.count(F.lit(1)).alias("_freq")) \
-        .where(F.col(outcome).isNotNull())
-    row = value_counts.agg(F.percentile(F.col(outcome), F.lit(QUANTILES), F.col("_freq"))
-                           .alias("_q")).first()
-    return sorted(set(row[0] or []))
+    value_counts = df.groupBy(outcome).agg(F.count(F.lit(1)).alias("_freq"))
+    row = value_counts.agg(
+        F.percentile(F.when(F.col(outcome).isNotNull(), F.col(outcome)), F.lit(QUANTILES),
+                     F.col("_freq")).alias("_q"),
+        F.sum("_freq").alias("_n")).first()
+    return sorted(set(row["_q"] or [])), int(row["_n"] or 0)
 
 
 def stratum_of(value: Column, breaks: list[float]) -> Column:
@@ -65,13 +67,12 @@ def stratified_split(df: DataFrame, p: float = 0.1, salt: str = "1:outer",
                      keys=("userId", "movieId", "timestamp")) -> DataFrame:
     """``df`` plus ``stratum`` (1 = lowest) and ``held_out`` for an exact seeded draw.
 
-    Each stratum of n rows has exactly ceil(p * n) held-out rows (p as a double). Three
-    small driver-side results steer the plan: the row count, the quantile breaks and one
-    (last full prefix, crossing prefix, room) triple per stratum.
+    Each stratum of n rows has exactly ceil(p * n) held-out rows (p as a double). Two
+    small driver-side results steer the plan: the quantile breaks with the row count, and
+    one (last full prefix, crossing prefix, room) triple per stratum.
     """
-    n_rows = df.count()
+    breaks, n_rows = quantile_breaks(df, outcome)
     prefix_len = _prefix_length(n_rows)
-    breaks = quantile_breaks(df, outcome)
     keyed = df.withColumns({"stratum": stratum_of(F.col(outcome), breaks),
                             "_key": split_key(salt, keys, outcome)}) \
         .withColumn("_prefix", F.substring("_key", 1, prefix_len))

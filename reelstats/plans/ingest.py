@@ -94,7 +94,7 @@ def quarantine_rating_lines(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def parsed_movie_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     def build():
-        parsed = T.movie_lines(spark, base_dir).withColumn("_p", L.parse_movie_line("line"))
+        parsed = L.parse_movie_lines(T.movie_lines(spark, base_dir))
         return parsed.select(
             "file", "line_no", "line", "_p.movieId", "_p.title", "_p.genres",
             F.col("_p.reason").alias("reason"),

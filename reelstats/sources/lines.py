@@ -35,42 +35,51 @@ def drop_one_leading_bom(text: Column) -> Column:
 
 
 def _trim_blanks(field: Column) -> Column:
-    return F.regexp_replace(field, r"^[ \t]+|[ \t]+\z", "")
+    return F.btrim(field, F.lit(" \t"))
 
 
-def parse_rating_line(line) -> Column:
-    """A struct (userId, movieId, rating, timestamp, reason) for one raw rating line.
+def parse_rating_lines(lines: DataFrame, line: str = "line") -> DataFrame:
+    """``lines`` plus a struct ``_p`` (userId, movieId, rating, timestamp, reason).
 
     The line loses one leading byte-order mark and one trailing carriage return, then must
     split on '::' into exactly four fields that, trimmed of spaces and tabs, match their
     patterns, with the rating on the half-star grid and the timestamp in range. ``reason``
     is null for a valid line, else the first failing check: 'blank', 'fields', 'number' or
     'range'. Typed values are null unless the line is valid.
+
+    Each step is its own projection, so the cleaned line is split once and each field is
+    trimmed once per row instead of once per condition that reads it.
     """
-    cleaned = drop_one_trailing_cr(drop_one_leading_bom(_col(line)))
-    parts = F.split(cleaned, "::", -1)
-    fields = [_trim_blanks(F.get(parts, i)) for i in range(4)]
-    user, movie, rating, ts = fields
-    patterns_ok = (user.rlike(ID_PATTERN) & movie.rlike(ID_PATTERN)
-                   & rating.rlike(RATING_PATTERN) & ts.rlike(ID_PATTERN))
-    rating_value = rating.try_cast("double")
-    ts_value = ts.try_cast("bigint")
-    range_ok = on_grid(rating_value) & ts_value.between(MIN_TIMESTAMP, MAX_TIMESTAMP)
-    reason = (F.when(cleaned.rlike(BLANK_PATTERN), "blank")
-              .when(F.size(parts) != 4, "fields")
-              .when(~patterns_ok, "number")
-              .when(~range_ok, "range"))
-    valid = reason.isNull()
-    return F.struct(
-        F.when(valid, user.try_cast("bigint")).alias("userId"),
-        F.when(valid, movie.try_cast("bigint")).alias("movieId"),
-        F.when(valid, rating_value).alias("rating"),
-        F.when(valid, ts_value).alias("timestamp"),
-        reason.alias("reason"))
-
-
-def parse_movie_line(line) -> Column:
-    """A struct (movieId, title, genres, reason) for one raw catalogue line.
+    original = lines.columns
+    staged = (lines
+              .withColumn("_clean", drop_one_trailing_cr(drop_one_leading_bom(F.col(line))))
+              .withColumn("_parts", F.split(F.col("_clean"), "::", -1))
+              .withColumns({f"_f{i}": _trim_blanks(F.get(F.col("_parts"), i))
+                            for i in range(4)}))
+    staged = staged.withColumns({
+        "_shape_ok": (F.col("_f0").rlike(ID_PATTERN) & F.col("_f1").rlike(ID_PATTERN)
+                      & F.col("_f2").rlike(RATING_PATTERN) & F.col("_f3").rlike(ID_PATTERN)),
+        "_rating": F.col("_f2").try_cast("double"),
+        "_ts": F.col("_f3").try_cast("bigint"),
+        "_blank": F.col("_clean").rlike(BLANK_PATTERN),
+        "_n": F.size(F.col("_parts"))})
+    reason = (F.when(F.col("_blank"), "blank")
+              .when(F.col("_n") != 4, "fields")
+              .when(~F.col("_shape_ok"), "number")
+              .when(~(on_grid(F.col("_rating"))
+                      & F.col("_ts").between(MIN_TIMESTAMP, MAX_TIMESTAMP)), "range"))
+    staged = staged.withColumn("_reason", reason)
+    valid = F.col("_reason").isNull()
+    return staged.select(*original, F.struct(
+        F.when(valid, F.col("_f0").try_cast("bigint")).alias("userId"),
+        F.when(valid, F.col("_f1").try_cast("bigint")).alias("movieId"),
+        F.when(valid, F.col("_rating")).alias("rating"),
+        F.when(valid, F.col("_ts")).alias("timestamp"),
+        F.col("_reason").alias("reason")).alias("_p"))
+
+
+def parse_movie_lines(lines: DataFrame, line: str = "line") -> DataFrame:
+    """``lines`` plus a struct ``_p`` (movieId, title, genres, reason).
 
     One trailing carriage return is removed; the line splits on '::' into at most three
     fields, the last keeping any further '::', missing fields empty. The first field,
@@ -78,21 +87,23 @@ def parse_movie_line(line) -> Column:
     all-space line, 'id' for a bad id field, null for a valid line. Title and genres are
     kept exactly as written.
     """
-    cleaned = drop_one_trailing_cr(_col(line))
-    parts = F.split(cleaned, "::", 3)
-    id_text = F.regexp_replace(F.get(parts, 0), r"^ +| +\z", "")
-    reason = (F.when(cleaned.rlike(r"^ *\z"), "blank")
-              .when(~id_text.rlike(ID_PATTERN), "id"))
-    valid = reason.isNull()
-    return F.struct(
-        F.when(valid, id_text.try_cast("bigint")).alias("movieId"),
-        F.when(valid, F.coalesce(F.get(parts, 1), F.lit(""))).alias("title"),
-        F.when(valid, F.coalesce(F.get(parts, 2), F.lit(""))).alias("genres"),
-        reason.alias("reason"))
+    original = lines.columns
+    staged = (lines.withColumn("_clean", drop_one_trailing_cr(F.col(line)))
+              .withColumn("_parts", F.split(F.col("_clean"), "::", 3))
+              .withColumn("_id", F.btrim(F.get(F.col("_parts"), 0), F.lit(" "))))
+    reason = (F.when(F.col("_clean").rlike(r"^ *\z"), "blank")
+              .when(~F.col("_id").rlike(ID_PATTERN), "id"))
+    staged = staged.withColumn("_reason", reason)
+    valid = F.col("_reason").isNull()
+    return staged.select(*original, F.struct(
+        F.when(valid, F.col("_id").try_cast("bigint")).alias("movieId"),
+        F.when(valid, F.coalesce(F.get(F.col("_parts"), 1), F.lit(""))).alias("title"),
+        F.when(valid, F.coalesce(F.get(F.col("_parts"), 2), F.lit(""))).alias("genres"),
+        F.col("_reason").alias("reason")).alias("_p"))
 
 
 def with_parsed_rating(lines: DataFrame, line: str = "line") -> DataFrame:
-    return lines.withColumn("_p", parse_rating_line(line))
+    return parse_rating_lines(lines, line)
 
 
 def rating_rows(lines: DataFrame, position=("file", "line_no"), line: str = "line"
@@ -114,7 +125,7 @@ def rating_quarantine(lines: DataFrame, position=("file", "line_no"), line: str
 def movie_rows(lines: DataFrame, position=("file", "line_no"), line: str = "line"
                ) -> DataFrame:
     """Valid catalogue lines as typed rows (movieId, title, genres)."""
-    parsed = lines.withColumn("_p", parse_movie_line(line))
+    parsed = parse_movie_lines(lines, line)
     return parsed.where(F.col("_p.reason").isNull()).select(
         *position, "_p.movieId", "_p.title", "_p.genres")
 
@@ -122,6 +133,6 @@ def movie_rows(lines: DataFrame, position=("file", "line_no"), line: str = "line
 def movie_quarantine(lines: DataFrame, position=("file", "line_no"), line: str = "line"
                      ) -> DataFrame:
     """Catalogue lines that give no row, unchanged, with the reason."""
-    parsed = lines.withColumn("_p", parse_movie_line(line))
+    parsed = parse_movie_lines(lines, line)
     return parsed.where(F.col("_p.reason").isNotNull()).select(
         *position, line, F.col("_p.reason").alias("reason"))

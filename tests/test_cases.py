@@ -12,7 +12,7 @@ from reelstats.operators import effects as E
 from reelstats.operators import explore as X
 from reelstats.operators.histogram import histogram
 from reelstats.operators.split import repair_cold_start, split_summary, stratified_split
-from reelstats.sources.lines import parse_movie_line, parse_rating_line
+from reelstats.sources.lines import parse_movie_lines, parse_rating_lines
 
 
 def test_title_year_reads_by_position(spark):
@@ -49,8 +49,8 @@ def test_rating_line_rules(spark):
              "8::17::NaN::50", "9::18::5.5::60", "10::19::4::0", "u1::20::3::70",
              "#comment", "11::21::3::4102444800", "12::22::3::4102444799", "13::23::3::70\r\r"]
     df = spark.createDataFrame([(line,) for line in lines], "line string")
-    got = [tuple(r) for r in df.select(parse_rating_line("line").alias("p"))
-           .select("p.userId", "p.rating", "p.timestamp", "p.reason").collect()]
+    got = [tuple(r) for r in parse_rating_lines(df)
+           .select("_p.userId", "_p.rating", "_p.timestamp", "_p.reason").collect()]
     assert got == [
         (1, 4.5, 838985046, None), (2, 3.0, 10, None), (3, 4.0, 20, None),
         (4, 5.0, 30, None), (None, None, None, "blank"), (None, None, None, "blank"),
@@ -67,8 +67,8 @@ def test_movie_line_rules(spark):
     lines = ['1::"Quoted" Tale, A (1999)::Drama', "2::A: B (2001)::X|Y::Z", "3::Short",
              " 4 ::T (2000)::G\r", "", "   ", "x5::T::G", "6::::"]
     df = spark.createDataFrame([(line,) for line in lines], "line string")
-    got = [tuple(r) for r in df.select(parse_movie_line("line").alias("p"))
-           .select("p.movieId", "p.title", "p.genres", "p.reason").collect()]
+    got = [tuple(r) for r in parse_movie_lines(df)
+           .select("_p.movieId", "_p.title", "_p.genres", "_p.reason").collect()]
     assert got == [(1, '"Quoted" Tale, A (1999)', "Drama", None),
                    (2, "A: B (2001)", "X|Y::Z", None), (3, "Short", "", None),
                    (4, "T (2000)", "G", None), (None, None, None, "blank"),
