@@ -1,10 +1,12 @@
 """Resumable, file-at-a-time application of rating line files to a ratings table.
 
-Files are taken in ascending name order. For each file not yet committed, its valid rows
-and its quarantined lines are written to fresh folders, then one commit record naming both
-is renamed into place; a file is therefore applied whole or not at all. A stopped job is
-simply started again: committed files are skipped and an uncommitted file is redone whole
-into new folders (folders of an attempt that never committed are never read).
+Files are taken in ascending name order. One pass parses every file not yet committed and
+writes valid rows and quarantined lines to a fresh attempt folder, partitioned by file.
+Then, file by file in name order, a commit record naming that file's partitions is renamed
+into place; a file is therefore applied whole or not at all, and the lines table is
+scanned once per run, not once per file. A stopped job is simply started again:
+committed files are skipped and uncommitted ones are parsed again into a new attempt
+folder (folders of an attempt that never committed are never read).
 
 The stored table is the merge of the base table with every committed file. Because the
 merge rule is a maximum over a total order, merging the committed files together equals
@@ -21,7 +23,7 @@ from pyspark.sql import functions as F
 
 from reelstats.operators.upsert import upsert_ratings
 from reelstats.session import list_json, write_json_atomically
-from reelstats.sources.lines import rating_quarantine, rating_rows
+from reelstats.sources.lines import with_parsed_rating
 from reelstats.sources.snapshots import SnapshotTable
 
 APPLIED = "_applied"
@@ -51,40 +53,59 @@ def apply_rating_files(spark: SparkSession, lines: DataFrame, base: DataFrame, r
     done = applied_files(spark, root)
     # The list of file names is small: one entry per landed file.
     files = sorted(r[0] for r in lines.select("file").distinct().collect())
-    newly = 0
-    for name in files:
-        if name in done:
-            continue
-        if stop_after is not None and newly >= stop_after:
-            raise IngestStopped(f"stopped before {name}")
-        part = lines.where(F.col("file") == F.lit(name))
-        attempt = uuid.uuid4().hex
-        delta = f"{root}/deltas/{attempt}"
-        quarantine = f"{root}/quarantine/{attempt}"
-        rating_rows(part).write.parquet(delta)
-        rating_quarantine(part).write.parquet(quarantine)
-        write_json_atomically(spark, f"{root}/{APPLIED}/{_record_name(name)}",
-                              {"file": name, "delta": delta, "quarantine": quarantine})
-        done[name] = {"file": name, "delta": delta}
-        newly += 1
+    pending = [f for f in files if f not in done]
+    if pending:
+        attempt = f"{root}/attempts/{uuid.uuid4().hex}"
+        todo = lines.where(F.col("file").isin(pending))
+        parsed = with_parsed_rating(todo).select(
+            "file", "line_no", "line", "_p.userId", "_p.movieId", "_p.rating",
+            "_p.timestamp", F.col("_p.reason").alias("reason"))
+        parsed.write.partitionBy("file").parquet(attempt)
+        for newly, name in enumerate(pending):
+            if stop_after is not None and newly >= stop_after:
+                raise IngestStopped(f"stopped before {name}")
+            record = {"file": name, "attempt": attempt}
+            write_json_atomically(spark, f"{root}/{APPLIED}/{_record_name(name)}", record)
+            done[name] = record
     table = SnapshotTable(spark, f"{root}/table")
     covered = sorted(done)
     current = table.current()
     if current is not None and current.get("files") == covered:
         return spark.read.parquet(current["snapshot"])
-    merged = merged_table(spark, base, [done[f]["delta"] for f in covered])
+    merged = merged_table(spark, base, [done[f] for f in covered])
     record = table.commit(merged, files=covered)
     return spark.read.parquet(record["snapshot"])
 
 
-def merged_table(spark: SparkSession, base: DataFrame, deltas: list[str]) -> DataFrame:
-    if not deltas:
+def _committed_rows(spark: SparkSession, records: list[dict]) -> DataFrame | None:
+    """Parsed lines of the committed files, read with partition pruning on ``file``."""
+    by_attempt: dict[str, list[str]] = {}
+    for rec in records:
+        by_attempt.setdefault(rec["attempt"], []).append(rec["file"])
+    parts = [spark.read.parquet(folder).where(F.col("file").isin(names))
+             for folder, names in sorted(by_attempt.items())]
+    if not parts:
+        return None
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
+def merged_table(spark: SparkSession, base: DataFrame, records: list[dict]) -> DataFrame:
+    """``base`` merged with the valid rows of the committed files."""
+    rows = _committed_rows(spark, records)
+    if rows is None:
         return base.select("userId", "movieId", "rating", "timestamp")
-    incoming = spark.read.parquet(*deltas)
+    incoming = rows.where(F.col("reason").isNull()).select(
+        "file", "line_no", "userId", "movieId", "rating", "timestamp")
     return upsert_ratings(base, incoming)
 
 
 def quarantined_lines(spark: SparkSession, root: str) -> DataFrame | None:
-    records = list_json(spark, f"{root.rstrip('/')}/{APPLIED}")
-    paths = [r["quarantine"] for r in records]
-    return spark.read.parquet(*paths) if paths else None
+    """Invalid lines of every committed file, with their reasons."""
+    rows = _committed_rows(spark, list_json(spark, f"{root.rstrip('/')}/{APPLIED}"))
+    if rows is None:
+        return None
+    return rows.where(F.col("reason").isNotNull()).select("file", "line_no", "line",
+                                                          "reason")

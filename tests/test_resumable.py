@@ -54,6 +54,8 @@ def test_resume_after_a_stop_equals_one_pass(spark, scratch):
     assert len(FI.applied_files(spark, scratch)) == 2
     got = FI.apply_rating_files(spark, lines, base, scratch)
     assert _bag(got) == expected
+    bad = FI.quarantined_lines(spark, scratch)
+    assert sorted(r.reason for r in bad.collect()) == ["blank", "fields", "number"]
     commits = len(SnapshotTable(spark, f"{scratch}/table").commits())
     again = FI.apply_rating_files(spark, lines, base, scratch)
     assert _bag(again) == expected
