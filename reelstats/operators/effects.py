@@ -16,9 +16,9 @@ Scale notes: item and user effect tables grow with the data and are joined by ke
 Spark choose broadcast or sort-merge from their size; a hot movie is absorbed by the
 partial aggregation and by adaptive skew-join splitting. Year, week, weekday and hour
 tables are bounded by their domains (at most about eleven thousand rows) and are
-broadcast. Each effect table is written before the next stage, and the training rows are
-written once with the item and user effects attached, so later stages only broadcast-join
-small tables.
+broadcast. Each effect table is written before the next stage. After the item and user
+stages the training rows are pre-aggregated once by the remaining keys, so the later stages
+read a compact table instead of the ratings.
 """
 
 from __future__ import annotations
@@ -87,10 +87,27 @@ def _residual(rating: str, mu: float, prior: list, chain: Chain) -> Column:
     return r
 
 
+def _signed(chain: Chain, effects: list) -> Column:
+    """The sum of the given effects of ``chain``, each added back or subtracted."""
+    total = F.lit(0.0)
+    for effect, _ in effects:
+        b = F.col(b_col(effect, chain.name))
+        total = total + b if effect in chain.added_back else total - b
+    return total
+
+
 def fit_effect_chains(train: DataFrame, chains: list, effects=EFFECTS, rating: str = "rating",
-                      mu: float | None = None, materialize=None) -> FittedEffects:
+                      mu: float | None = None, materialize=None,
+                      group_after: int = 2) -> FittedEffects:
     """Fit ``effects`` in order on ``train`` for every chain at once.
 
+    After the first ``group_after`` effects (item and user, whose keys are as fine as the
+    rows), the training rows are pre-aggregated once to one row per combination of the
+    remaining keys, holding the row count and each chain's residual sum. Every later
+    residual differs from that residual only by effects of those keys, so the remaining
+    effects are fitted exactly from the compact table: the per-stage cost follows the
+    number of key combinations, not the number of ratings.
+
     ``materialize(df, kind)`` writes a frame and returns the written table; it cuts lineage
     after every stage so that the plan stays linear in the number of stages.
     """
@@ -102,11 +119,18 @@ def fit_effect_chains(train: DataFrame, chains: list, effects=EFFECTS, rating: s
     mu = float(mu)
     keys = [k for _, k in effects]
     rows = train.select(*dict.fromkeys(keys), rating)
+    grouped = False
     tables = []
     for stage, (effect, key) in enumerate(effects):
-        prior = effects[:stage]
-        sums = [F.sum(_residual(rating, mu, prior, c)).alias(f"_s_{c.name}") for c in chains]
-        agg = rows.groupBy(key).agg(F.count(F.lit(1)).alias("n"), *sums)
+        if grouped:
+            later = effects[group_after:stage]
+            sums = [F.sum(F.col(f"_r_{c.name}") + F.col("_n") * _signed(c, later))
+                    .alias(f"_s_{c.name}") for c in chains]
+            agg = rows.groupBy(key).agg(F.sum("_n").alias("n"), *sums)
+        else:
+            sums = [F.sum(_residual(rating, mu, effects[:stage], c)).alias(f"_s_{c.name}")
+                    for c in chains]
+            agg = rows.groupBy(key).agg(F.count(F.lit(1)).alias("n"), *sums)
         table = agg.select(
             F.col(key).alias(key_col(effect)), F.col("n").cast("bigint").alias("n"),
             *[(F.col(f"_s_{c.name}") / (F.col("n") + F.lit(float(c.lam))))
@@ -115,10 +139,14 @@ def fit_effect_chains(train: DataFrame, chains: list, effects=EFFECTS, rating: s
         tables.append(table)
         if stage + 1 < len(effects):
             rows = attach_effect(rows, effect, key, table)
-            if stage == 1:
-                # The first two effects (item and user) need the shuffle joins; the rows
-                # carrying them are written once and reused by every later stage.
-                rows = materialize(rows, "train-residuals")
+            if not grouped and stage + 1 == group_after:
+                rest = list(dict.fromkeys(k for _, k in effects[group_after:]))
+                base = effects[:group_after]
+                rows = materialize(rows.groupBy(*rest).agg(
+                    F.count(F.lit(1)).alias("_n"),
+                    *[F.sum(_residual(rating, mu, base, c)).alias(f"_r_{c.name}")
+                      for c in chains]), "train-groups")
+                grouped = True
     return FittedEffects(mu=mu, effects=list(effects), chains=list(chains), tables=tables)
 
 
