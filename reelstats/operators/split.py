@@ -155,7 +155,14 @@ def nested_split(enriched: DataFrame, p: float = 0.1, outer_salt: str = "1:outer
     writes the outer result between the draws so the inner draw does not recompute it.
     """
     cols = enriched.columns
-    outer = repair_cold_start(stratified_split(enriched, p, outer_salt))
+
+    def draw(df: DataFrame, salt: str, kind: str) -> DataFrame:
+        # The repair reads the draw three times (kept users, kept items, held rows);
+        # a written draw is read back column-pruned instead of re-hashing every row.
+        flagged = stratified_split(df, p, salt)
+        return materialize(flagged, kind) if materialize is not None else flagged
+
+    outer = repair_cold_start(draw(enriched, outer_salt, "outer-draw"))
     outer = outer.select(*cols, "held_out", F.when(F.col("moved"), cold_reason(
         F.col("_user_cold"), F.col("_item_cold"))).alias("outer_reason"))
     if materialize is not None:
@@ -164,7 +171,7 @@ def nested_split(enriched: DataFrame, p: float = 0.1, outer_salt: str = "1:outer
         *cols, F.lit("validation").alias("split"), "outer_reason",
         F.lit(None).cast("string").alias("inner_reason"))
     development = outer.where(~F.col("held_out")).select(*cols, "outer_reason")
-    inner = repair_cold_start(stratified_split(development, p, inner_salt))
+    inner = repair_cold_start(draw(development, inner_salt, "inner-draw"))
     inner = inner.select(
         *cols,
         F.when(F.col("held_out"), "test").otherwise("train").alias("split"),
