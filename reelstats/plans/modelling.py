@@ -168,20 +168,38 @@ def rmse_by_rating_value(spark: SparkSession, base_dir: str) -> DataFrame:
         F.avg(err).alias("mean_error"), F.sqrt(F.avg(err * err)).alias("rmse"))
 
 
-def rmse_by_item_support(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Validation error of the final model by the decade of the movie's development count."""
+def _rmse_by_support(spark: SparkSession, base_dir: str, key: str) -> DataFrame:
+    """Validation error of the final model by the decade of ``key``'s development count.
+
+    Bucket b holds rows whose key has 10^b to 10^(b+1) - 1 development ratings; -1 holds
+    keys with none. The counts are one partial aggregation over the development rows,
+    joined to the validation predictions by key.
+    """
     preds = _final_predictions(spark, base_dir)
-    support = stages.side(spark, base_dir, "train", "test").groupBy("movieId") \
+    support = stages.side(spark, base_dir, "train", "test").groupBy(key) \
         .agg(F.count(F.lit(1)).alias("_c"))
     # floor(log10(c)) in exact integer arithmetic: the number of decimal digits minus one.
     bucket = F.when(F.col("_c").isNull(), F.lit(-1)).otherwise(
         F.length(F.col("_c").cast("string")) - 1).cast("int")
     err = F.col("pred") - F.col("rating")
-    return (preds.join(support, "movieId", "left").groupBy(bucket.alias("bucket"))
+    return (preds.join(support, key, "left").groupBy(bucket.alias("bucket"))
             .agg(F.count(F.lit(1)).alias("n_rows"), F.count("pred").alias("n_scored"),
                  F.sqrt(F.avg(err * err)).alias("rmse")))
 
 
+def rmse_by_item_support(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Validation error of the final model by the decade of the movie's development count."""
+    return _rmse_by_support(spark, base_dir, "movieId")
+
+
+def rmse_by_user_support(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Validation error of the final model by the decade of the user's development count.
+
+    Shows how much worse the model does for users with few ratings to learn from.
+    """
+    return _rmse_by_support(spark, base_dir, "userId")
+
+
 def score_new_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """Newly landed rating lines scored with the final model."""
     fitted = stages.final_model(spark, base_dir)

@@ -513,15 +513,20 @@ RMSE_BY_RATING_VALUE_SQL = ("WITH " + SPLIT_CTE + ",\n" + FINAL_FIT + ",\n"
 SELECT rating, count(*) AS n_rows, count(pred) AS n_scored, avg(pred - rating) AS mean_error,
        sqrt(avg((pred - rating) * (pred - rating))) AS rmse FROM preds GROUP BY rating""")
 
-RMSE_BY_ITEM_SUPPORT_SQL = ("WITH " + SPLIT_CTE + ",\n" + FINAL_FIT + ",\n"
-                            + _final_predictions_sql(VALIDATION_ROWS) + """,
-support AS (SELECT movieId, count(*) AS c FROM nested WHERE split <> 'validation'
-            GROUP BY movieId)
+def _rmse_by_support_sql(key: str) -> str:
+    return ("WITH " + SPLIT_CTE + ",\n" + FINAL_FIT + ",\n"
+            + _final_predictions_sql(VALIDATION_ROWS) + f""",
+support AS (SELECT {key}, count(*) AS c FROM nested WHERE split <> 'validation'
+            GROUP BY {key})
 SELECT CAST(CASE WHEN s.c IS NULL THEN -1 ELSE length(CAST(s.c AS VARCHAR)) - 1 END AS INTEGER)
          AS bucket,
        count(*) AS n_rows, count(p.pred) AS n_scored,
        sqrt(avg((p.pred - p.rating) * (p.pred - p.rating))) AS rmse
-FROM preds p LEFT JOIN support s ON p.movieId = s.movieId GROUP BY 1""")
+FROM preds p LEFT JOIN support s ON p.{key} = s.{key} GROUP BY 1""")
+
+
+RMSE_BY_ITEM_SUPPORT_SQL = _rmse_by_support_sql("movieId")
+RMSE_BY_USER_SUPPORT_SQL = _rmse_by_support_sql("userId")
 
 PREDICT_RATINGS_SQL = ("WITH " + SPLIT_CTE + ",\n"
                        + _fit_sql(TRAIN_ROWS, "SELECT CAST(5.0 AS DOUBLE) AS lam",
@@ -624,5 +629,6 @@ def all_twins() -> dict[str, str]:
         "target_check": TARGET_CHECK_SQL,
         "rmse_by_rating_value": RMSE_BY_RATING_VALUE_SQL,
         "rmse_by_item_support": RMSE_BY_ITEM_SUPPORT_SQL,
+        "rmse_by_user_support": RMSE_BY_USER_SUPPORT_SQL,
         "score_new_lines": SCORE_NEW_LINES_SQL,
     }
