@@ -62,6 +62,16 @@ def _prefix_length(n_rows: int) -> int:
     return max(1, min(16, math.ceil(math.log2(max(n_rows, 2)) / 8)))
 
 
+def _lookup(values: dict) -> Column:
+    """The value for this row's stratum from a small literal map; null when absent."""
+    if not values:
+        return F.lit(None)
+    pairs = []
+    for stratum, value in sorted(values.items()):
+        pairs += [F.lit(int(stratum)), F.lit(value)]
+    return F.try_element_at(F.create_map(*pairs), F.col("stratum"))
+
+
 def stratified_split(df: DataFrame, p: float = 0.1, salt: str = "1:outer",
                      outcome: str = "rating",
                      keys=("userId", "movieId", "timestamp")) -> DataFrame:
@@ -96,17 +106,17 @@ def stratified_split(df: DataFrame, p: float = 0.1, salt: str = "1:outer",
                      & (F.col("_before") + F.col("_n") > F.col("_quota")),
                      F.col("_quota") - F.col("_before"))).alias("room")).collect()
 
-    held_expr = F.lit(False)
-    cross_expr = F.lit(False)
-    room_expr = F.lit(None).cast("bigint")
-    for lim in limits:
-        in_stratum = F.col("stratum") == F.lit(lim["stratum"])
-        if lim["full_upto"] is not None:
-            held_expr = held_expr | (in_stratum & (F.col("_prefix") <= F.lit(lim["full_upto"])))
-        if lim["cross_prefix"] is not None:
-            in_cross = in_stratum & (F.col("_prefix") == F.lit(lim["cross_prefix"]))
-            cross_expr = cross_expr | in_cross
-            room_expr = F.when(in_cross, F.lit(int(lim["room"]))).otherwise(room_expr)
+    # The per-stratum limits are looked up in small literal maps keyed by stratum, so the
+    # salted hash appears once in each condition instead of once per stratum.
+    full_upto = _lookup({lim["stratum"]: lim["full_upto"] for lim in limits
+                         if lim["full_upto"] is not None})
+    crossing = _lookup({lim["stratum"]: lim["cross_prefix"] for lim in limits
+                        if lim["cross_prefix"] is not None})
+    room = _lookup({lim["stratum"]: int(lim["room"]) for lim in limits
+                    if lim["cross_prefix"] is not None})
+    held_expr = F.coalesce(F.col("_prefix") <= full_upto, F.lit(False))
+    cross_expr = F.coalesce(F.col("_prefix") == crossing, F.lit(False))
+    room_expr = room.cast("bigint")
     cols = df.columns + ["stratum", "held_out"]
     rest = keyed.where(~cross_expr).withColumn("held_out", held_expr)
     order = [F.col("_key")] + [F.col(k) for k in keys] + [F.col(outcome)]
