@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import math
 
 import numpy as np
@@ -141,6 +142,44 @@ def test_split_laws(spark, tiny_dir):
         assert held.join(kept.select("movieId").distinct(), "movieId", "left_anti").count() == 0
 
 
+def _brute_force_draw(rows, p, salt):
+    """Held-out (userId, movieId, timestamp) triples by sorting each stratum in full."""
+    ratings = np.array([r[3] for r in rows], dtype=float)
+    breaks = sorted(set(np.percentile(ratings, [0, 25, 50, 75, 100]).tolist()))
+    strata = {}
+    for u, m, t, r in rows:
+        s = 1 + sum(1 for b in breaks[1:-1] if r > b)
+        key = hashlib.md5(f"{salt}:{u}:{m}:{t}:{int(r * 2)}".encode()).hexdigest()
+        strata.setdefault(s, []).append((key, u, m, t, r))
+    held = set()
+    for members in strata.values():
+        members.sort()
+        held |= {(u, m, t) for _, u, m, t, _ in members[:math.ceil(p * len(members))]}
+    return held
+
+
+# Each case: rows of (userId, movieId, timestamp, rating) and the share to hold out. They
+# cover a general mix, quotas of none and of all rows (so no stratum has a crossing
+# bucket), a single row, a single rating value and strata of one or two rows.
+DRAW_CASES = [
+    ([(i, i % 13, i * 7, (i % 10 + 1) / 2.0) for i in range(997)], 0.1),
+    ([(i, i % 13, i * 7, (i % 10 + 1) / 2.0) for i in range(997)], 0.0),
+    ([(i, i % 13, i * 7, (i % 10 + 1) / 2.0) for i in range(997)], 1.0),
+    ([(1, 1, 10, 3.5)], 0.1),
+    ([(i, 2, i, 4.0) for i in range(40)], 0.25),
+    ([(1, 1, 1, 0.5), (2, 1, 2, 5.0), (3, 2, 3, 5.0)] + [(i, 3, i, 3.0) for i in range(4, 30)],
+     0.1),
+]
+
+
+@pytest.mark.parametrize("rows,p", DRAW_CASES)
+def test_draw_matches_brute_force(spark, rows, p):
+    df = spark.createDataFrame(rows, "userId long, movieId long, timestamp long, rating double")
+    got = {(r.userId, r.movieId, r.timestamp)
+           for r in stratified_split(df, p, "case-salt").where("held_out").collect()}
+    assert got == _brute_force_draw(rows, p, "case-salt")
+
+
 def test_split_ignores_partitioning(spark, tiny_dir):
     enriched = stages.enriched(spark, tiny_dir)
     a = stratified_split(enriched).select("userId", "movieId", "held_out")
