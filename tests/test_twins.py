@@ -15,15 +15,8 @@ for module in (exploration, ingest, modelling):
         if job is not None and job.__module__ == module.__name__:
             JOBS[name] = job
 
-# Jobs over raw tables and the enriched table; the odd tables carry nulls, repeated rows
-# and repeated keys, which these jobs must handle.
-ODD_JOBS = ["clean_ratings", "validate_ratings", "duplicate_ratings_report", "orphan_ratings",
-            "catalogue_issues", "join_items", "title_year", "time_features",
-            "ingest_rating_lines", "quarantine_rating_lines", "ingest_movie_lines",
-            "quarantine_movie_lines", "upsert_movies", "enrich_ratings", "distinct_counts",
-            "table_profile", "avg_by_year", "genres_year_means", "hist_genres_activity",
-            "hist_year_activity", "user_activity_profile", "stratified_split",
-            "split_summary", "cold_rows_report", "effects_regularized", "final_validation"]
+# The odd tables carry nulls, repeated rows and repeated keys, which every job must handle.
+ODD_JOBS = sorted(all_twins())
 
 
 def test_every_twin_has_a_job():
