@@ -5,6 +5,7 @@ from __future__ import annotations
 import sys
 from collections.abc import Iterable, Iterator
 
+from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,3 +53,12 @@ def chunks(texts: Iterable[str | None], limit: int = CHUNK_CHARS) -> Iterator[li
         size += len(text)
     if held:
         yield held
+
+
+def open_folder(path: str) -> tuple[FileSystem, str]:
+    """A file system that Python tasks can use, and the path on it, for a folder's address."""
+    if path.startswith("file:"):
+        path = "/" + path[5:].lstrip("/")
+    if path.startswith("/"):
+        return LocalFileSystem(), path
+    return FileSystem.from_uri(path)

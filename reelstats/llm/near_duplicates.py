@@ -14,7 +14,7 @@ from hashlib import blake2b
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelstats.llm.common import table
@@ -262,3 +262,17 @@ def similar_documents(docs: DataFrame, threshold: float = THRESHOLD) -> DataFram
 def similar_in_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate classes of the documents table."""
     return similar_documents(table(spark, folder, "documents"))
+
+
+def without_copies(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+    """Keep one document, the one of the smallest id, of each class of similar documents.
+
+    Of rows that repeat an id and a text, one stays. Rows without an id can't be told apart
+    and stay, one for each text.
+    """
+    others = (similar_documents(docs, threshold).where("doc_id <> class_id")
+              .select("doc_id").distinct())
+    same = Window.partitionBy("doc_id", F.xxhash64("text")).orderBy(F.lit(0))
+    return (docs.join(materialize(others, "copies"), "doc_id", "left_anti")
+            .withColumn("_same", F.row_number().over(same)).where("_same = 1")
+            .select(*docs.columns))
