@@ -72,7 +72,8 @@ def leaf_budgets(leaves: DataFrame, total: float, epochs: int = EPOCHS) -> DataF
 
 
 def _order(epoch: Column, key: Column) -> Column:
-    return F.xxhash64(F.lit(SEED), epoch.cast("int"), key)
+    """A document's place in an epoch, from 0 to below 2**63."""
+    return F.shiftrightunsigned(F.xxhash64(F.lit(SEED), epoch.cast("int"), key), 1)
 
 
 def mix(docs: DataFrame, weights: DataFrame | None = None, share: float = 1.0,
@@ -105,7 +106,7 @@ def mix(docs: DataFrame, weights: DataFrame | None = None, share: float = 1.0,
 
     # Only the slice of a leaf in which its budget runs out is put in order.
     ordered = (narrow.join(plan, LEVELS).withColumn("order", _order(F.col("whole"), F.col("_key")))
-               .withColumn("slice", F.shiftright("order", 64 - BUCKET_BITS)))
+               .withColumn("slice", F.shiftright("order", 63 - BUCKET_BITS)))
     slices = ordered.groupBy(*LEVELS, "slice").agg(F.sum("_tokens").alias("n"))
     running = slices.withColumn("until", F.sum("n").over(
         Window.partitionBy(*LEVELS).orderBy("slice")))
@@ -119,7 +120,7 @@ def mix(docs: DataFrame, weights: DataFrame | None = None, share: float = 1.0,
         *[F.col(level).alias(k) for k, level in zip(keys, LEVELS)], F.col("whole").alias("_whole"),
         # Without a last slice the whole epoch fits; without an end nothing of the slice does.
         F.when(F.col("slice").isNull(), F.lit((1 << 63) - 1)).otherwise(F.coalesce(
-            "end", F.shiftleft(F.col("slice").cast("long"), 64 - BUCKET_BITS) - 1)).alias("_end")),
+            "end", F.shiftleft(F.col("slice").cast("long"), 63 - BUCKET_BITS) - 1)).alias("_end")),
         "limits")
     taken = F.col("_whole") + (_order(F.col("_whole"), F.col("_key")) <= F.col("_end")).cast("int")
     return (named.join(limits, keys).withColumn("copies", taken).where("copies > 0")
