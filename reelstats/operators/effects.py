@@ -227,6 +227,10 @@ def _score_pass(test: DataFrame, fitted: FittedEffects, chains: list, rating: st
         F.count(F.lit(1)).alias("n"),
         *[F.count(F.col(f"p{d}")).alias(f"s{d}") for d in range(1, n_effects + 1)],
         *[F.sum(e * e).alias(f"e{d}") for d, e in enumerate(err)])
+    # Chains keep their rows, with null scores, where there is nothing to score.
+    named = test.sparkSession.createDataFrame([(c.name,) for c in chains], "chain string")
+    totals = named.join(totals, "chain", "left").fillna(
+        0, ["n", *[f"s{d}" for d in range(1, n_effects + 1)]])
     cells = []
     for d in range(0, n_effects + 1):
         n = F.col("n")

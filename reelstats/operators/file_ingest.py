@@ -27,6 +27,8 @@ from reelstats.sources.lines import with_parsed_rating
 from reelstats.sources.snapshots import SnapshotTable
 
 APPLIED = "_applied"
+PARSED_SCHEMA = ("line_no bigint, line string, userId bigint, movieId bigint, rating double, "
+                 "timestamp bigint, reason string, file string")
 
 
 class IngestStopped(RuntimeError):
@@ -82,7 +84,8 @@ def _committed_rows(spark: SparkSession, records: list[dict]) -> DataFrame | Non
     by_attempt: dict[str, list[str]] = {}
     for rec in records:
         by_attempt.setdefault(rec["attempt"], []).append(rec["file"])
-    parts = [spark.read.parquet(folder).where(F.col("file").isin(names))
+    # With a schema, names such as 9 and 10 stay text.
+    parts = [spark.read.schema(PARSED_SCHEMA).parquet(folder).where(F.col("file").isin(names))
              for folder, names in sorted(by_attempt.items())]
     if not parts:
         return None

@@ -14,7 +14,7 @@ from reelstats.operators import enrich as N
 from reelstats.operators import file_ingest as FI
 from reelstats.operators import upsert as U
 from reelstats.plans import stages
-from reelstats.session import shared_folder, stage
+from reelstats.session import shared_folder, source_signature, stage
 from reelstats.sources import archives as A
 from reelstats.sources import lines as L
 from reelstats.sources import tables as T
@@ -22,8 +22,12 @@ from reelstats.sources.snapshots import SnapshotTable
 
 
 def _folder_for(spark: SparkSession, base_dir: str, kind: str) -> str:
-    digest = hashlib.sha1(os.path.abspath(base_dir).encode("utf-8")).hexdigest()[:16]
-    return f"{shared_folder(spark)}/reelstats/{kind}-{digest}"
+    """A store that later sessions find again, as long as the tables that seed it stay."""
+    folder = base_dir if ":/" in base_dir else os.path.abspath(base_dir)
+    seed = repr((folder, source_signature(spark, base_dir, ("ratings", "movies"))))
+    digest = hashlib.sha1(seed.encode("utf-8")).hexdigest()[:16]
+    root = spark.conf.get("spark.checkpoint.dir", None) or shared_folder(spark)
+    return f"{root.rstrip('/')}/reelstats-stores/{kind}-{digest}"
 
 
 # ---- raw ratings and catalogue -------------------------------------------------------

@@ -221,7 +221,7 @@ def matrix_factorization(spark: SparkSession, base_dir: str) -> DataFrame:
     """Biases plus ALS factors fitted on train; test error, with the model saved."""
     baseline, model, _ = MF.tune_factor_model(stages.side(spark, base_dir, "train"),
                                               materialize=materialize)
-    model.write().save(new_path(spark, "factor-model"))
+    MF.save_factor_model(baseline, model, new_path(spark, "factor-model"))
     test = stages.side(spark, base_dir, "test").select("userId", "movieId", "rating")
     return E.rmse(MF.predict_factor_model(test, baseline, model)).select(
         "rmse", "n_rows", "n_scored")

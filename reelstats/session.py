@@ -9,15 +9,17 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import tempfile
 import threading
 import uuid
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 _lock = threading.Lock()
-_stage_paths: dict[tuple, str] = {}
+_stage_paths: dict[tuple, tuple] = {}
 _stage_objects: dict[tuple, object] = {}
 
 
@@ -63,15 +65,15 @@ def materialize(df: DataFrame, kind: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def _source_signature(base_dir: str, tables: tuple[str, ...]) -> tuple:
+def source_signature(spark: SparkSession, base_dir: str, tables: tuple[str, ...]) -> tuple:
+    """Names, sizes and modification times of the tables' files, on any Hadoop file system."""
     sig = []
     for name in tables:
-        path = os.path.join(base_dir, f"{name}.parquet")
-        try:
-            st = os.stat(path)
-            sig.append((name, st.st_mtime_ns, st.st_size))
-        except OSError:
-            sig.append((name, None, None))
+        fs, path = _fs(spark, f"{base_dir.rstrip('/')}/{name}.parquet")
+        files = ([status.toString() for status in fs.listStatus(path)]
+                 if fs.exists(path) else [])
+        # Reading a file changes its access time only.
+        sig.append((name, re.sub(r"access_time=\d+", "", "\n".join(sorted(files)))))
     return tuple(sig)
 
 
@@ -79,7 +81,7 @@ def _stage_key(spark: SparkSession, base_dir: str, name: str, tables: tuple[str,
                params: tuple) -> tuple:
     folder = base_dir if "://" in base_dir else os.path.abspath(base_dir)
     return (spark.sparkContext.applicationId, folder, name, params,
-            _source_signature(base_dir, tables))
+            source_signature(spark, base_dir, tables))
 
 
 def stage(spark: SparkSession, base_dir: str, name: str, tables: tuple[str, ...], build,
@@ -90,17 +92,21 @@ def stage(spark: SparkSession, base_dir: str, name: str, tables: tuple[str, ...]
     """
     key = _stage_key(spark, base_dir, name, tables, params)
     with _lock:
-        path = _stage_paths.get(key)
-    if path is not None:
-        return spark.read.parquet(path)
+        known = _stage_paths.get(key)
+    if known is not None:
+        return spark.read.schema(known[1]).parquet(known[0])
     path = new_path(spark, f"stage-{name}")
-    writer = build().write
+    built = build()
+    # Partitioned tables without rows have no file to take a schema from.
+    schema = StructType([f for f in built.schema if f.name not in partition_by]
+                        + [built.schema[c] for c in partition_by])
+    writer = built.write
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     with _lock:
-        _stage_paths[key] = path
-    return spark.read.parquet(path)
+        _stage_paths[key] = (path, schema)
+    return spark.read.schema(schema).parquet(path)
 
 
 def memo(spark: SparkSession, base_dir: str, name: str, tables: tuple[str, ...], build,
@@ -140,6 +146,18 @@ def write_json_atomically(spark: SparkSession, path: str, payload: dict) -> None
         raise RuntimeError(f"could not commit {path}")
 
 
+def claim(spark: SparkSession, path: str) -> bool:
+    """Create an empty file; false if it is there already."""
+    fs, target = _fs(spark, path)
+    try:
+        fs.create(target, False).close()
+    except Exception:
+        if fs.exists(target):
+            return False
+        raise
+    return True
+
+
 def list_json(spark: SparkSession, folder: str) -> list[dict]:
     """Read every committed ``*.json`` record in ``folder``, ordered by file name."""
     fs, root = _fs(spark, folder)

@@ -39,6 +39,12 @@ def _read_members(content: bytes):
         return None
 
 
+def _count_members(content: bytes) -> int:
+    """Members as the archive lists them; two may have one name."""
+    with zipfile.ZipFile(io.BytesIO(content)) as zf:
+        return len(zf.infolist())
+
+
 def _split_lines(data: bytes) -> list[str]:
     """UTF-8 text split at '\\n'; a final empty piece is not a line; '\\r' stays."""
     pieces = data.decode("utf-8", errors="replace").split("\n")
@@ -75,7 +81,7 @@ def _inventory(member: str):
                     rows.append((path, False, None, None, size))
                 else:
                     n_lines = len(_split_lines(members[member])) if member in members else 0
-                    rows.append((path, True, len(members), n_lines, size))
+                    rows.append((path, True, _count_members(content), n_lines, size))
             out = pd.DataFrame(rows, columns=["path", "readable", "n_members", "rating_lines",
                                               "bytes"])
             yield out.astype({"n_members": "Int32", "rating_lines": "Int64", "bytes": "Int64"})

@@ -12,7 +12,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelstats.session import list_json, write_json_atomically
+from reelstats.session import claim, list_json, write_json_atomically
 
 COMMITS = "_commits"
 
@@ -42,7 +42,10 @@ class SnapshotTable:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
+        # Of two writers, one gets the number; the other takes the next.
         seq = len(self.commits()) + 1
+        while not claim(self.spark, f"{self.root}/{COMMITS}/{seq:012d}.claim"):
+            seq += 1
         record = dict(meta, snapshot=path, seq=seq)
         write_json_atomically(self.spark, f"{self.root}/{COMMITS}/{seq:012d}.json", record)
         return record
