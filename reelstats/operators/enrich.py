@@ -35,13 +35,17 @@ def with_time_features(df: DataFrame, ts: str = "timestamp") -> DataFrame:
                            "hour": hour_of_day(ts)})
 
 
-def enrich_ratings(clean: DataFrame, movies: DataFrame) -> DataFrame:
+def enrich_ratings(clean: DataFrame, movies: DataFrame, materialize=None) -> DataFrame:
     """The analysis table: cleaned ratings with title, genres, year, week, weekday and hour.
 
     The catalogue is first reduced to one row per movie, so the join never multiplies
-    ratings. Features are computed in one projection after the join.
+    ratings. Features are computed in one projection after the join. With
+    ``materialize(df, kind)`` the reduced catalogue is written first: Spark splits a movie with
+    very many ratings only where it joins tables as they were shuffled.
     """
     items = one_row_per_movie(movies).select(
         "movieId", "title", "genres", title_year("title").alias("year"))
+    if materialize is not None:
+        items = materialize(items, "items")
     joined = clean.join(items, "movieId", "left")
     return with_time_features(joined).select(*ENRICHED_COLUMNS)

@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,22 +11,15 @@ from reelstats.operators import enrich as N
 from reelstats.operators import file_ingest as FI
 from reelstats.operators import upsert as U
 from reelstats.plans import stages
-from reelstats.session import shared_folder, source_signature, stage
+from reelstats.plans.stages import store_folder
+from reelstats.session import materialize, new_path, stage
 from reelstats.sources import archives as A
 from reelstats.sources import lines as L
+from reelstats.sources import raw_files as R
 from reelstats.sources import tables as T
 from reelstats.sources.snapshots import SnapshotTable
 
 
-def _folder_for(spark: SparkSession, base_dir: str, kind: str) -> str:
-    """A store that later sessions find again, as long as the tables that seed it stay."""
-    folder = base_dir if ":/" in base_dir else os.path.abspath(base_dir)
-    seed = repr((folder, source_signature(spark, base_dir, ("ratings", "movies"))))
-    digest = hashlib.sha1(seed.encode("utf-8")).hexdigest()[:16]
-    root = spark.conf.get("spark.checkpoint.dir", None) or shared_folder(spark)
-    return f"{root.rstrip('/')}/reelstats-stores/{kind}-{digest}"
-
-
 # ---- raw ratings and catalogue -------------------------------------------------------
 
 def clean_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -122,26 +112,96 @@ def quarantine_movie_lines(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # ---- archives ------------------------------------------------------------------------
 
+def _archive_lines(spark: SparkSession, base_dir: str, *members: str,
+                   table: str = "archives") -> DataFrame:
+    """Lines of the members, written once; unreadable archives have a null member."""
+    return stage(spark, base_dir, f"{table}-lines", (table,),
+                 lambda: A.member_lines(T.archives(spark, base_dir, table), *members),
+                 params=members, partition_by=("member",))
+
+
+def _lines_of(spark: SparkSession, base_dir: str, member: str, table: str = "archives"
+              ) -> DataFrame:
+    members = (A.RATINGS_MEMBER, A.MOVIES_MEMBER)
+    lines = _archive_lines(spark, base_dir, *(members if member in members else (member,)),
+                           table=table)
+    return lines.where(F.col("member") == member).select("path", "line_no", "line")
+
+
 def scan_archive_members(spark: SparkSession, base_dir: str,
                          member: str = A.RATINGS_MEMBER) -> DataFrame:
     """Lines of one named member of every readable archive."""
-    return A.member_lines(T.archives(spark, base_dir), member)
+    return _lines_of(spark, base_dir, member)
 
 
 def archive_inventory(spark: SparkSession, base_dir: str) -> DataFrame:
     return A.inventory(T.archives(spark, base_dir))
 
 
-def archive_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
+def archive_ratings(spark: SparkSession, base_dir: str, table: str = "archives") -> DataFrame:
     """Valid rating rows of every archive's ratings member, with their source position."""
-    lines = A.member_lines(T.archives(spark, base_dir), A.RATINGS_MEMBER)
-    return L.rating_rows(lines, position=("path", "line_no"))
+    return L.rating_rows(_lines_of(spark, base_dir, A.RATINGS_MEMBER, table),
+                         position=("path", "line_no"))
 
 
-def archive_movies(spark: SparkSession, base_dir: str) -> DataFrame:
+def archive_movies(spark: SparkSession, base_dir: str, table: str = "archives") -> DataFrame:
     """Valid catalogue rows of every archive's catalogue member."""
-    lines = A.member_lines(T.archives(spark, base_dir), A.MOVIES_MEMBER)
-    return L.movie_rows(lines, position=("path", "line_no"))
+    return L.movie_rows(_lines_of(spark, base_dir, A.MOVIES_MEMBER, table),
+                        position=("path", "line_no"))
+
+
+def archive_problems(spark: SparkSession, base_dir: str, table: str = "archives") -> DataFrame:
+    """What the archive jobs leave out: invalid lines, and archives that can't be read.
+
+    One row per invalid line of the ratings and catalogue members, with its first reason; an
+    unreadable archive has the reason 'unreadable' and no member or line.
+    """
+    lines = _archive_lines(spark, base_dir, A.RATINGS_MEMBER, A.MOVIES_MEMBER, table=table)
+    position = ("path", "member", "line_no")
+    unreadable = lines.where(F.col("member").isNull()).select(
+        "path", "member", F.lit(None).cast("bigint").alias("line_no"), "line",
+        F.lit("unreadable").alias("reason"))
+    return (L.rating_quarantine(lines.where(F.col("member") == A.RATINGS_MEMBER), position)
+            .unionByName(L.movie_quarantine(lines.where(F.col("member") == A.MOVIES_MEMBER),
+                                            position))
+            .unionByName(unreadable))
+
+
+# ---- raw folders ---------------------------------------------------------------------
+
+def load_raw_folder(spark: SparkSession, folder: str, problems: str | None = None) -> DataFrame:
+    """Ratings of the ``.dat`` text files and ``.zip`` archives in a folder and below it.
+
+    Returns each valid rating line with its ``format`` ('text' or 'zip'), ``source`` (the path
+    below the folder) and ``line_no``, and with the title and genres that the archives'
+    catalogues give the movie. Invalid lines and unreadable archives are written as Parquet to
+    ``problems``, by default a new folder under the shared one.
+    """
+    zipped = materialize(A.member_lines(R.zip_files(spark, folder), A.RATINGS_MEMBER,
+                                        A.MOVIES_MEMBER), "zip-lines")
+
+    def member(name: str) -> DataFrame:
+        return zipped.where(F.col("member") == name).select(
+            F.lit("zip").alias("format"), F.col("path").alias("source"), "line_no", "line")
+
+    position = ("format", "source", "line_no")
+    parsed = materialize(L.parse_rating_lines(
+        R.text_lines(spark, folder).select(F.lit("text").alias("format"), "*")
+        .unionByName(member(A.RATINGS_MEMBER))), "raw-ratings")
+    unreadable = zipped.where(F.col("member").isNull()).select(
+        F.lit("zip").alias("format"), F.col("path").alias("source"),
+        F.lit(None).cast("bigint").alias("line_no"), "line", F.lit("unreadable").alias("reason"))
+    (parsed.where(F.col("_p.reason").isNotNull())
+     .select(*position, "line", F.col("_p.reason").alias("reason"))
+     .unionByName(L.movie_quarantine(member(A.MOVIES_MEMBER), position))
+     .unionByName(unreadable).write.parquet(problems or new_path(spark, "raw-problems")))
+    # Written first, so that Spark can split a movie with very many ratings in the join.
+    items = materialize(C.one_row_per_movie(L.movie_rows(member(A.MOVIES_MEMBER), position))
+                        .select("movieId", "title", "genres"), "raw-items")
+    return (parsed.where(F.col("_p.reason").isNull())
+            .select(*position, "_p.userId", "_p.movieId", "_p.rating", "_p.timestamp")
+            .join(items, "movieId", "left")
+            .select(*position, "userId", "movieId", "rating", "timestamp", "title", "genres"))
 
 
 # ---- merges --------------------------------------------------------------------------
@@ -153,7 +213,7 @@ def upsert_ratings(spark: SparkSession, base_dir: str, store_dir: str | None = N
     The stored table lives in ``store_dir`` as committed snapshots: the first run seeds it
     with the cleaned ratings, and each merge commits a new snapshot.
     """
-    table = SnapshotTable(spark, store_dir or _folder_for(spark, base_dir, "ratings-table"))
+    table = SnapshotTable(spark, store_dir or store_folder(spark, base_dir, "ratings-table"))
     existing = table.read()
     if existing is None:
         table.commit(stages.clean(spark, base_dir), source="clean_ratings")
@@ -163,10 +223,27 @@ def upsert_ratings(spark: SparkSession, base_dir: str, store_dir: str | None = N
     return spark.read.parquet(record["snapshot"])
 
 
+def archive_ratings_merge(spark: SparkSession, base_dir: str, store_dir: str | None = None
+                          ) -> DataFrame:
+    """Merge the ratings of late archives into the stored cleaned ratings, latest winning.
+
+    Works as ``upsert_ratings`` does, with a line known by its archive and line number. What
+    the archives hold besides is listed by ``archive_problems`` of ``late_archives``.
+    """
+    table = SnapshotTable(spark, store_dir or store_folder(spark, base_dir, "archives-merged"))
+    existing = table.read()
+    if existing is None:
+        table.commit(stages.clean(spark, base_dir), source="clean_ratings")
+        existing = table.read()
+    late = archive_ratings(spark, base_dir, "late_archives").withColumnRenamed("path", "file")
+    record = table.commit(U.upsert_ratings(existing, late), source="late_archives")
+    return spark.read.parquet(record["snapshot"])
+
+
 def upsert_movies(spark: SparkSession, base_dir: str, store_dir: str | None = None
                   ) -> DataFrame:
     """Merge parsed catalogue lines into the stored catalogue, one current row per id."""
-    table = SnapshotTable(spark, store_dir or _folder_for(spark, base_dir, "movies-table"))
+    table = SnapshotTable(spark, store_dir or store_folder(spark, base_dir, "movies-table"))
     existing = table.read()
     if existing is None:
         table.commit(T.movies(spark, base_dir), source="movies")
@@ -179,7 +256,7 @@ def upsert_movies(spark: SparkSession, base_dir: str, store_dir: str | None = No
 def resume_rating_ingest(spark: SparkSession, base_dir: str, store_dir: str | None = None,
                          stop_after: int | None = None) -> DataFrame:
     """Apply rating line files one at a time to the cleaned ratings, resumably."""
-    root = store_dir or _folder_for(spark, base_dir, "ratings-ingest")
+    root = store_dir or store_folder(spark, base_dir, "ratings-ingest")
     return FI.apply_rating_files(spark, T.rating_lines(spark, base_dir),
                                  stages.clean(spark, base_dir), root, stop_after)
 
@@ -195,6 +272,6 @@ def write_by_rating_year(enriched: DataFrame, target: str) -> None:
 
 def export_enriched_by_year(spark: SparkSession, base_dir: str, target: str | None = None
                             ) -> DataFrame:
-    target = target or _folder_for(spark, base_dir, "enriched-by-year")
+    target = target or store_folder(spark, base_dir, "enriched-by-year")
     write_by_rating_year(stages.enriched(spark, base_dir), target)
     return spark.read.parquet(target).select(*N.ENRICHED_COLUMNS, "rating_year")

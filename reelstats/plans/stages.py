@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import hashlib
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +13,7 @@ from reelstats.operators.effects import (EFFECTS, REGULARIZED_ADDED_BACK, Chain,
                                          fit_effect_chains, score_chains, sweep_chains)
 from reelstats.operators.enrich import enrich_ratings
 from reelstats.operators.split import nested_split
-from reelstats.session import materialize, memo, stage
+from reelstats.session import materialize, memo, shared_folder, source_signature, stage
 from reelstats.sources import tables as T
 
 RATINGS = ("ratings",)
@@ -20,6 +23,15 @@ FINAL_LAMBDA = 5.0
 FINAL_DEPTH = 4
 
 
+def store_folder(spark: SparkSession, base_dir: str, kind: str) -> str:
+    """A store that later sessions find again, as long as the tables that seed it stay."""
+    folder = base_dir if ":/" in base_dir else os.path.abspath(base_dir)
+    seed = repr((folder, source_signature(spark, base_dir, ("ratings", "movies"))))
+    digest = hashlib.sha1(seed.encode("utf-8")).hexdigest()[:16]
+    root = spark.conf.get("spark.checkpoint.dir", None) or shared_folder(spark)
+    return f"{root.rstrip('/')}/reelstats-stores/{kind}-{digest}"
+
+
 def clean(spark: SparkSession, base_dir: str) -> DataFrame:
     return stage(spark, base_dir, "clean", RATINGS,
                  lambda: clean_ratings(T.ratings(spark, base_dir)))
@@ -27,7 +39,8 @@ def clean(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def enriched(spark: SparkSession, base_dir: str) -> DataFrame:
     return stage(spark, base_dir, "enriched", RATINGS_MOVIES,
-                 lambda: enrich_ratings(clean(spark, base_dir), T.movies(spark, base_dir)))
+                 lambda: enrich_ratings(clean(spark, base_dir), T.movies(spark, base_dir),
+                                        materialize))
 
 
 def split(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -129,6 +129,12 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(conf), hpath
 
 
+def raw_path(spark: SparkSession, folder: str) -> str:
+    """The percent-encoded path of a folder, without its file system."""
+    fs, path = _fs(spark, folder)
+    return fs.makeQualified(path).toUri().getRawPath()
+
+
 def write_json_atomically(spark: SparkSession, path: str, payload: dict) -> None:
     """Write a small JSON record so that readers see all of it or none of it.
 

@@ -3,7 +3,8 @@
 The input is a binary-file listing (path, modificationTime, length, content), as
 ``spark.read.format("binaryFile")`` returns it. A zip cannot be split, so each archive is
 opened by one Python task through ``mapInPandas``; archives are spread over tasks by the
-scan, whose partitions are bounded in bytes, and lines are emitted in Arrow batches.
+scan, whose partitions are bounded in bytes. Members are decompressed in pieces, and lines
+are emitted in Arrow batches, so a task never holds more than the archive itself.
 """
 
 from __future__ import annotations
@@ -11,18 +12,20 @@ from __future__ import annotations
 import io
 import sys
 import zipfile
+from itertools import islice
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelstats.session import ship_by_value
+from reelstats.session import materialize, ship_by_value
 
 RATINGS_MEMBER = "rating-drop/ratings.dat"
 MOVIES_MEMBER = "rating-drop/movies.dat"
 LINES_PER_BATCH = 50_000
+PIECE_BYTES = 1 << 20
 
-LINE_SCHEMA = "path string, line_no bigint, line string"
+LINE_SCHEMA = "path string, member string, line_no bigint, line string"
 INVENTORY_SCHEMA = ("path string, readable boolean, n_members int, rating_lines bigint, "
                     "bytes bigint")
 
@@ -30,43 +33,56 @@ INVENTORY_SCHEMA = ("path string, readable boolean, n_members int, rating_lines
 ship_by_value(sys.modules[__name__])
 
 
-def _read_members(content: bytes):
-    """All members of a zip as {name: bytes}, or None if it does not open or decompress."""
+def _pieces(archive: zipfile.ZipFile, member):
+    with archive.open(member) as source:
+        while piece := source.read(PIECE_BYTES):
+            yield piece
+
+
+def _open(content: bytes | None) -> zipfile.ZipFile | None:
+    """The archive, or None if it does not open or a member does not decompress."""
     try:
-        with zipfile.ZipFile(io.BytesIO(content)) as zf:
-            return {info.filename: zf.read(info) for info in zf.infolist()}
+        archive = zipfile.ZipFile(io.BytesIO(content))
+        for info in archive.infolist():
+            for _ in _pieces(archive, info):
+                pass
+        return archive
     except Exception:
         return None
 
 
-def _count_members(content: bytes) -> int:
-    """Members as the archive lists them; two may have one name."""
-    with zipfile.ZipFile(io.BytesIO(content)) as zf:
-        return len(zf.infolist())
-
+def _count_lines(archive: zipfile.ZipFile, member: str) -> int:
+    """Lines ended by a line feed, and a last one without."""
+    if member not in archive.namelist():
+        return 0
+    n, last = 0, b"\n"
+    for piece in _pieces(archive, member):
+        n, last = n + piece.count(b"\n"), piece[-1:]
+    return n + (last != b"\n")
 
-def _split_lines(data: bytes) -> list[str]:
-    """UTF-8 text split at '\\n'; a final empty piece is not a line; '\\r' stays."""
-    pieces = data.decode("utf-8", errors="replace").split("\n")
-    if pieces and pieces[-1] == "":
-        pieces.pop()
-    return pieces
 
-
-def _member_lines(member: str):
+def _member_lines(members: tuple[str, ...]):
     def scan(batches):
         for pdf in batches:
             for path, content in zip(pdf["path"], pdf["content"]):
-                members = _read_members(content) if content is not None else None
-                if members is None or member not in members:
+                archive = _open(content)
+                if archive is None:
+                    yield pd.DataFrame({"path": [path], "member": [None], "line_no": [0],
+                                        "line": [None]})
                     continue
-                lines = _split_lines(members[member])
-                for start in range(0, len(lines), LINES_PER_BATCH):
-                    chunk = lines[start:start + LINES_PER_BATCH]
-                    yield pd.DataFrame({
-                        "path": path,
-                        "line_no": pd.RangeIndex(start + 1, start + 1 + len(chunk)),
-                        "line": chunk})
+                for member in members:
+                    if member not in archive.namelist():
+                        continue
+                    with io.TextIOWrapper(archive.open(member), "utf-8", "replace",
+                                          newline="\n") as lines:
+                        start = 1
+                        while chunk := [x.removesuffix("\n")
+                                        for x in islice(lines, LINES_PER_BATCH)]:
+                            yield pd.DataFrame({
+                                "path": path, "member": member,
+                                "line_no": pd.RangeIndex(start, start + len(chunk)),
+                                "line": chunk})
+                            start += len(chunk)
     return scan
 
 
@@ -75,13 +91,11 @@ def _inventory(member: str):
         for pdf in batches:
             rows = []
             for path, content in zip(pdf["path"], pdf["content"]):
-                members = _read_members(content) if content is not None else None
+                archive = _open(content)
                 size = None if content is None else len(content)
-                if members is None:
-                    rows.append((path, False, None, None, size))
-                else:
-                    n_lines = len(_split_lines(members[member])) if member in members else 0
-                    rows.append((path, True, _count_members(content), n_lines, size))
+                rows.append((path, False, None, None, size) if archive is None else
+                            (path, True, len(archive.infolist()), _count_lines(archive, member),
+                             size))
             out = pd.DataFrame(rows, columns=["path", "readable", "n_members", "rating_lines",
                                               "bytes"])
             yield out.astype({"n_members": "Int32", "rating_lines": "Int64", "bytes": "Int64"})
@@ -89,15 +103,26 @@ def _inventory(member: str):
 
 
 def distinct_archives(archives: DataFrame) -> DataFrame:
-    """One row per (path, content): a repeated path counts twice only if its bytes differ."""
-    keyed = archives.withColumn("_sha", F.sha2(F.col("content"), 256))
-    return keyed.dropDuplicates(["path", "_sha"]).drop("_sha")
+    """One row per (path, content): a repeated path counts twice only if its bytes differ.
+
+    Repeated paths are found from the paths alone; only their archives are shuffled.
+    """
+    archives = archives.select("path", "content")
+    repeated = materialize(archives.groupBy("path").count().where("count > 1")
+                           .select(F.col("path").alias("_repeated")), "repeated-archives")
+    same = F.col("path").eqNullSafe(F.col("_repeated"))
+    again = (archives.join(repeated, same, "left_semi")
+             .withColumn("_sha", F.sha2("content", 256)).dropDuplicates(["path", "_sha"]))
+    return archives.join(repeated, same, "left_anti").union(again.drop("_sha"))
+
 
+def member_lines(archives: DataFrame, *members: str) -> DataFrame:
+    """(path, member, line_no, line) for every line of the named members of every archive.
 
-def member_lines(archives: DataFrame, member: str = RATINGS_MEMBER) -> DataFrame:
-    """(path, line_no, line) for every line of ``member`` in every readable archive."""
-    return distinct_archives(archives).select("path", "content") \
-        .mapInPandas(_member_lines(member), LINE_SCHEMA)
+    Lines are UTF-8 text ended by a line feed only; a carriage return stays. An archive that
+    does not open or decompress as a whole gives a single row with a null ``member``.
+    """
+    return distinct_archives(archives).mapInPandas(_member_lines(members), LINE_SCHEMA)
 
 
 def inventory(archives: DataFrame, member: str = RATINGS_MEMBER) -> DataFrame:
@@ -108,8 +133,3 @@ def inventory(archives: DataFrame, member: str = RATINGS_MEMBER) -> DataFrame:
     """
     return archives.select("path", "content").mapInPandas(_inventory(member),
                                                           INVENTORY_SCHEMA)
-
-
-def unreadable(archives: DataFrame) -> DataFrame:
-    """Paths of archives that do not open or whose members do not all decompress."""
-    return inventory(archives).where(~F.col("readable")).select("path", "bytes")

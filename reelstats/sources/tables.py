@@ -15,6 +15,7 @@ SCHEMAS = {
     "archives": [("path", "string"), ("modificationTime", "timestamp"), ("length", "bigint"),
                  ("content", "binary")],
 }
+SCHEMAS["late_archives"] = SCHEMAS["archives"]
 
 
 def table_path(base_dir: str, name: str) -> str:
@@ -46,5 +47,5 @@ def movie_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "movie_lines")
 
 
-def archives(spark: SparkSession, base_dir: str) -> DataFrame:
-    return read_table(spark, base_dir, "archives")
+def archives(spark: SparkSession, base_dir: str, name: str = "archives") -> DataFrame:
+    return read_table(spark, base_dir, name)
