@@ -266,6 +266,28 @@ def effect_rows(fitted: FittedEffects, chain: str) -> DataFrame:
     return out
 
 
+def model_rows(fitted: FittedEffects, chain: str) -> DataFrame:
+    """One chain as a table that holds all it predicts with: its effects, and the mean.
+
+    The mean is the row of effect 'mean'.
+    """
+    effects = effect_rows(fitted, chain)
+    mean = effects.sparkSession.range(1).select(
+        F.lit("mean").alias("effect"), F.lit(None).cast("string").alias("key"),
+        F.lit(None).cast("bigint").alias("n"), F.lit(fitted.mu).alias("b"))
+    return effects.unionByName(mean)
+
+
+def model_from_rows(rows: DataFrame, chain: str, effects=EFFECTS) -> FittedEffects:
+    """The model that ``model_rows`` gave, ready to predict."""
+    types = {"movieId": "bigint", "userId": "bigint", "genres": "string"}
+    tables = [rows.where(F.col("effect") == effect).select(
+        F.col("key").cast(types.get(key, "int")).alias(key_col(effect)), "n",
+        F.col("b").alias(b_col(effect, chain))) for effect, key in effects]
+    mu = rows.where(F.col("effect") == "mean").first()["b"]
+    return FittedEffects(mu=mu, effects=list(effects), chains=[Chain(chain)], tables=tables)
+
+
 def sweep_chains(lambdas=LAMBDAS) -> list:
     """The plain chain (models 2-8) and one regularised chain per penalty (models 9-15)."""
     chains = [Chain("plain", 0.0, PLAIN_ADDED_BACK)]

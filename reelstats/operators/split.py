@@ -126,17 +126,22 @@ def stratified_split(df: DataFrame, p: float = 0.1, salt: str = "1:outer",
     return rest.select(*cols).unionByName(cross_rows.select(*cols))
 
 
-def repair_cold_start(flagged: DataFrame, user: str = "userId", item: str = "movieId"
-                      ) -> DataFrame:
+def repair_cold_start(flagged: DataFrame, user: str = "userId", item: str = "movieId",
+                      materialize=None) -> DataFrame:
     """Move held-out rows whose user or item has no kept row back to the kept side.
 
     Membership is judged against the kept rows before any row moves. Adds ``moved`` and the
     reason columns ``_user_cold`` and ``_item_cold``; ``held_out`` is the repaired flag.
-    Kept keys are reduced to distinct values before they meet the held-out rows.
+    Kept keys are reduced to distinct values before they meet the held-out rows. With
+    ``materialize(df, kind)`` they are written first, so that Spark can split the held-out
+    rows of a hot movie in the join.
     """
     kept = flagged.where(~F.col("held_out"))
     kept_users = kept.select(user).distinct().withColumn("_user_seen", F.lit(True))
     kept_items = kept.select(item).distinct().withColumn("_item_seen", F.lit(True))
+    if materialize is not None:
+        kept_users = materialize(kept_users, "kept-users")
+        kept_items = materialize(kept_items, "kept-items")
     held = (flagged.where(F.col("held_out"))
             .join(kept_users, user, "left").join(kept_items, item, "left")
             .withColumns({"_user_cold": F.col("_user_seen").isNull(),
@@ -172,7 +177,7 @@ def nested_split(enriched: DataFrame, p: float = 0.1, outer_salt: str = "1:outer
         flagged = stratified_split(df, p, salt)
         return materialize(flagged, kind) if materialize is not None else flagged
 
-    outer = repair_cold_start(draw(enriched, outer_salt, "outer-draw"))
+    outer = repair_cold_start(draw(enriched, outer_salt, "outer-draw"), materialize=materialize)
     outer = outer.select(*cols, "held_out", F.when(F.col("moved"), cold_reason(
         F.col("_user_cold"), F.col("_item_cold"))).alias("outer_reason"))
     if materialize is not None:
@@ -181,7 +186,8 @@ def nested_split(enriched: DataFrame, p: float = 0.1, outer_salt: str = "1:outer
         *cols, F.lit("validation").alias("split"), "outer_reason",
         F.lit(None).cast("string").alias("inner_reason"))
     development = outer.where(~F.col("held_out")).select(*cols, "outer_reason")
-    inner = repair_cold_start(draw(development, inner_salt, "inner-draw"))
+    inner = repair_cold_start(draw(development, inner_salt, "inner-draw"),
+                              materialize=materialize)
     inner = inner.select(
         *cols,
         F.when(F.col("held_out"), "test").otherwise("train").alias("split"),

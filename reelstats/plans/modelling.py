@@ -15,6 +15,7 @@ from reelstats.plans import stages
 from reelstats.plans.ingest import ingest_rating_lines
 from reelstats.session import materialize, new_path
 from reelstats.sources import tables as T
+from reelstats.sources.snapshots import SnapshotTable
 
 # The validation RMSE that the final model is judged against.
 TARGET_RMSE = 0.86490
@@ -35,8 +36,10 @@ def stratified_split(spark: SparkSession, base_dir: str, p: float = 0.1,
 def cold_start_repair(spark: SparkSession, base_dir: str, p: float = 0.1,
                       salt: str = "1:outer") -> DataFrame:
     """The outer draw after cold-start repair, with the rows that moved back flagged."""
-    flagged = S.stratified_split(stages.enriched(spark, base_dir), p, salt)
-    return S.repair_cold_start(flagged).select("userId", "movieId", "held_out", "moved")
+    rows = stages.enriched(spark, base_dir).select("userId", "movieId", "rating", "timestamp")
+    flagged = materialize(S.stratified_split(rows, p, salt), "draw")
+    return S.repair_cold_start(flagged, materialize=materialize).select(
+        "userId", "movieId", "held_out", "moved")
 
 
 def nested_split(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -147,11 +150,27 @@ def _final_predictions(spark: SparkSession, base_dir: str) -> DataFrame:
                      fitted, "final", stages.FINAL_DEPTH)
 
 
-def final_validation(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The final model refitted on development rows, scored on validation rows."""
+def final_validation(spark: SparkSession, base_dir: str, model_dir: str | None = None
+                     ) -> DataFrame:
+    """The final model refitted on development rows, scored on validation rows.
+
+    The model is written to ``model_dir``; ``saved_model`` reads it back.
+    """
+    table = SnapshotTable(spark, model_dir or stages.store_folder(spark, base_dir, "final-model"))
+    table.commit(E.model_rows(stages.final_model(spark, base_dir), "final"), ("effect",))
     return E.rmse(_final_predictions(spark, base_dir))
 
 
+def saved_model(spark: SparkSession, base_dir: str, model_dir: str | None = None
+                ) -> E.FittedEffects:
+    """The model that the last ``final_validation`` wrote, in this session or an earlier one."""
+    table = SnapshotTable(spark, model_dir or stages.store_folder(spark, base_dir, "final-model"))
+    rows = table.read()
+    if rows is None:
+        raise ValueError(f"no model has been written to {table.root}")
+    return E.model_from_rows(rows, "final", E.EFFECTS[:stages.FINAL_DEPTH])
+
+
 def target_check(spark: SparkSession, base_dir: str, target: float = TARGET_RMSE
                  ) -> DataFrame:
     return final_validation(spark, base_dir).select(
@@ -176,8 +195,8 @@ def _rmse_by_support(spark: SparkSession, base_dir: str, key: str) -> DataFrame:
     joined to the validation predictions by key.
     """
     preds = _final_predictions(spark, base_dir)
-    support = stages.side(spark, base_dir, "train", "test").groupBy(key) \
-        .agg(F.count(F.lit(1)).alias("_c"))
+    support = materialize(stages.side(spark, base_dir, "train", "test").groupBy(key)
+                          .agg(F.count(F.lit(1)).alias("_c")), "support")
     # floor(log10(c)) in exact integer arithmetic: the number of decimal digits minus one.
     bucket = F.when(F.col("_c").isNull(), F.lit(-1)).otherwise(
         F.length(F.col("_c").cast("string")) - 1).cast("int")
@@ -203,8 +222,8 @@ def rmse_by_user_support(spark: SparkSession, base_dir: str) -> DataFrame:
 def score_new_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """Newly landed rating lines scored with the final model."""
     fitted = stages.final_model(spark, base_dir)
-    items = one_row_per_movie(T.movies(spark, base_dir)).select(
-        "movieId", "genres", title_year("title").alias("year"))
+    items = materialize(one_row_per_movie(T.movies(spark, base_dir)).select(
+        "movieId", "genres", title_year("title").alias("year")), "items")
     new_rows = ingest_rating_lines(spark, base_dir).join(items, "movieId", "left")
     return E.predict(new_rows, fitted, "final", stages.FINAL_DEPTH).select(
         "file", "line_no", "userId", "movieId", "rating", "pred")
