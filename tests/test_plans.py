@@ -9,6 +9,7 @@ import pytest
 from reelstats.operators.cleaning import clean_ratings
 from reelstats.plans import exploration, ingest, modelling, stages
 from reelstats.sources import tables as T
+from reelstats.sources.archives import RATINGS_MEMBER, member_lines
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas",
                 "PythonUDF")
@@ -51,8 +52,9 @@ def test_relational_jobs_run_no_python(spark, tiny_dir, job):
 
 
 def test_archive_scan_runs_python_once_per_batch(spark, tiny_dir):
-    plan = plan_of(ingest.scan_archive_members(spark, tiny_dir))
-    assert "MapInPandas" in plan
+    plan = plan_of(member_lines(T.archives(spark, tiny_dir).where("path <> ''"), RATINGS_MEMBER))
+    # Archives of unique and of repeated paths are each opened in the one Python step.
+    assert len(re.findall(r"^\(\d+\) MapInPandas", plan, re.M)) == 1
 
 
 def test_no_unpartitioned_window_over_ratings(spark, tiny_dir):
