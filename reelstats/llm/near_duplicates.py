@@ -165,15 +165,20 @@ def _compare(groups: DataFrame, threshold: float) -> DataFrame:
 
     Returns each set's links, counting copies, and the smallest set it reaches in the block.
     """
-    def solve(rows: list[tuple]) -> pd.DataFrame:
+    def solve(rows: list[tuple]) -> Iterator[pd.DataFrame]:
+        if len(rows) < 2:
+            return
         low, high = rows[0][1:3]
         rows = sorted(rows, key=lambda r: (r[3] != low, r[4]))
         split = sum(r[3] == low for r in rows) if low != high else 0
+        # Sets of one block meet in the pair of that block with itself.
+        if low != high and split in (0, len(rows)):
+            return
         sizes = np.array([len(r[6]) for r in rows], np.float32)
         links = _linked(sizes, np.repeat(np.arange(len(rows)), sizes.astype(int)),
                         np.concatenate([r[6] for r in rows]), split, threshold)
         copies = np.array([r[5] for r in rows])
-        if split or low != high:
+        if split:
             full = np.zeros((len(rows), len(rows)), bool)
             full[:split, split:] = links
             links = full | full.T
@@ -187,9 +192,9 @@ def _compare(groups: DataFrame, threshold: float) -> DataFrame:
                 break
             reach = near
         names = {k: r[4] for k, r in zip(rank, rows)}
-        return pd.DataFrame({"set": [bytes.fromhex(r[4].decode()) for r in rows],
-                             "links": links @ copies,
-                             "reaches": [bytes.fromhex(names[k].decode()) for k in reach]})
+        yield pd.DataFrame({"set": [bytes.fromhex(r[4].decode()) for r in rows],
+                            "links": links @ copies,
+                            "reaches": [bytes.fromhex(names[k].decode()) for k in reach]})
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         shingler, key, rows, seen = Shingler(), None, [], set()
@@ -198,8 +203,7 @@ def _compare(groups: DataFrame, threshold: float) -> DataFrame:
                     ["group", "low", "high", "block", "set", "copies", "text"]
                     ].itertuples(index=False, name=None):
                 if (group, low, high) != key:
-                    if len(rows) > 1:
-                        yield solve(rows)
+                    yield from solve(rows)
                     key, rows, seen = (group, low, high), [], set()
                 shingles = shingler.shingles(text)
                 # Rows that repeat an id may carry another text, or the same one again.
@@ -207,8 +211,7 @@ def _compare(groups: DataFrame, threshold: float) -> DataFrame:
                     seen.add(name)
                     rows.append((group, low, high, block, bytes(name).hex().encode(), copies,
                                  shingles))
-        if len(rows) > 1:
-            yield solve(rows)
+        yield from solve(rows)
 
     return groups.mapInPandas(compare, "set binary, links long, reaches binary")
 

@@ -154,6 +154,17 @@ def test_similar_documents_equal_brute_force(spark, monkeypatch, block):
     assert sum("changed" in (r["text"] or "") or r["text"] == BODY for r in kept) == 1
 
 
+def test_near_copies_in_the_same_upper_block(spark, monkeypatch):
+    monkeypatch.setattr(N, "BLOCK_SHINGLES", 200)  # two copies of 116 shingles need two blocks
+    texts = [f"{BODY} end{k}" for k in range(20)]
+    keys = [(t, bytearray(N.set_key(N.Shingler().shingles(t)))) for t in texts]
+    upper = (spark.createDataFrame(keys, "text string, key binary")
+             .where("pmod(xxhash64(key), 2) = 1").limit(2).collect())
+    docs = spark.createDataFrame([(k, r["text"]) for k, r in enumerate(upper)],
+                                 "doc_id long, text string")
+    assert sorted(map(tuple, N.similar_documents(docs).collect())) == [(0, 0, 1), (1, 0, 1)]
+
+
 def test_budgets_flow_to_siblings_before_ancestors(spark):
     leaves = spark.createDataFrame(
         [("a", "x", "1", 100, 1.0), ("a", "x", "2", 1000, 1.0), ("a", "y", "1", 1000, 2.0),
