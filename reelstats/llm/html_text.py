@@ -12,7 +12,9 @@ from __future__ import annotations
 import json
 import re
 import sys
+from collections import Counter
 from collections.abc import Iterator
+from dataclasses import dataclass
 from difflib import SequenceMatcher
 from html import unescape
 
@@ -44,35 +46,91 @@ DROPPED_NAMES = frozenset(
     "notices popup promo related replies reply share sidebar social sponsor sponsored subscribe "
     "toolbar widget".split())
 ARTICLE = frozenset(["article", "main"])
+# Elements that never hold the page's text. A form may be all of a page.
+ASIDES = DROPPED - {"form"}
 SALTS = 64
 # A node of a wrapper: element, quantifier ("", "?" or "+"), characters of text, children.
 Node = list
 
 
-def _label(name: str, attributes: str) -> str:
-    """An element's name, marked with ``!`` if it or what it is called is not an article's."""
+@dataclass(eq=False, slots=True)
+class Element:
+    """An open element; ``mark`` is ``!`` if it or what it is called is not an article's."""
+
+    name: str
+    mark: str
+
+
+def _mark(name: str, attributes: str) -> str:
     if name in PAGE:
-        return name
+        return ""
     if name in DROPPED:
-        return name + "!"
+        return "!"
     for found in NAMED.finditer(attributes):
         for word in re.split(r"[\s_-]+", (found[1] or found[2] or found[3] or "").lower()):
             if word in DROPPED_NAMES:
-                return name + "!"
-    return name
+                return "!"
+    return ""
+
+
+def _unmark_wrappers(found: list[tuple[tuple[Element, ...], str]]) -> None:
+    """Clear the marks of elements around the page's article or most of its text.
+
+    A name such as ``has-sidebar`` tells what is beside the text, not what the element is.
+    """
+    sized = [(path, len(text)) for path, text in found
+             if not any(e.mark and e.name in ASIDES for e in path)]
+    if not any(e.mark for path, _ in sized for e in path):
+        return
+
+    def shown(rows: list[tuple[tuple[Element, ...], int]]) -> int:
+        return sum(size for path, size in rows if not any(e.mark for e in path))
+
+    region = sized
+    for name in ("main", "article"):
+        # Each block in such an element, with the marked elements around that element.
+        inside = [(path, size, [e for e in path[:[e.name for e in path].index(name)] if e.mark])
+                  for path, size in sized if any(e.name == name for e in path)]
+        fewest = min((len(around) for _, _, around in inside), default=0)
+        nearest = [row for row in inside if len(row[2]) == fewest]
+        # Articles may also be teasers or comments beside a longer text.
+        if fewest and name == "article" and sum(row[1] for row in nearest) < shown(region):
+            continue
+        for _, _, around in nearest:
+            for element in around:
+                element.mark = ""
+        region = [row[:2] for row in nearest] or region
+    while True:
+        held: Counter[Element] = Counter()
+        for path, size in region:
+            outermost = next((e for e in path if e.mark), None)
+            if outermost:
+                held[outermost] += size
+        element, size = max(held.items(), key=lambda row: row[1], default=(None, 0))
+        if size <= shown(region):
+            return
+        element.mark = ""
 
 
 def blocks(html: str) -> Iterator[tuple[tuple[str, ...], str]]:
     """Every block of text in page order, with the elements around it.
 
     References are decoded after markup is removed, and white space becomes one space. Tags
-    left open are closed by what follows, as browsers do.
+    left open are closed by what follows, as browsers do. Elements that are not an article's
+    are marked with ``!``.
     """
-    stack: list[str] = []
+    found = list(_blocks(html))
+    _unmark_wrappers(found)
+    for path, text in found:
+        yield tuple([e.name + e.mark for e in path]), text
+
+
+def _blocks(html: str) -> Iterator[tuple[tuple[Element, ...], str]]:
+    stack: list[Element] = []
     parts: list[str] = []
     at = 0
 
-    def flush() -> Iterator[tuple[tuple[str, ...], str]]:
+    def flush() -> Iterator[tuple[tuple[Element, ...], str]]:
         text = " ".join(unescape("".join(parts)).split())
         parts.clear()
         if text:
@@ -90,7 +148,7 @@ def blocks(html: str) -> Iterator[tuple[tuple[str, ...], str]]:
         yield from flush()
         if name in VOID:
             continue
-        names = [label.rstrip("!") for label in stack]
+        names = [element.name for element in stack]
         if tag[2]:
             if name in names:
                 del stack[len(names) - 1 - names[::-1].index(name):]
@@ -98,7 +156,7 @@ def blocks(html: str) -> Iterator[tuple[tuple[str, ...], str]]:
         if names and names[-1] in CLOSES_ITSELF and (name == names[-1] or names[-1][0] in "ph"):
             stack.pop()
         if not tag[4].endswith("/"):
-            stack.append(_label(name, tag[4]))
+            stack.append(Element(name, _mark(name, tag[4])))
     parts.append(html[at:])
     yield from flush()
 

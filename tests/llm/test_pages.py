@@ -32,6 +32,19 @@ def test_text_of_articles_and_of_pages_without_one(pages):
     assert H.extract(pages).count() == len(PAGES) and H.extract(pages.where("false")).count() == 0
 
 
+@pytest.mark.parametrize("page, text", [
+    ("<div class='layout has-sidebar'><main><article><p>Text</article></main>"
+     "<div class=sidebar>Other things to read</div></div>", "Text"),
+    ("<div class=with-comments><article>Text</article></div>"
+     "<div class=footer>Long legal text</div>", "Text"),
+    ("<article>Text</article><div id=comments><article>A long comment</article></div>", "Text"),
+    ("<div class=related><article>More</article></div><p>A longer text", "A longer text"),
+    ("<main><h1>T</h1><div id=social-news><p>Long text</div></main>", "T\nLong text"),
+    ("<form id=page><nav>Home, news and more</nav><p>Text</form>", "Text")])
+def test_elements_around_the_text_are_kept_whatever_their_name(page, text):
+    assert H.main_text(page, H.article_paths(H.page_wrapper(page))) == text
+
+
 def test_wrappers_mark_optional_and_repeated_elements():
     one = H.page_wrapper("<div><h2>a</h2><p>b<p>c</div>")
     two = H.page_wrapper("<div><p>b</p><aside>x</aside></div>")
