@@ -224,7 +224,7 @@ def expression(wrapper: list[Node]) -> str:
 
 
 def article_paths(wrapper: list[Node]) -> list[str]:
-    """Where a wrapper holds its article: article elements, or else the densest element."""
+    """Where a wrapper holds its article: article elements, or else all of the page."""
     found: list[str] = []
 
     def look(nodes: list[Node], path: str) -> None:
@@ -235,16 +235,7 @@ def article_paths(wrapper: list[Node]) -> list[str]:
                 look(children, f"{path}/{name}")
 
     look(wrapper, "")
-    if found:
-        return found
-    path, nodes = "", wrapper
-    while True:
-        own = [n for n in nodes if not n[0].endswith("!")]
-        largest = max(own, key=lambda n: n[2], default=None)
-        if (largest is None or largest[0] == "#" or largest[0] in CLOSES_ITSELF
-                or largest[2] <= 0.7 * sum(n[2] for n in own)):
-            return [path + "/"]
-        path, nodes = f"{path}/{largest[0]}", largest[3]
+    return found or ["/"]
 
 
 def main_text(html: str | None, paths: list[str]) -> str:

@@ -45,6 +45,12 @@ def test_elements_around_the_text_are_kept_whatever_their_name(page, text):
     assert H.main_text(page, H.article_paths(H.page_wrapper(page))) == text
 
 
+def test_pages_without_an_article_keep_what_is_beside_the_longest_element():
+    page = f"<body><h1>Title</h1><p>Lead</p><div><p>{'long text ' * 50}</p></div><div>End</div></body>"
+    text = H.main_text(page, H.article_paths(H.page_wrapper(page)))
+    assert text.split("\n")[:2] == ["Title", "Lead"] and text.endswith("long text\nEnd")
+
+
 def test_wrappers_mark_optional_and_repeated_elements():
     one = H.page_wrapper("<div><h2>a</h2><p>b<p>c</div>")
     two = H.page_wrapper("<div><p>b</p><aside>x</aside></div>")
