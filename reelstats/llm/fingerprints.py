@@ -2,8 +2,8 @@
 
 A fingerprint has two vectors. One adds eight 64-bit words of each paragraph's hash modulo
 2**64; it is equal for equal multisets of paragraphs, in any order. The other adds, modulo
-2**16, one signed count for each run of eight characters in a paragraph; the angle between
-two such sums tells how much text two documents share. Adding or removing a paragraph adds
+2**32, one signed count for each run of eight characters in a paragraph, or for the whole of a
+shorter one; the angle between two such sums tells how much text two documents share. Adding or removing a paragraph adds
 or subtracts its vectors, so a fingerprint follows an edit without the rest of the text.
 """
 
@@ -34,7 +34,7 @@ class Fingerprint:
 
     def __init__(self, paragraphs: Iterable[str] = ()):
         self.exact = np.zeros(WORDS, np.uint64)
-        self.lanes = np.zeros(LANES, np.uint16)
+        self.lanes = np.zeros(LANES, np.uint32)
         self.insert(paragraphs)
 
     def insert(self, paragraphs: Iterable[str]) -> None:
@@ -49,9 +49,10 @@ class Fingerprint:
         exact = np.frombuffer(b"".join(
             blake2b(p.encode("utf-8", "replace")).digest() for p in paragraphs), "<u8")
         exact = exact.reshape(-1, WORDS).sum(axis=0, dtype=np.uint64)
-        # Runs that touch the line feeds between paragraphs are left out.
+        # Runs that touch the line feeds between paragraphs are left out. A short paragraph is
+        # filled up to one run.
         codes = np.frombuffer(("\n" * (RUN - 1)).join(
-            ["", *paragraphs, ""]).encode("utf-32-le", "replace"), np.uint32)
+            ["", *(p and p.ljust(RUN, "\0") for p in paragraphs), ""]).encode("utf-32-le", "replace"), np.uint32)
         size = len(codes) - RUN + 1
         hashed = np.zeros(size, np.uint32)
         for k in range(RUN):
@@ -60,7 +61,7 @@ class Fingerprint:
         breaks = np.concatenate(([0], np.cumsum(codes == 10)))
         hashed = hashed[breaks[RUN:] == breaks[:size]]
         counts = np.bincount(hashed % (2 * LANES), minlength=2 * LANES)
-        lanes = (counts[:LANES] - counts[LANES:]).astype(np.uint16)
+        lanes = (counts[:LANES] - counts[LANES:]).astype(np.uint32)
         if sign > 0:
             self.exact, self.lanes = self.exact + exact, self.lanes + lanes
         else:
@@ -70,12 +71,12 @@ class Fingerprint:
         """1 for equal fingerprints, else the cosine between the summed counts, from 0."""
         if (self.exact == other.exact).all():
             return 1.0
-        a, b = (f.lanes.astype(np.int16).astype(np.float64) for f in (self, other))
+        a, b = (f.lanes.astype(np.int32).astype(np.float64) for f in (self, other))
         scale = np.sqrt((a @ a) * (b @ b))
         return float(min(max(a @ b / scale, 0.0), 1.0)) if scale else 0.0
 
     def __str__(self) -> str:
-        return base64.b64encode(self.exact.tobytes() + self.lanes.astype("<u2").tobytes()
+        return base64.b64encode(self.exact.tobytes() + self.lanes.astype("<u4").tobytes()
                                 ).decode("ascii")
 
 

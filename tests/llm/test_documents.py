@@ -126,6 +126,13 @@ def test_fingerprints_follow_edits_and_ignore_order(docs):
     assert all(0 <= r["near_next"] <= 1 for r in rows)
 
 
+def test_likeness_of_very_long_and_of_short_lines():
+    ruler, short = "-" * (1 << 16), [f"row {k}" for k in range(30)]
+    assert Fingerprint([ruler, BODY]).likeness(Fingerprint([ruler, prose(120)])) > 0.9
+    assert 0.5 < Fingerprint(short).likeness(Fingerprint(short[:20])) < 1
+    assert Fingerprint(["ab"]).likeness(Fingerprint(["cd"])) < 1
+
+
 @pytest.mark.parametrize("block", [2, N.BLOCK_SETS])
 def test_similar_documents_equal_brute_force(spark, monkeypatch, block):
     monkeypatch.setattr(N, "BLOCK_SETS", block)
