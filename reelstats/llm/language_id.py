@@ -33,16 +33,15 @@ class NGrams:
 
     def __init__(self, bins: int = BINS, sizes: tuple[int, ...] = SIZES):
         self.bins, self.sizes = bins, sizes
-        # Letters of the basic plane by themselves, capitals as small letters, others as 0.
+        # Letters by themselves, capitals as small letters, all other characters as 0.
         self.letters = np.array([ord(c.lower()) if c.isalpha() and len(c.lower()) == 1 else
                                  (i if c.isalpha() else 0)
-                                 for i, c in enumerate(map(chr, range(1 << 16)))], np.uint32)
+                                 for i, c in enumerate(map(chr, range(0x110000)))], np.uint32)
 
     def of(self, texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For each n-gram size, the bin of every n-gram and where each text begins."""
         joined = "\0" + "\0".join(texts) + "\0"
-        codes = np.frombuffer(joined.encode("utf-32-le", "replace"), np.uint32)
-        codes = np.where(codes < 1 << 16, self.letters[codes & 0xFFFF], codes)
+        codes = self.letters[np.frombuffer(joined.encode("utf-32-le", "replace"), np.uint32)]
         starts = np.cumsum([0] + [len(t) + 1 for t in texts])[:-1]
         # A gap longer than one place adds nothing, so it gives no n-gram.
         for size in self.sizes:

@@ -223,9 +223,10 @@ def test_languages_are_told_apart_on_unseen_texts(spark):
     train = spark.createDataFrame([(text(x), x) for x in letters for _ in range(50)]
                                   + [(None, "aa"), ("abc", None)], "text string, lang string")
     tests = spark.createDataFrame([(text(x), x) for x in letters for _ in range(50)]
-                                  + [(None, "und"), ("", "und"), ("12 !?", "und")],
+                                  + [(None, "und"), ("", "und"), ("12 !?", "und"),
+                                     ("\U0001F600\U0001F680 \U0001F600", "und")],
                                   "text string, lang string")
-    for model, right in ((fit_languages(train), 103), (fit_languages(train.where("false")), 3)):
+    for model, right in ((fit_languages(train), 104), (fit_languages(train.where("false")), 4)):
         found = tests.select("lang", predict_language(model, spark, tests["text"]).alias("p"))
         assert found.where("lang = p.lang_pred and p.score between 0 and 1").count() == right
 
