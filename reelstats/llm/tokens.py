@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 import struct
 import sys
 
@@ -23,6 +24,11 @@ RANK_FILE = "byte_bpe_50k.tiktoken"
 SPLIT_PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"""
                  r"""|\s+(?!\S)|\s+""")
 
+# The pattern's search gives up on white space of about a million characters.
+LONG_SPACE = 100_000
+_SPACE = r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
+LONG_SPACES = re.compile(rf"(?<!{_SPACE}){_SPACE}{{{LONG_SPACE},}}")
+
 
 def default_rank_file() -> str:
     """The rank file in the folder that the environment variable TOKENIZER_DIR names."""
@@ -44,7 +50,14 @@ class Encoder:
                                       special_tokens={})
 
     def encode(self, text: str) -> bytes:
-        ids = self._bpe.encode_ordinary(text)
+        ids, at = [], 0
+        for run in LONG_SPACES.finditer(text) if len(text) >= LONG_SPACE else ():
+            # All of a run is one piece, but for the last character before a word.
+            end = run.end() - (run.end() < len(text))
+            ids += self._bpe.encode_ordinary(text[at:run.start()])
+            ids += self._bpe._encode_single_piece(text[run.start():end])
+            at = end
+        ids += self._bpe.encode_ordinary(text[at:])
         return struct.pack(f"<{len(ids)}{self._code}", *ids)
 
 

@@ -66,6 +66,21 @@ def test_packing_is_gapless_and_matches_the_tokenizer(docs):
         assert [at for at, _ in sorted(places)] == [0, *ends[:-1]] and ends[-1] <= 256
 
 
+def test_long_white_space_has_the_ids_of_a_single_search(monkeypatch):
+    encoder = tokens.Encoder(tokens.default_rank_file())
+    for space in " \n":
+        assert len(encoder.encode("a" + space * 2_000_000 + "b")) > 8
+    for space in (" ", "\n", "\t", " \n", "\u3000", "\x1c"):
+        for text in ("a{}b", "{}b", "a{}", "{}", "a{}!{}7{}'s"):
+            text = text.replace("{}", space * 60_000)
+            want = encoder._bpe.encode_ordinary(text)
+            with monkeypatch.context() as patch:
+                patch.setattr(tokens, "LONG_SPACE", 50_000)
+                patch.setattr(tokens, "LONG_SPACES", re.compile(
+                    tokens.LONG_SPACES.pattern.replace("100000", "50000")))
+                assert np.frombuffer(encoder.encode(text), "<u4").tolist() == want
+
+
 def test_plans_hold_every_piece_and_are_close_to_the_bound():
     for trial in range(300):
         rng = random.Random(trial)
