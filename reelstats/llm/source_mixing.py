@@ -83,8 +83,9 @@ def mix(docs: DataFrame, weights: DataFrame | None = None, share: float = 1.0,
     The budget is ``share`` of all tokens. ``weights`` has a row of ``domain``, ``lang``,
     ``source`` and ``weight`` for each leaf that counts; without it, a leaf weighs its tokens
     to the power TEMPERATURE. Null languages and sources form leaves of their own. Documents
-    that repeat an id and a text are taken together. A leaf's prefix ends before the document
-    that would exceed its budget. Documents that are not used are left out.
+    that repeat an id and a text are taken together. A leaf's prefix ends where it is
+    closest to the budget, before or after the document that crosses it. Documents that are not
+    used are left out.
     """
     named = docs.withColumns({
         "_domain": text_domain(F.col("text")), "_lang": F.coalesce("lang", F.lit("")),
@@ -113,9 +114,10 @@ def mix(docs: DataFrame, weights: DataFrame | None = None, share: float = 1.0,
     last = (running.join(plan, LEVELS).where("until > rest")
             .groupBy(*LEVELS).agg(F.min_by(F.struct("slice", (F.col("until") - F.col("n")).alias(
                 "before")), "slice").alias("cut")).select(*LEVELS, "cut.*"))
-    inside = (ordered.join(last, [*LEVELS, "slice"]).withColumn("used", F.col("before") + F.sum(
-        "_tokens").over(Window.partitionBy(*LEVELS).orderBy("order"))))
-    ends = inside.where("used <= rest").groupBy(*LEVELS).agg(F.max("order").alias("end"))
+    inside = (ordered.join(last, [*LEVELS, "slice"]).groupBy(*LEVELS, "order", "before", "rest")
+              .agg(F.sum("_tokens").alias("n")).withColumn("used", F.col("before") + F.sum(
+                  "n").over(Window.partitionBy(*LEVELS).orderBy("order"))))
+    ends = inside.where("used - n / 2 <= rest").groupBy(*LEVELS).agg(F.max("order").alias("end"))
     limits = materialize(plan.join(last, LEVELS, "left").join(ends, LEVELS, "left").select(
         *[F.col(level).alias(k) for k, level in zip(keys, LEVELS)], F.col("whole").alias("_whole"),
         # Without a last slice the whole epoch fits; without an end nothing of the slice does.

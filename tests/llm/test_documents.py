@@ -214,6 +214,12 @@ def test_mixing_meets_its_budget_and_repeats_itself(spark, docs):
     assert M.mix(docs.where("false")).count() == 0
 
 
+def test_mixing_takes_a_long_document_that_comes_closer_to_the_budget(spark):
+    one = spark.createDataFrame([(1, prose(900), "en", "s")],
+                                "doc_id long, text string, lang string, source string")
+    assert [M.mix(one, share=share, epochs=1).count() for share in (0.9, 0.4)] == [1, 0]
+
+
 def test_shards_hold_every_token_once_in_slot_order(docs, scratch):
     for size in (1, 2, 17, 1000):
         assert sorted(T.permute(np.arange(size), size)) == list(range(size))
