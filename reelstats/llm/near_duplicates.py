@@ -1,9 +1,9 @@
-"""Similarity join on word n-grams: a MinHash forest, then exact Jaccard similarity.
+"""Similarity join on word n-grams: MinHash bands, then exact Jaccard similarity.
 
-Every distinct set of five-word shingles gets one sorted prefix trie key per tree. Prefixes
-are shortened until a pair at the threshold meets in some tree with the wanted probability.
-Sets that meet are gathered in candidate groups, and every pair inside a group is compared
-exactly, in blocks of bounded size. Copies are never expanded into pairs.
+Every distinct set of five-word shingles gets one key per tree, hashed from a fixed number of
+MinHash values: as many as still let a pair at the threshold meet in some tree with the wanted
+probability. Sets that meet are gathered in candidate groups, and every pair inside a group is
+compared exactly, in blocks of bounded size. Copies are never expanded into pairs.
 """
 
 from __future__ import annotations
