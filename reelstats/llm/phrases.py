@@ -1,7 +1,7 @@
 """Collocations: frequent phrases whose words come together more often than chance.
 
 A phrase can be frequent only if all its words and all shorter phrases in it are. So candidates
-are found in three scans, each fed by the last: single words, pairs of frequent words, then
+are found in three scans, each fed by the last: single words, pairs of frequent words, and
 longer phrases made of frequent pairs. These scans add up hashes, which may count a phrase too
 often but never too seldom. Which hashes are frequent is kept in a bit map of fixed size.
 
@@ -16,9 +16,10 @@ words, the chance that any two share one is 3%.
 from __future__ import annotations
 
 import sys
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -35,6 +36,11 @@ NO_LANGUAGE = "und"
 # Phrases in one trie; more are spread over several tries, each with a scan of its own.
 TRIE_PHRASES = 2_000_000
 BIT_MAP_BITS = 27
+KEY_BITS = 40
+# Sums of hashes are dealt out in one part for so many bytes of text.
+PART_BYTES, MOST_PARTS = 8_000_000, 16_384
+HELD_HASHES = 4_000_000
+STATES = 65_536
 WINDOW_BYTES = 4_000_000
 
 BLANKS, BREAKS = b" \t", b".,;:!?\n\x0b\x0c\r"
@@ -121,10 +127,15 @@ def windows(data: np.ndarray, starts: np.ndarray) -> Iterator[tuple[int, int]]:
         at = end
 
 
-def scan(docs: DataFrame, found: Callable[[dict], pa.RecordBatch], schema: str) -> DataFrame:
-    """Apply ``found`` to the words of (lang, text) rows, window by window."""
+def scan(docs: DataFrame, task: Callable[[], Callable[[dict | None], Iterable]], schema: str
+         ) -> DataFrame:
+    """Read the words of (lang, text) rows, window by window, with one reader for each task.
+
+    ``task()`` gives a function that takes a window's words, and at the end of the task None; it
+    returns the record batches that are ready.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        reader = Reader()
+        reader, take = Reader(), task()
         for batch in batches:
             texts = batch.column("text").cast(pa.large_binary())
             names = batch.column("lang").dictionary_encode()
@@ -144,79 +155,153 @@ def scan(docs: DataFrame, found: Callable[[dict], pa.RecordBatch], schema: str)
                 if len(words["word"]):
                     words |= {"bytes": reader.lower[data[a:b]], "languages": known,
                               "language": codes[first:last][words["text"]]}
-                    yield found(words)
+                    yield from take(words)
+        yield from take(None)
 
     return docs.mapInArrow(run, schema)
 
 
-def bit_map(hashes: DataFrame) -> np.ndarray:
-    """A map of fixed size with a bit for each frequent ``hash``, gathered in Spark."""
-    slot = F.col("hash").bitwiseAND((1 << BIT_MAP_BITS) - 1)
-    rows = hashes.groupBy(F.shiftright(slot, 6).alias("cell")).agg(
-        F.bit_or(F.expr("shiftleft(1L, cast(hash & 63 as int))")).alias("bits")).toPandas()
-    out = np.zeros(1 << (BIT_MAP_BITS - 6), np.uint64)
-    out[rows["cell"].to_numpy(np.int64)] = rows["bits"].to_numpy(np.int64).view(np.uint64)
-    return out
+def planes(numbers: np.ndarray) -> bytes:
+    """Numbers with all their lowest bytes first, then the next: small ones compress well."""
+    return numbers.view(np.uint8).reshape(len(numbers), -1).T.tobytes()
 
 
-def in_map(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    slot = hashes & np.uint64((1 << BIT_MAP_BITS) - 1)
-    return (bits[slot >> np.uint64(6)] >> (slot & np.uint64(63))) & np.uint64(1) == 1
+def from_planes(data: bytes, kind: type) -> np.ndarray:
+    width = np.dtype(kind).itemsize
+    return np.frombuffer(data, np.uint8).reshape(width, -1).T.copy().view(kind).ravel()
 
 
-def counted(hashes: np.ndarray) -> pa.RecordBatch:
-    values, counts = np.unique(hashes, return_counts=True)
-    return pa.record_batch({"hash": values.view(np.int64), "n": counts.astype(np.int64)})
+def frequent(docs: DataFrame, hashes: Callable[[dict], np.ndarray], min_count: int,
+             parts: int) -> np.ndarray:
+    """A bit map of the hashes that ``hashes`` finds at least ``min_count`` times in all texts.
 
+    The first 40 bits of a hash are summed. Tasks send them sorted, as differences, in one row for
+    each of ``parts`` ranges, which takes a quarter of the room of one row per hash.
+    """
+    width = (1 << KEY_BITS) // parts + 1
+
+    def task() -> Callable:
+        held: list[np.ndarray] = []
+
+        def take(words: dict | None) -> Iterator[pa.RecordBatch]:
+            if words is not None:
+                held.append(hashes(words) >> np.uint64(64 - KEY_BITS))
+            if held and (words is None or sum(map(len, held)) > HELD_HASHES):
+                keys, n = np.unique(np.concatenate(held), return_counts=True)
+                held.clear()
+                part = (keys // np.uint64(width)).astype(np.int64)
+                first = np.flatnonzero(np.diff(part, prepend=-1))
+                steps = np.diff(keys, prepend=np.uint64(0)).astype(np.uint32)
+                steps[first] = keys[first] % np.uint64(width)
+                n = np.minimum(n, min_count).astype(np.uint32)
+                spans = list(zip(first, [*first[1:], len(keys)]))
+                yield pa.record_batch({
+                    "part": part[first].astype(np.int32),
+                    "steps": pa.array([planes(steps[a:b]) for a, b in spans], pa.binary()),
+                    "n": pa.array([planes(n[a:b]) for a, b in spans], pa.binary())})
+
+        return take
+
+    def add_up(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        keys = np.concatenate([np.cumsum(from_planes(x, np.uint32), dtype=np.int64)
+                               for x in rows["steps"]])
+        n = np.concatenate([from_planes(x, np.uint32) for x in rows["n"]])
+        order = np.argsort(keys)
+        keys = keys[order]
+        first = np.flatnonzero(np.diff(keys, prepend=-1))
+        often = np.add.reduceat(n[order], first, dtype=np.int64) >= min_count
+        return pd.DataFrame({"hash": keys[first][often] + int(key[0]) * width})
+
+    found = scan(docs, task, "part int, steps binary, n binary").groupBy("part").applyInPandas(
+        add_up, "hash long")
+    slot = F.col("hash").bitwiseAND((1 << BIT_MAP_BITS) - 1)
+    rows = found.groupBy(F.shiftright(slot, 6).alias("cell")).agg(
+        F.bit_or(F.expr("shiftleft(1L, cast(hash & 63 as int))")).alias("bits")).toPandas()
+    bits = np.zeros(1 << (BIT_MAP_BITS - 6), np.uint64)
+    bits[rows["cell"].to_numpy(np.int64)] = rows["bits"].to_numpy(np.int64).view(np.uint64)
+    return bits
 
-def frequent(hashes: DataFrame, min_count: int) -> DataFrame:
-    return hashes.groupBy("hash").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
+
+def in_map(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    slot = (hashes >> np.uint64(64 - KEY_BITS)) & np.uint64((1 << BIT_MAP_BITS) - 1)
+    return (bits[slot >> np.uint64(6)] >> (slot & np.uint64(63))) & np.uint64(1) == 1
 
 
 def candidates(docs: DataFrame, min_count: int) -> DataFrame:
     """All phrases that may be frequent, as edges of a trie.
 
-    An edge leads from the phrase ``parent`` by ``word`` to the phrase ``hash``; ``head`` is the
-    phrase's first word. Each single word of a candidate is an edge from the root, 0.
+    An edge leads from the phrase ``parent`` by ``word`` to the phrase ``hash``. ``head`` is the
+    phrase's first word, and ``letters`` spell ``word``. Each word of a candidate also has an
+    edge from the root, 0.
     """
-    context = docs.sparkSession.sparkContext
-    words = context.broadcast(bit_map(frequent(
-        scan(docs, lambda w: counted(w["word"]), "hash long, n long"), min_count)))
+    share = docs.sparkSession.sparkContext.broadcast
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    parts = min(max(size // PART_BYTES, (1 << (KEY_BITS - 32)) + 1), MOST_PARTS)
+    words = share(frequent(docs, lambda w: w["word"], min_count, parts))
 
     def pairs_of(w: dict) -> tuple[np.ndarray, np.ndarray]:
         known = in_map(words.value, w["word"])
         first = np.flatnonzero(w["follows"][:-1] & known[:-1] & known[1:])
         return first, longer(w["word"][first], w["word"][first + 1])
 
-    pairs = context.broadcast(bit_map(frequent(
-        scan(docs, lambda w: counted(pairs_of(w)[1]), "hash long, n long"), min_count)))
+    pairs = share(frequent(docs, lambda w: pairs_of(w)[1], min_count, parts))
 
-    def edges(w: dict) -> pa.RecordBatch:
+    def phrases_of(w: dict) -> Iterator[tuple[np.ndarray, ...]]:
+        """For each length the places, parents and hashes of phrases made of frequent pairs."""
         first, phrase = pairs_of(w)
         good = in_map(pairs.value, phrase)
-        first, phrase = first[good], phrase[good]
-        goes_on = np.zeros(len(w["word"]) + MAX_WORDS, bool)
+        first, parent, phrase = first[good], w["word"][first[good]], phrase[good]
+        goes_on = np.zeros(len(w["word"]), bool)
         goes_on[first] = True
-        head, parent, out = w["word"][first], w["word"][first], []
         for size in range(2, MAX_WORDS + 1):
-            word = w["word"][first + size - 1]
-            out.append(np.stack([head, parent, word, phrase]))
+            yield first, parent, phrase
             more = goes_on[first + size - 1]
-            first, head, parent = first[more], head[more], phrase[more]
-            phrase = longer(parent, w["word"][first + size]) if size < MAX_WORDS else parent
-        found = np.concatenate(out, axis=1)
-        _, at, n = np.unique(found[3], return_index=True, return_counts=True)
-        columns = dict(zip(("head", "parent", "word", "hash"), found[:, at].view(np.int64)))
-        return pa.record_batch({**columns, "n": n.astype(np.int64)})
-
-    found = materialize(
-        scan(docs, edges, "head long, parent long, word long, hash long, n long")
-        .groupBy("head", "parent", "word", "hash").agg(F.sum("n").alias("n"))
-        .where(F.col("n") >= min_count).drop("n"), "phrase-candidates")
-    single = found.select(F.explode(F.array("head", "word")).alias("word")).distinct()
-    return found.unionByName(single.select(F.col("word").alias("head"),
-                                           F.lit(0).cast("long").alias("parent"), "word",
-                                           F.col("word").alias("hash")))
+            if size < MAX_WORDS:
+                first, parent = first[more], phrase[more]
+                phrase = longer(parent, w["word"][first + size])
+
+    longest = share(frequent(docs, lambda w: np.concatenate(
+        [phrase for _, _, phrase in list(phrases_of(w))[1:]]), min_count, parts))
+
+    def task() -> Callable:
+        seen = np.zeros(0, np.uint64)
+
+        def take(w: dict | None) -> Iterator[pa.RecordBatch]:
+            nonlocal seen
+            if w is None:
+                return
+            found = []
+            rooted = np.ones(len(w["word"]), bool)
+            for size, (first, parent, phrase) in enumerate(phrases_of(w), 2):
+                if size > 2:
+                    # The map may have a phrase by chance whose parent it lacks.
+                    good = in_map(longest.value, phrase) & rooted[first]
+                    first, parent, phrase = first[good], parent[good], phrase[good]
+                    rooted[:] = False
+                    rooted[first] = True
+                last = first + size - 1
+                found.append((w["word"][first], parent, phrase, last))
+                if size == 2:
+                    both = np.concatenate((first, last))
+                    word = w["word"][both]
+                    found.append((word, np.zeros(len(both), np.uint64), word, both))
+            head, parent, phrase, last = map(np.concatenate, zip(*found))
+            phrase, at = np.unique(phrase, return_index=True)
+            new = ~np.isin(phrase, seen, assume_unique=True)
+            seen = np.concatenate((seen, phrase[new])) if len(seen) < HELD_HASHES else phrase[new]
+            at, last = at[new], last[at[new]]
+            yield pa.record_batch({
+                **{name: pa.array(x.view(np.int64)) for name, x in (
+                    ("head", head[at]), ("parent", parent[at]), ("word", w["word"][last]),
+                    ("hash", phrase[new]))},
+                "lang": pa.array([w["languages"][i] for i in w["language"][last]], pa.string()),
+                "letters": pa.array([w["bytes"][a:b].tobytes() for a, b in zip(
+                    w["begin"][last], w["end"][last])], pa.binary()).cast(pa.string())})
+
+        return take
+
+    return scan(docs, task, "head long, parent long, word long, hash long, lang string, "
+                            "letters string").distinct()
 
 
 def build_trie(parent: np.ndarray, word: np.ndarray, phrase: np.ndarray) -> dict:
@@ -278,49 +363,45 @@ def step(trie: dict, state: np.ndarray, number: np.ndarray) -> np.ndarray:
 
 
 def trie_counts(docs: DataFrame, edges: DataFrame) -> DataFrame:
-    """Exact counts of all phrases in ``edges``: (hash, n, lang, word), word being the last."""
+    """Exact counts of all phrases in ``edges``: (hash, n)."""
     rows = edges.select("parent", "word", "hash").toPandas().astype("int64")
     shared = docs.sparkSession.sparkContext.broadcast(
         build_trie(*(rows[c].to_numpy().view(np.uint64) for c in rows)))
 
-    def count(w: dict) -> pa.RecordBatch:
+    def task() -> Callable:
         trie = shared.value
-        if not len(trie["words"]):
-            return texts_of(w, np.zeros(0, np.int64), [], [])
-        number = np.minimum(np.searchsorted(trie["words"], w["word"]), len(trie["words"]) - 1)
-        at = np.flatnonzero(trie["words"][number] == w["word"])
-        state, ends, arrived = np.zeros(len(at), np.int64), [], []
-        for _ in range(MAX_WORDS):
-            state = step(trie, state, number[at])
-            at, state = at[state >= 0], state[state >= 0]
-            ends.append(at)
-            arrived.append(state)
-            # Words outside the trie have another word's number, so they must not be followed.
-            more = w["follows"][at]
-            at, state = at[more] + 1, state[more]
-            known = trie["words"][number[at]] == w["word"][at]
-            at, state = at[known], state[known]
-        arrived, ends = np.concatenate(arrived), np.concatenate(ends)
-        n = np.bincount(arrived, minlength=len(trie["base"]))
-        example = np.zeros(len(n), np.int64)
-        example[arrived] = ends
-        states = np.flatnonzero(n)
-        return texts_of(w, example[states], trie["phrase"][states].view(np.int64), n[states])
-
-    schema = "hash long, n long, lang string, word string"
-    # A phrase's hash says its language and its last word, so any example of these will do.
-    return scan(docs, count, schema).groupBy("hash").agg(
-        F.sum("n").alias("n"), F.first("lang").alias("lang"), F.first("word").alias("word"))
-
-
-def texts_of(w: dict, places: np.ndarray, hashes, counts) -> pa.RecordBatch:
-    """Rows of phrases with their language and the letters of the word at ``places``."""
-    begin, end = w["begin"][places], w["end"][places]
-    return pa.record_batch({
-        "hash": pa.array(hashes, pa.int64()), "n": pa.array(counts, pa.int64()),
-        "lang": pa.array([w["languages"][i] for i in w["language"][places]], pa.string()),
-        "word": pa.array([w["bytes"][a:b].tobytes() for a, b in zip(begin, end)],
-                         pa.binary()).cast(pa.string())})
+        words = trie["words"]
+        counts = np.zeros(len(trie["base"]), np.int64)
+
+        def take(w: dict | None) -> Iterator[pa.RecordBatch]:
+            if w is None:
+                blocks = range(0, len(counts), STATES)
+                yield pa.record_batch({
+                    "block": pa.array([i // STATES for i in blocks], pa.int32()),
+                    "n": pa.array([planes(counts[i:i + STATES]) for i in blocks], pa.binary())})
+            elif len(words):
+                number = np.minimum(np.searchsorted(words, w["word"]), len(words) - 1)
+                known = words[number] == w["word"]
+                at = np.flatnonzero(known)
+                state = np.zeros(len(at), np.int64)
+                for _ in range(MAX_WORDS):
+                    state = step(trie, state, number[at])
+                    at, state = at[state >= 0], state[state >= 0]
+                    counts[:] += np.bincount(state, minlength=len(counts))
+                    more = w["follows"][at]
+                    at, state = at[more] + 1, state[more]
+                    at, state = at[known[at]], state[known[at]]
+
+        return take
+
+    def add_up(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        n = sum(from_planes(x, np.int64) for x in rows["n"])
+        at = np.flatnonzero(n)
+        phrase = shared.value["phrase"][at + int(key[0]) * STATES]
+        return pd.DataFrame({"hash": phrase.view(np.int64), "n": n[at]})
+
+    return scan(docs, task, "block int, n binary").groupBy("block").applyInPandas(
+        add_up, "hash long, n long")
 
 
 def phrase_counts(docs: DataFrame, min_count: int = MIN_COUNT) -> DataFrame:
@@ -335,16 +416,16 @@ def phrase_counts(docs: DataFrame, min_count: int = MIN_COUNT) -> DataFrame:
     counts = parts[0]
     for part in parts[1:]:
         counts = counts.unionByName(part)
-    counts = materialize(edges.select("parent", "hash", F.col("word").alias("symbol"))
-                         .join(counts, "hash").where(F.col("n") >= min_count), "phrase-counts")
+    counts = materialize(edges.drop("head").join(counts.where(F.col("n") >= min_count), "hash"),
+                         "phrase-counts")
     level = counts.where("parent = 0").select(
-        "hash", "lang", F.array("symbol").alias("path"), F.array("word").alias("words"), "n")
+        "hash", "lang", F.array("word").alias("path"), F.array("letters").alias("words"), "n")
     out = level
     for _ in range(MAX_WORDS - 1):
-        level = counts.join(level.select(F.col("hash").alias("parent"), "path", "words"), "parent"
-                            ).select("hash", "lang", F.array_append("path", F.col("symbol"))
-                                     .alias("path"),
-                                     F.array_append("words", F.col("word")).alias("words"), "n")
+        above = level.select(F.col("hash").alias("parent"), "path", "words")
+        level = counts.join(above, "parent").select(
+            "hash", "lang", F.array_append("path", F.col("word")).alias("path"),
+            F.array_append("words", F.col("letters")).alias("words"), "n")
         out = out.unionByName(level)
     return out.drop("hash")
 
@@ -364,13 +445,14 @@ def collocations(docs: DataFrame, min_count: int = MIN_COUNT, top: int = TOP) ->
     docs = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit(NO_LANGUAGE)).alias("lang"),
                        F.col("text").cast("string").alias("text")).where(F.length("text") > 0)
 
-    def total(w: dict) -> pa.RecordBatch:
-        n = np.bincount(w["language"], minlength=len(w["languages"]))
-        return pa.record_batch({"lang": pa.array(w["languages"], pa.string()),
-                                "words": n.astype(np.int64)})
+    def total(w: dict | None) -> Iterator[pa.RecordBatch]:
+        if w is not None:
+            n = np.bincount(w["language"], minlength=len(w["languages"]))
+            yield pa.record_batch({"lang": pa.array(w["languages"], pa.string()),
+                                   "words": n.astype(np.int64)})
 
-    totals = scan(docs, total, "lang string, words long").groupBy("lang").agg(
-        F.sum("words").alias("total"))
+    totals = materialize(scan(docs, lambda: total, "lang string, words long").groupBy("lang").agg(
+        F.sum("words").alias("total")), "phrase-totals")
     counts = materialize(phrase_counts(docs, min_count), "phrases")
     size = F.size("path")
     spans = F.array(*[F.struct(F.lit(i).alias("at"), F.lit(k).alias("size"))
