@@ -42,6 +42,8 @@ PART_BYTES, MOST_PARTS = 8_000_000, 16_384
 HELD_HASHES = 4_000_000
 STATES = 65_536
 WINDOW_BYTES = 4_000_000
+EDGE = {"head": "long", "parent": "long", "word": "long", "hash": "long", "lang": "string",
+        "letters": "string"}
 
 BLANKS, BREAKS = b" \t", b".,;:!?\n\x0b\x0c\r"
 ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -265,43 +267,58 @@ def candidates(docs: DataFrame, min_count: int) -> DataFrame:
 
     def task() -> Callable:
         seen = np.zeros(0, np.uint64)
+        held: list[tuple] = []
 
         def take(w: dict | None) -> Iterator[pa.RecordBatch]:
             nonlocal seen
-            if w is None:
-                return
-            found = []
-            rooted = np.ones(len(w["word"]), bool)
-            for size, (first, parent, phrase) in enumerate(phrases_of(w), 2):
-                if size > 2:
-                    # The map may have a phrase by chance whose parent it lacks.
-                    good = in_map(longest.value, phrase) & rooted[first]
-                    first, parent, phrase = first[good], parent[good], phrase[good]
-                    rooted[:] = False
-                    rooted[first] = True
-                last = first + size - 1
-                found.append((w["word"][first], parent, phrase, last))
-                if size == 2:
-                    both = np.concatenate((first, last))
-                    word = w["word"][both]
-                    found.append((word, np.zeros(len(both), np.uint64), word, both))
-            head, parent, phrase, last = map(np.concatenate, zip(*found))
-            phrase, at = np.unique(phrase, return_index=True)
-            new = ~np.isin(phrase, seen, assume_unique=True)
-            seen = np.concatenate((seen, phrase[new])) if len(seen) < HELD_HASHES else phrase[new]
-            at, last = at[new], last[at[new]]
-            yield pa.record_batch({
-                **{name: pa.array(x.view(np.int64)) for name, x in (
-                    ("head", head[at]), ("parent", parent[at]), ("word", w["word"][last]),
-                    ("hash", phrase[new]))},
-                "lang": pa.array([w["languages"][i] for i in w["language"][last]], pa.string()),
-                "letters": pa.array([w["bytes"][a:b].tobytes() for a, b in zip(
-                    w["begin"][last], w["end"][last])], pa.binary()).cast(pa.string())})
+            if w is not None:
+                found = []
+                rooted = np.ones(len(w["word"]), bool)
+                for size, (first, parent, phrase) in enumerate(phrases_of(w), 2):
+                    if size > 2:
+                        # The map may have a phrase by chance whose parent it lacks.
+                        good = in_map(longest.value, phrase) & rooted[first]
+                        first, parent, phrase = first[good], parent[good], phrase[good]
+                        rooted[:] = False
+                        rooted[first] = True
+                    last = first + size - 1
+                    found.append((w["word"][first], parent, phrase, last))
+                    if size == 2:
+                        both = np.concatenate((first, last))
+                        word = w["word"][both]
+                        found.append((word, np.zeros(len(both), np.uint64), word, both))
+                head, parent, phrase, last = map(np.concatenate, zip(*found))
+                phrase, at = np.unique(phrase, return_index=True)
+                new = ~np.isin(phrase, seen, assume_unique=True)
+                at, last, seen = at[new], last[at[new]], np.concatenate((seen, phrase[new]))
+                names = np.array(w["languages"], object)[w["language"][last]]
+                held.append((head[at], parent[at], w["word"][last], phrase[new], names, np.array(
+                    [w["bytes"][a:b].tobytes().decode("utf-8", "replace") for a, b in zip(
+                        w["begin"][last], w["end"][last])], object)))
+            if held and (w is None or len(seen) > HELD_HASHES):
+                columns = list(map(np.concatenate, zip(*held)))
+                held.clear()
+                seen = seen[:0]
+                order = np.argsort(columns[0])
+                part = columns[0][order] // np.uint64((1 << 64) // parts + 1)
+                ends = np.flatnonzero(np.diff(part, append=np.uint64(parts))) + 1
+                offsets = pa.array([0, *ends], pa.int32())
+                if len(order):
+                    yield pa.record_batch({"part": part[ends - 1].astype(np.int32), **{
+                        name: pa.ListArray.from_arrays(offsets, pa.array(
+                            c[order].view(np.int64) if kind == "long" else c[order], pa_type))
+                        for (name, kind), c in zip(EDGE.items(), columns)
+                        for pa_type in [pa.int64() if kind == "long" else pa.string()]}})
 
         return take
 
-    return scan(docs, task, "head long, parent long, word long, hash long, lang string, "
-                            "letters string").distinct()
+    def once(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame({name: np.concatenate(rows[name].tolist()) for name in EDGE}
+                            ).drop_duplicates("hash")
+
+    lists = ", ".join(f"{name} array<{kind}>" for name, kind in EDGE.items())
+    return scan(docs, task, f"part int, {lists}").groupBy("part").applyInPandas(
+        once, ", ".join(f"{name} {kind}" for name, kind in EDGE.items()))
 
 
 def build_trie(parent: np.ndarray, word: np.ndarray, phrase: np.ndarray) -> dict:
