@@ -5,11 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelstats.functions.calendar import utc_year
 from reelstats.functions.titles import title_year
 from reelstats.operators import backfitting as BF
 from reelstats.operators import effects as E
 from reelstats.operators import factorization as MF
+from reelstats.operators import recommend as R
 from reelstats.operators import split as S
+from reelstats.operators.backtest import yearly_backtest as backtest
 from reelstats.operators.cleaning import one_row_per_movie
 from reelstats.plans import stages
 from reelstats.plans.ingest import ingest_rating_lines
@@ -22,6 +25,9 @@ TARGET_RMSE = 0.86490
 # Model numbers: 1 is the global mean, 2-8 add plain effects, 9-15 regularised ones.
 FIRST_PLAIN_MODEL = 2
 FIRST_REGULARIZED_MODEL = 9
+# Length of recommendation and similarity lists, and the weight against few common users.
+LIST_LENGTH = 10
+SHRINK = 5.0
 EFFECT_LABELS = {"item": "Movie", "user": "User", "genres": "Genres", "year": "Year",
                  "week": "Week", "wday": "Weekday", "hour": "Hour"}
 
@@ -244,3 +250,43 @@ def matrix_factorization(spark: SparkSession, base_dir: str) -> DataFrame:
     test = stages.side(spark, base_dir, "test").select("userId", "movieId", "rating")
     return E.rmse(MF.predict_factor_model(test, baseline, model)).select(
         "rmse", "n_rows", "n_scored")
+
+
+def yearly_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How well the final model, fitted on all earlier years, predicts each year of ratings."""
+    rows = stages.enriched(spark, base_dir).select(
+        "userId", "movieId", "genres", "year", "rating", utc_year("timestamp").alias("rating_year"))
+    return backtest(rows, stages.FINAL_LAMBDA, materialize=materialize)
+
+
+def top_recommendations(spark: SparkSession, base_dir: str, k: int = LIST_LENGTH,
+                        store_dir: str | None = None) -> DataFrame:
+    """The ``k`` movies that the final model rates highest of those a user has not rated.
+
+    Without the user's own effect the order of movies is the same for everyone; ties go to the
+    smaller movieId. The lists are committed to ``store_dir`` as the current recommendations.
+    """
+    fitted = stages.full_model(spark, base_dir)
+    catalogue = materialize(one_row_per_movie(T.movies(spark, base_dir)).select(
+        "movieId", "title", "genres", title_year("title").alias("year")), "catalogue")
+    item, user, genres, year = fitted.tables
+    rated = item.select(F.col("k_item").alias("movieId"), F.col("b_item__final").alias("b_item"))
+    scored = E.attach_effect(E.attach_effect(rated.join(catalogue, "movieId", "left"),
+                                             "genres", "genres", genres), "year", "year", year)
+    score = F.col("b_item") + F.col("b_genres__final") + F.col("b_year__final")
+    items = materialize(R.in_order(
+        scored.select("movieId", "title", score.alias("score"), F.round(score, 6).alias("rounded")),
+        [F.col("rounded").desc(), F.col("movieId")], "place", materialize), "ranked-movies")
+    users = user.select(F.col("k_user").alias("userId"), "n", F.col("b_user__final").alias("b_user"))
+    lists = (R.best_unrated(stages.enriched(spark, base_dir), items, users, k)
+             .join(items, "place").join(users, "userId")
+             .select("userId", F.col("rank").cast("int").alias("rank"), "movieId", "title",
+                     (F.lit(fitted.mu) + F.col("b_user") + F.col("score")).alias("pred")))
+    table = SnapshotTable(spark, store_dir or stages.store_folder(spark, base_dir,
+                                                                  "recommendations"))
+    return spark.read.parquet(table.commit(lists)["snapshot"])
+
+
+def similar_movies(spark: SparkSession, base_dir: str, k: int = LIST_LENGTH) -> DataFrame:
+    """For each movie, the ``k`` movies that the same users rate most alike."""
+    return R.similar_items(stages.clean(spark, base_dir), k, SHRINK, materialize)

@@ -79,3 +79,10 @@ def final_model(spark: SparkSession, base_dir: str, lam: float = FINAL_LAMBDA,
                 depth: int = FINAL_DEPTH):
     """The chosen model refitted on all development rows (train plus test)."""
     return regularized_fit(spark, base_dir, lam, ("train", "test"), depth)
+
+
+def full_model(spark: SparkSession, base_dir: str):
+    """The chosen model fitted on all enriched ratings, for use once it has been validated."""
+    chain = Chain("final", FINAL_LAMBDA, REGULARIZED_ADDED_BACK)
+    return memo(spark, base_dir, "full-fit", RATINGS_MOVIES, lambda: fit_effect_chains(
+        enriched(spark, base_dir), [chain], EFFECTS[:FINAL_DEPTH], materialize=materialize))

@@ -571,6 +571,74 @@ FROM best b JOIN labels l ON l.d = b.model - 8"""
 BEST_MODEL_SQL = ("WITH board AS (" + MODEL_LEADERBOARD_SQL + ")\n"
                   "SELECT * FROM board WHERE rmse IS NOT NULL ORDER BY rmse, model LIMIT 1")
 
+ALL_FIT = _fit_sql("enriched", "SELECT CAST(5.0 AS DOUBLE) AS lam", REGULARIZED_SIGNS, 4)
+
+TOP_RECOMMENDATIONS_SQL = "WITH " + ENRICHED_CTE + ",\n" + ALL_FIT + """,
+candidates AS (
+  SELECT m.movieId, m.title, i.b + g.b + y.b AS score
+  FROM (SELECT DISTINCT movieId, title, genres, year FROM enriched) m
+  JOIN e_item i ON i.k = m.movieId
+  JOIN e_genres g ON g.k IS NOT DISTINCT FROM m.genres
+  JOIN e_year y ON y.k IS NOT DISTINCT FROM m.year)
+SELECT userId, CAST(rank AS INTEGER) AS rank, movieId, title, pred FROM (
+  SELECT u.k AS userId, c.movieId, c.title, mu.m + u.b + c.score AS pred,
+         row_number() OVER (PARTITION BY u.k ORDER BY round(c.score, 6) DESC, c.movieId) AS rank
+  FROM e_user u CROSS JOIN candidates c CROSS JOIN mu
+  WHERE NOT EXISTS (SELECT 1 FROM enriched e WHERE e.userId = u.k AND e.movieId = c.movieId))
+WHERE rank <= 10"""
+
+SIMILAR_MOVIES_SQL = "WITH " + CLEAN_CTE + """,
+x AS (SELECT userId, movieId, rating - avg(rating) OVER (PARTITION BY userId) AS x FROM clean),
+s AS (SELECT movieId, sum(x * x) AS s FROM x GROUP BY movieId),
+pairs AS (
+  SELECT a.movieId, b.movieId AS similar_id, count(*) AS n_common, sum(a.x * b.x) AS dot
+  FROM x a JOIN x b ON a.userId = b.userId AND a.movieId <> b.movieId GROUP BY ALL),
+scored AS (
+  SELECT p.movieId, similar_id, n_common,
+         n_common / (n_common + 5.0) * dot / sqrt(a.s * b.s) AS similarity
+  FROM pairs p JOIN s a ON a.movieId = p.movieId JOIN s b ON b.movieId = p.similar_id
+  WHERE a.s > 0 AND b.s > 0)
+SELECT movieId, CAST(rank AS INTEGER) AS rank, similar_id, similarity, n_common FROM (
+  SELECT *, row_number() OVER (PARTITION BY movieId
+                               ORDER BY round(similarity, 6) DESC, similar_id) AS rank
+  FROM scored WHERE round(similarity, 6) > 0)
+WHERE rank <= 10"""
+
+
+def _backtest_fit_sql() -> str:
+    """CTEs of the final model's effects for every tested year, on the ratings before it."""
+    parts, residual = [], "rating - m"
+    joins = ""
+    for effect, key in EFFECT_ORDER[:4]:
+        parts.append(f"f_{effect} AS (SELECT tested, {key} AS k, "
+                     f"sum({residual}) / (count(*) + 5.0) AS b FROM train{joins} GROUP BY ALL)")
+        joins += (f" LEFT JOIN (SELECT tested AS t_{effect}, k AS k_{effect}, b AS b_{effect} "
+                  f"FROM f_{effect}) ON t_{effect} = tested AND "
+                  f"{key} IS NOT DISTINCT FROM k_{effect}")
+        residual += (" + " if effect in REGULARIZED_SIGNS else " - ") + f"b_{effect}"
+    return ",\n".join(parts)
+
+
+YEARLY_BACKTEST_SQL = "WITH " + ENRICHED_CTE + f""",
+dated AS (SELECT *, {RATING_YEAR_EXPR} AS rating_year FROM enriched),
+fits AS (
+  SELECT y.rating_year AS tested, avg(rating) AS m, count(*) AS n_train
+  FROM (SELECT DISTINCT rating_year FROM dated) y JOIN dated d ON d.rating_year < y.rating_year
+  GROUP BY ALL),
+train AS (SELECT * FROM fits JOIN dated ON rating_year < tested),
+""" + _backtest_fit_sql() + """
+SELECT d.rating_year, n_train, count(*) AS n_test,
+       count(*) FILTER (i.k IS NOT NULL AND u.k IS NOT NULL) AS n_warm,
+       sqrt(avg((rating - m) ** 2)) AS rmse_mean,
+       sqrt(avg((rating - m - coalesce(i.b, 0) - coalesce(u.b, 0) - coalesce(g.b, 0)
+                 - coalesce(y.b, 0)) ** 2)) AS rmse
+FROM dated d JOIN fits ON tested = d.rating_year
+LEFT JOIN f_item i ON i.tested = d.rating_year AND i.k = d.movieId
+LEFT JOIN f_user u ON u.tested = d.rating_year AND u.k = d.userId
+LEFT JOIN f_genres g ON g.tested = d.rating_year AND g.k IS NOT DISTINCT FROM d.genres
+LEFT JOIN f_year y ON y.tested = d.rating_year AND y.k IS NOT DISTINCT FROM d.year
+GROUP BY d.rating_year, n_train"""
+
 
 def all_twins() -> dict[str, str]:
     """Every twin by job name."""
@@ -631,4 +699,7 @@ def all_twins() -> dict[str, str]:
         "rmse_by_item_support": RMSE_BY_ITEM_SUPPORT_SQL,
         "rmse_by_user_support": RMSE_BY_USER_SUPPORT_SQL,
         "score_new_lines": SCORE_NEW_LINES_SQL,
+        "top_recommendations": TOP_RECOMMENDATIONS_SQL,
+        "similar_movies": SIMILAR_MOVIES_SQL,
+        "yearly_backtest": YEARLY_BACKTEST_SQL,
     }
