@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstats.functions.calendar import utc_year
+from reelstats.functions.titles import title_year as year_of
 from reelstats.operators import cleaning as C
 from reelstats.operators import enrich as N
 from reelstats.operators import file_ingest as FI
@@ -17,7 +18,7 @@ from reelstats.sources import archives as A
 from reelstats.sources import lines as L
 from reelstats.sources import raw_files as R
 from reelstats.sources import tables as T
-from reelstats.sources.snapshots import SnapshotTable
+from reelstats.sources.parts import PartTable
 
 
 # ---- raw ratings and catalogue -------------------------------------------------------
@@ -206,21 +207,24 @@ def load_raw_folder(spark: SparkSession, folder: str, problems: str | None = Non
 
 # ---- merges --------------------------------------------------------------------------
 
+def _merged_ratings(spark: SparkSession, base_dir: str, root: str, incoming: DataFrame
+                    ) -> DataFrame:
+    """The stored cleaned ratings, brought up to date with incoming rows."""
+    table = PartTable(spark, root, U.PAIR)
+    table.start(lambda: stages.clean(spark, base_dir))
+    table.merge(lambda stored: U.rating_changes(stored, incoming), U.upsert_ratings)
+    return table.read()
+
+
 def upsert_ratings(spark: SparkSession, base_dir: str, store_dir: str | None = None
                    ) -> DataFrame:
     """Merge the valid new rating lines into the stored cleaned ratings, latest winning.
 
-    The stored table lives in ``store_dir`` as committed snapshots: the first run seeds it
-    with the cleaned ratings, and each merge commits a new snapshot.
+    The stored table lives in ``store_dir``. The first run fills it with the cleaned ratings;
+    each merge then writes only the parts of the table that its lines change.
     """
-    table = SnapshotTable(spark, store_dir or store_folder(spark, base_dir, "ratings-table"))
-    existing = table.read()
-    if existing is None:
-        table.commit(stages.clean(spark, base_dir), source="clean_ratings")
-        existing = table.read()
-    merged = U.upsert_ratings(existing, ingest_rating_lines(spark, base_dir))
-    record = table.commit(merged, source="rating_lines")
-    return spark.read.parquet(record["snapshot"])
+    return _merged_ratings(spark, base_dir, store_dir or store_folder(
+        spark, base_dir, "ratings-parts"), ingest_rating_lines(spark, base_dir))
 
 
 def archive_ratings_merge(spark: SparkSession, base_dir: str, store_dir: str | None = None
@@ -230,27 +234,64 @@ def archive_ratings_merge(spark: SparkSession, base_dir: str, store_dir: str | N
     Works as ``upsert_ratings`` does, with a line known by its archive and line number. What
     the archives hold besides is listed by ``archive_problems`` of ``late_archives``.
     """
-    table = SnapshotTable(spark, store_dir or store_folder(spark, base_dir, "archives-merged"))
-    existing = table.read()
-    if existing is None:
-        table.commit(stages.clean(spark, base_dir), source="clean_ratings")
-        existing = table.read()
     late = archive_ratings(spark, base_dir, "late_archives").withColumnRenamed("path", "file")
-    record = table.commit(U.upsert_ratings(existing, late), source="late_archives")
-    return spark.read.parquet(record["snapshot"])
+    return _merged_ratings(spark, base_dir, store_dir or store_folder(
+        spark, base_dir, "archives-parts"), late)
 
 
 def upsert_movies(spark: SparkSession, base_dir: str, store_dir: str | None = None
                   ) -> DataFrame:
     """Merge parsed catalogue lines into the stored catalogue, one current row per id."""
-    table = SnapshotTable(spark, store_dir or store_folder(spark, base_dir, "movies-table"))
-    existing = table.read()
-    if existing is None:
-        table.commit(T.movies(spark, base_dir), source="movies")
-        existing = table.read()
-    merged = U.upsert_movies(existing, ingest_movie_lines(spark, base_dir))
-    record = table.commit(merged, source="movie_lines")
-    return spark.read.parquet(record["snapshot"])
+    table = PartTable(spark, store_dir or store_folder(spark, base_dir, "movies-parts"),
+                      ["movieId"])
+    table.start(lambda: C.one_row_per_movie(T.movies(spark, base_dir)).select(
+        "movieId", "title", "genres"))
+    lines = ingest_movie_lines(spark, base_dir)
+    table.merge(lambda stored: U.movie_changes(stored, lines), U.upsert_movies)
+    return table.read()
+
+
+def refresh_analysis_table(spark: SparkSession, base_dir: str, store_dir: str | None = None
+                           ) -> DataFrame:
+    """Bring the stored enriched ratings up to date with new rating and catalogue lines.
+
+    Returns the table with ``change``: 'new' for pairs that it lacked before, 'changed' for rows
+    that differ in any column, else 'same'. A corrected title or genres changes all rows of its
+    movie. The table is cut into parts by movie; parts without such changes are not written.
+    Invalid lines are set aside as ``quarantine_rating_lines`` and ``quarantine_movie_lines``
+    list them.
+
+    ``store_dir`` holds the table from one refresh to the next. Without it, a new table is filled
+    with the enriched ratings and refreshed once.
+    """
+    table = PartTable(spark, store_dir or new_path(spark, "analysis-table"), ["movieId"])
+    # Kept with each row is what the refresh that last wrote it did to it.
+    table.start(lambda: stages.enriched(spark, base_dir).withColumn("change", F.lit("same")))
+    lines = ingest_rating_lines(spark, base_dir)
+    items = materialize(U.upsert_movies(T.movies(spark, base_dir), ingest_movie_lines(
+        spark, base_dir)).withColumn("year", year_of("title")), "items")
+    listed = items.select("movieId", F.struct("title", "genres").alias("_listed"))
+    values = [c for c in N.ENRICHED_COLUMNS if c not in U.PAIR]
+
+    def changes(stored: DataFrame) -> DataFrame:
+        corrected = (stored.select("movieId", "title", "genres").distinct()
+                     .join(listed, "movieId")
+                     .where(~F.col("_listed").eqNullSafe(F.struct("title", "genres"))))
+        return U.rating_changes(stored, lines).unionByName(corrected.select("movieId"),
+                                                           allowMissingColumns=True)
+
+    def apply(stored: DataFrame, found: DataFrame) -> DataFrame:
+        ratings = U.upsert_ratings(stored, found.where(F.col("userId").isNotNull()))
+        now = N.with_time_features(ratings.join(items, "movieId", "left"))
+        before = stored.select(*U.PAIR, F.struct(*values).alias("_before"))
+        change = (F.when(F.col("_before").isNull(), "new")
+                  .when(F.col("_before").eqNullSafe(F.struct(*values)), "same")
+                  .otherwise("changed"))
+        return now.join(before, U.PAIR, "left").select(*N.ENRICHED_COLUMNS, change.alias("change"))
+
+    written = table.merge(changes, apply)
+    return table.read().withColumn("change", F.when(table.part().isin(written), F.col("change"))
+                                   .otherwise("same"))
 
 
 def resume_rating_ingest(spark: SparkSession, base_dir: str, store_dir: str | None = None,

@@ -639,6 +639,21 @@ LEFT JOIN f_genres g ON g.tested = d.rating_year AND g.k IS NOT DISTINCT FROM d.
 LEFT JOIN f_year y ON y.tested = d.rating_year AND y.k IS NOT DISTINCT FROM d.year
 GROUP BY d.rating_year, n_train"""
 
+REFRESH_ANALYSIS_TABLE_SQL = "WITH " + ENRICHED_CTE + f""",
+new_ratings AS ({UPSERT_RATINGS_SQL}),
+new_catalogue AS ({UPSERT_MOVIES_SQL}),
+fresh AS (
+  SELECT r.userId, r.movieId, r.rating, r."timestamp", m.title, m.genres,
+         {YEAR_EXPR.format(t="m.title")} AS year, {WEEK_EXPR.format(ts='r."timestamp"')} AS week,
+         {WDAY_EXPR.format(ts='r."timestamp"')} AS wday,
+         {HOUR_EXPR.format(ts='r."timestamp"')} AS hour
+  FROM new_ratings r LEFT JOIN new_catalogue m ON m.movieId = r.movieId)
+SELECT f.*, CASE WHEN e.userId IS NULL THEN 'new'
+  WHEN e.rating = f.rating AND e."timestamp" = f."timestamp"
+       AND e.title IS NOT DISTINCT FROM f.title AND e.genres IS NOT DISTINCT FROM f.genres
+  THEN 'same' ELSE 'changed' END AS change
+FROM fresh f LEFT JOIN enriched e ON e.userId = f.userId AND e.movieId = f.movieId"""
+
 
 def all_twins() -> dict[str, str]:
     """Every twin by job name."""
@@ -699,6 +714,7 @@ def all_twins() -> dict[str, str]:
         "rmse_by_item_support": RMSE_BY_ITEM_SUPPORT_SQL,
         "rmse_by_user_support": RMSE_BY_USER_SUPPORT_SQL,
         "score_new_lines": SCORE_NEW_LINES_SQL,
+        "refresh_analysis_table": REFRESH_ANALYSIS_TABLE_SQL,
         "top_recommendations": TOP_RECOMMENDATIONS_SQL,
         "similar_movies": SIMILAR_MOVIES_SQL,
         "yearly_backtest": YEARLY_BACKTEST_SQL,

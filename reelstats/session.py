@@ -152,6 +152,26 @@ def write_json_atomically(spark: SparkSession, path: str, payload: dict) -> None
         raise RuntimeError(f"could not commit {path}")
 
 
+def write_json_once(spark: SparkSession, path: str, payload: dict) -> bool:
+    """Write a small JSON record whole, or not at all and return false if the path is taken."""
+    jvm, gateway = spark._jvm, spark.sparkContext._gateway
+    hadoop = jvm.org.apache.hadoop.fs
+    written = f"{path}.{uuid.uuid4().hex}.tmp"
+    write_json_atomically(spark, written, payload)
+    _, source = _fs(spark, written)
+    fs, target = _fs(spark, path)
+    files = hadoop.FileContext.getFileContext(fs.getUri(), spark._jsc.hadoopConfiguration())
+    try:
+        # Without options, a rename fails where the target exists.
+        files.rename(source, target, gateway.new_array(getattr(hadoop, "Options$Rename"), 0))
+    except Exception:
+        if fs.exists(target):
+            fs.delete(source, False)
+            return False
+        raise
+    return True
+
+
 def claim(spark: SparkSession, path: str) -> bool:
     """Create an empty file; false if it is there already."""
     fs, target = _fs(spark, path)
