@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelstats.llm.common import bounded_sample, chunks, is_held_out, table
+from reelstats.llm.common import Shared, bounded_sample, chunks, is_held_out, table
 from reelstats.session import ship_by_value
 
 ship_by_value(sys.modules[__name__])
@@ -67,10 +67,12 @@ class LanguageModel:
         """Summed log probabilities, texts by languages; rows of zeros where no letter is."""
         total = np.zeros((len(texts), len(self.languages)))
         for bins, starts in self.ngrams.of(texts):
-            rows = np.vstack((self.matrix[bins], np.zeros((1, len(self.languages)), np.float32)))
-            sums = np.add.reduceat(rows, starts, axis=0, dtype=np.float64)
-            sums[np.append(starts[1:], len(bins)) == starts] = 0
-            total += sums
+            empty = np.append(starts[1:], len(bins)) == starts
+            # One language at a time, so that memory doesn't grow with their number.
+            for k, column in enumerate(self.matrix.T):
+                sums = np.add.reduceat(np.append(column[bins], np.float32(0)), starts,
+                                       dtype=np.float64)
+                total[:, k] += np.where(empty, 0, sums)
         return total
 
 
@@ -79,7 +81,7 @@ def fit_languages(docs: DataFrame, rows: int = TRAINING_ROWS) -> LanguageModel:
 
     Rows without a language are left out. Languages weigh the same, however common.
     """
-    ngrams = docs.sparkSession.sparkContext.broadcast(NGrams())
+    ngrams = Shared(docs.sparkSession, NGrams())
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         totals: dict[str, np.ndarray] = {}
@@ -102,7 +104,8 @@ def fit_languages(docs: DataFrame, rows: int = TRAINING_ROWS) -> LanguageModel:
     for k, row in enumerate(counts):
         matrix[row["bins"], k] += row["ns"]
     matrix = np.log(matrix / matrix.sum(axis=0))
-    return LanguageModel([r["lang"] for r in counts], matrix.astype(np.float32), NGrams())
+    return LanguageModel([r["lang"] for r in counts], np.asfortranarray(matrix, np.float32),
+                         NGrams())
 
 
 def predict_language(model: LanguageModel, spark: SparkSession, text: Column) -> Column:
@@ -110,7 +113,7 @@ def predict_language(model: LanguageModel, spark: SparkSession, text: Column) ->
 
     A null text, one without letters, or a model without languages gives ``und`` and 0.
     """
-    shared = spark.sparkContext.broadcast(model)
+    shared = Shared(spark, model)
 
     def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         model = shared.value

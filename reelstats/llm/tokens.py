@@ -12,9 +12,9 @@ import struct
 import sys
 
 import tiktoken
-from pyspark import Broadcast
 from pyspark.sql import SparkSession
 
+from reelstats.llm.common import Shared
 from reelstats.session import ship_by_value
 
 ship_by_value(sys.modules[__name__])
@@ -61,6 +61,6 @@ class Encoder:
         return struct.pack(f"<{len(ids)}{self._code}", *ids)
 
 
-def shared_encoder(spark: SparkSession, rank_file: str, width: int = 4) -> Broadcast:
+def shared_encoder(spark: SparkSession, rank_file: str, width: int = 4) -> Shared:
     """An encoder sent to every executor once; only Spark's driver reads the rank file."""
-    return spark.sparkContext.broadcast(Encoder(rank_file, width))
+    return Shared(spark, Encoder(rank_file, width))

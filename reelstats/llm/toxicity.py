@@ -1,11 +1,11 @@
 """Toxicity by a weighted finite-state grammar over clauses.
 
-Three transducers are composed. The first turns words into symbols: insults learned from
-labelled documents, and short fixed lists of threats, targets, negations and verbs of
-speech. The second reads a clause's symbols and names the pattern that each insult or threat
-forms with them, for example an insult aimed at someone or one that is denied. The third
-gives each match a weight: the log-odds of its word, times a factor learned for its pattern.
-A logistic curve fitted to the labels turns the sum over a text's clauses into a probability.
+Words become symbols: insults learned from labelled documents, and short fixed lists of threats,
+targets, negations and verbs of speech. Small transducers, one for each kind of symbol, are
+composed into one that reads a whole clause before it names the clause's pattern, for example an
+insult aimed at someone, a threat that is denied, or either in reported speech. A match weighs
+the log-odds of its words, times a factor learned for the pattern. A logistic curve fitted to the
+labels turns the sum over a text's clauses into a probability.
 """
 
 from __future__ import annotations
@@ -21,33 +21,43 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelstats.llm.common import bounded_sample, is_held_out, table
+from reelstats.llm.common import Shared, bounded_sample, is_held_out, table
 from reelstats.session import materialize, ship_by_value
 
 ship_by_value(sys.modules[__name__])
 
 LABELLED_ROWS = 20_000
 THRESHOLD = 0.3
-LEAST_CONTEXTS = 5
 LEAST_SHARE = 0.8
+# Uses that a word must have to be looked at, and the share of learned insults that may be chance.
+LEAST_USES = 4
+CHANCE = 0.05
 
-# Words of each symbol in English, German, French and Spanish.
+# Words of each symbol in English, German, French and Spanish. An object is what is threatened;
+# 'you' may also be who acts, so it must follow the threat.
 WORDS = {
     "threat": "kill hurt destroy strangle töten umbringen verletzen tuer tuerai frapper matar "
               "mataré golpear",
-    "target": "you your he she they him her them du dich dir ihr euch sie tu toi vous ils elles "
-              "tú usted ustedes vosotros",
-    "negation": "not never no isn't aren't wasn't nicht kein keine nie pas jamais aucun nunca "
-                "jamás ningún",
+    "object": "him them us dich dir euch ihn te toi vous ti os",
+    "you": "you",
+    "target": "your he she they her du ihr sie tu ils elles tú usted ustedes vosotros",
+    "negation": "not never no don't won't isn't aren't wasn't nicht kein keine nie pas jamais "
+                "aucun nunca jamás ningún",
     "speech": "said says wrote writes called quoted reported sagte schrieb nannte dit écrit "
               "appelé dijo escribió llamó",
 }
-# The context transducer: what a state becomes on a symbol. Insults and threats leave it as it is.
-CONTEXT = {
-    ("plain", "target"): "aimed", ("plain", "negation"): "denied", ("plain", "speech"): "reported",
-    ("aimed", "negation"): "denied", ("aimed", "speech"): "reported",
-    ("denied", "speech"): "reported",
-}
+# Transducers: what a state becomes on a symbol. They start in "" and stay where no move is named.
+# Those of insults and threats also read what the one of negations makes of their words.
+NEGATION = {("", "negation"): "denied"}
+SPEECH = {("", "speech"): "reported"}
+TARGET = {("", kind): "aimed" for kind in ("target", "object", "you")}
+INSULT = {("", "insult"): "insult", ("", "denied insult"): "denied",
+          ("denied", "insult"): "insult"}
+THREAT = {("", "object"): "object", ("", "threat"): "verb", ("", "denied threat"): "denied verb",
+          ("verb", "object"): "threat", ("verb", "you"): "threat", ("object", "threat"): "threat",
+          ("denied verb", "object"): "denied", ("denied verb", "you"): "denied",
+          ("object", "denied threat"): "denied",
+          ("denied verb", "threat"): "verb", ("denied", "threat"): "verb"}
 # Factors before any label is seen, each worth PRIOR documents; a threat needs a target.
 PATTERNS = {
     "plain insult": 1.0, "aimed insult": 1.2, "denied insult": 0.4, "reported insult": 0.4,
@@ -59,6 +69,38 @@ CLAUSE = re.compile(r"[.!?;:\n]+")
 WORD = re.compile(r"[^\W\d_]+(?:'[^\W\d_]+)?")
 
 
+def compose() -> dict[tuple, dict[str, tuple]]:
+    """The moves of all transducers run together: from each state by symbol."""
+    machines = (SPEECH, TARGET, INSULT, THREAT)
+    start = ("",) * (1 + len(machines))
+    moves, waiting = {}, [start]
+    while waiting:
+        state = waiting.pop()
+        if state in moves:
+            continue
+        moves[state] = {}
+        for symbol in (*WORDS, "insult"):
+            denied = NEGATION.get((state[0], symbol), state[0])
+            read = f"denied {symbol}" if denied and symbol in ("insult", "threat") else symbol
+            moves[state][symbol] = (denied, *(m.get((at, read), at)
+                                              for m, at in zip(machines, state[1:])))
+            waiting.append(moves[state][symbol])
+    return moves
+
+
+def patterns(state: tuple) -> Iterator[tuple[str, str]]:
+    """The patterns that a clause forms, and the kind of word each weighs, by its last state."""
+    _, speech, target, insult, threat = state
+    if insult:
+        yield f"{speech or (insult if insult == 'denied' else target or 'plain')} insult", "insult"
+    if threat in ("threat", "denied"):
+        yield f"{speech or ('denied' if threat == 'denied' else 'aimed')} threat", "threat"
+
+
+MOVES = compose()
+START = ("",) * 5
+
+
 @dataclass
 class Grammar:
     """Insults with their log-odds, pattern factors, and the curve from sums to scores."""
@@ -83,14 +125,14 @@ class Grammar:
         for clause in CLAUSE.split(text):
             if not self.trigger.search(clause):
                 continue
-            state = "plain"
+            state, words = START, {"insult": [], "threat": []}
             for word in WORD.findall(clause):
                 symbol = self.symbols.get(word)
-                if symbol in ("insult", "threat"):
-                    if (pattern := f"{state} {symbol}") in self.factors:
-                        found.append((pattern, word))
-                elif symbol:
-                    state = CONTEXT.get((state, symbol), state)
+                if symbol:
+                    state = MOVES[state][symbol]
+                    if symbol in words:
+                        words[symbol].append(word)
+            found += [(pattern, word) for pattern, kind in patterns(state) for word in words[kind]]
         return found
 
     def weight(self, text: str | None) -> float:
@@ -108,21 +150,40 @@ class Grammar:
 def _insults(rows: DataFrame) -> dict[str, float]:
     """Words used almost only in toxic rows, with their log-odds.
 
-    Uses are counted by the different words before them: copies of one toxic text repeat the
-    same neighbours, so their other words don't pass.
+    A word's uses are counted once for each document and once for each different word before it,
+    and the smaller counts hold: neither copies of a toxic text nor one long text make an insult.
+    The more words there are, the more uses it takes to pass, so that few do so by chance.
     """
     words = F.split(F.lower("text"), r"[^\p{L}]+")
-    uses = (rows.select("toxic", F.inline(F.arrays_zip(
-                words.alias("word"), F.concat(F.array(F.lit("")), words).alias("before"))))
-            .where("length(word) > 2")
-            .groupBy("word", "before").agg(F.max("toxic").alias("toxic"),
-                                           F.min("toxic").alias("always"))
-            .groupBy("word").agg(F.sum("toxic").alias("toxic"),
-                                 F.sum(1 - F.col("always")).alias("clean")))
-    found = uses.where((F.col("toxic") >= LEAST_CONTEXTS)
-                       & (F.col("toxic") * (1 - LEAST_SHARE) >= F.col("clean") * LEAST_SHARE))
-    return {r["word"]: math.log((r["toxic"] + 0.5) / (r["clean"] + 0.5))
-            for r in found.orderBy("word").collect()}
+    uses = materialize(rows.select("doc_id", "toxic", F.inline(F.arrays_zip(
+        words.alias("word"), F.concat(F.array(F.lit("")), words).alias("before"))))
+        .where("length(word) > 2").groupBy("word", "before", "doc_id")
+        .agg(F.max("toxic").alias("toxic")), "toxic-words")
+
+    def counts(by: str) -> DataFrame:
+        return (uses.groupBy("word", by).agg(F.max("toxic").alias("toxic"),
+                                             F.min("toxic").alias("always"))
+                .groupBy("word").agg(F.sum("toxic").alias("toxic"),
+                                     F.sum(1 - F.col("always")).alias("clean")))
+
+    counted = materialize(counts("before").unionByName(counts("doc_id")).groupBy("word").agg(
+        F.min("toxic").alias("toxic"), F.max("clean").alias("clean"))
+        .where(F.col("toxic") + F.col("clean") >= LEAST_USES), "toxic-counts")
+    total = rows.agg(F.sum("toxic"), F.count("*")).first()
+    usual = ((total[0] or 0) + 1) / (total[1] + 2)
+    share = F.col("toxic") / (F.col("toxic") + F.col("clean"))
+    # How unlikely so many toxic uses are for a word that has nothing to do with toxicity.
+    surprise = (F.col("toxic") * F.ln(share / usual)
+                + F.when(F.col("clean") > 0, F.col("clean") * F.ln((1 - share) / (1 - usual)))
+                .otherwise(0.0))
+    likely = counted.where((F.col("toxic") > 0) & (share >= LEAST_SHARE)).select(
+        "word", "toxic", "clean", surprise.alias("surprise")).orderBy(
+        F.desc("surprise"), "word").collect()
+    # The longest list of which chance would bring about no more than the given share.
+    tried = counted.count()
+    taken = max((k for k, r in enumerate(likely, 1)
+                 if r["surprise"] >= math.log(tried / (CHANCE * k))), default=0)
+    return {r["word"]: math.log((r["toxic"] + 0.5) / (r["clean"] + 0.5)) for r in likely[:taken]}
 
 
 def _fit_curve(sums: list[tuple[float, int, int]]) -> tuple[float, float]:
@@ -147,9 +208,10 @@ def fit_grammar(docs: DataFrame, labels: DataFrame, rows: int = LABELLED_ROWS) -
     known = (bounded_sample(labels.where("toxic is not null"), rows, "doc_id")
              .groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic")))
     seen = materialize(docs.where("text is not null").select("doc_id", "text")
-                       .join(F.broadcast(known), "doc_id").select("text", "toxic"), "toxic-labels")
+                       .join(F.broadcast(known), "doc_id").select("doc_id", "text", "toxic"),
+                       "toxic-labels")
     grammar = Grammar(_insults(seen))
-    first = docs.sparkSession.sparkContext.broadcast(grammar)
+    first = Shared(docs.sparkSession, grammar)
 
     def match(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -163,7 +225,7 @@ def fit_grammar(docs: DataFrame, labels: DataFrame, rows: int = LABELLED_ROWS) -
     for r in counts:
         grammar.factors[r["pattern"]] = ((r["toxic"] / overall + PATTERNS[r["pattern"]] * PRIOR)
                                          / (r["n"] + PRIOR))
-    second = docs.sparkSession.sparkContext.broadcast(grammar)
+    second = Shared(docs.sparkSession, grammar)
 
     @F.pandas_udf("double")
     def weight(texts: pd.Series) -> pd.Series:
@@ -176,8 +238,11 @@ def fit_grammar(docs: DataFrame, labels: DataFrame, rows: int = LABELLED_ROWS) -
 
 
 def toxicity(grammar: Grammar, spark: SparkSession, text: Column) -> Column:
-    """The score of a text column, 0 to 1; a null text scores as an empty one."""
-    shared = spark.sparkContext.broadcast(grammar)
+    """The score of a text column, 0 to 1; a null text scores as an empty one.
+
+    Texts of any length are read whole; an empty table gives no scores.
+    """
+    shared = Shared(spark, grammar)
 
     def score(texts: pd.Series) -> pd.Series:
         return texts.map(shared.value.score).astype("float64")

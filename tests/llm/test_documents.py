@@ -22,7 +22,7 @@ from reelstats.llm import training_order as T
 from reelstats.llm.fingerprints import (Fingerprint, compare_with_edits, edit_tail, follow_edit,
                                         paragraphs)
 from reelstats.llm.language_id import fit_languages, predict_language
-from reelstats.llm.toxicity import Grammar, fit_grammar, toxicity
+from reelstats.llm.toxicity import Grammar, _insults, fit_grammar, toxicity
 
 SCHEMA = "doc_id long, text string, lang string, source string, slot string, kept string"
 RANDOM = random.Random(3)
@@ -263,6 +263,44 @@ def test_toxicity_learns_insults_and_reads_their_context(spark):
     assert "blorp" in grammar.insults and "table" not in grammar.insults
     scored = docs.select("doc_id", toxicity(grammar, spark, docs["text"]).alias("score")).collect()
     assert {r["doc_id"] for r in scored if r["score"] >= 0.3} == set(range(0, 300, 3))
-    fixed = Grammar({"blorp": 3.0})
-    aimed, denied, apart = map(fixed.weight, ("You blorp", "not a blorp", "Not. A blorp"))
-    assert aimed > apart > denied and fixed.weight("I will kill time") == 0
+
+
+def test_no_insult_is_learned_by_chance(spark):
+    rows = [(seed, i, f"{prose(12)}. {prose(9)}", int(RANDOM.random() < 0.3))
+            for seed in range(20) for i in range(150)]
+    # One long toxic text uses a word in many places, which makes it no insult.
+    rows += [(0, 999, " ".join(f"{prose(1)} odd" for _ in range(400)), 1)]
+    docs = spark.createDataFrame(rows, "seed int, doc_id long, text string, toxic int").cache()
+    for seed in range(20):
+        some = docs.where(docs["seed"] == seed)
+        assert _insults(some.select("doc_id", "text", "toxic")) == {}
+
+
+def test_a_whole_clause_is_read_before_it_is_scored():
+    grammar = Grammar({"blorp": 3.0})
+
+    def named(text: str) -> list[str]:
+        return [pattern for pattern, _ in grammar.matches(text)]
+
+    assert named("You blorp") == named("blorp that you are") == ["aimed insult"]
+    assert named("Not. A blorp") == ["plain insult"] and named("not a blorp") == ["denied insult"]
+    assert named("you are a blorp, he said") == ["reported insult"]
+    assert named("I will kill you") == named("Je vais te tuer") == ["aimed threat"]
+    assert named("I will not kill you") == ["denied threat"]
+    assert named("They kill time") == named("you kill time") == named("the end") == []
+    assert named("he wrote: fine. I will hurt them, blorp") == ["aimed insult", "aimed threat"]
+    assert grammar.score("I will kill you") > 0.8 > 0.3 > grammar.score("I will not kill you")
+    assert grammar.score("") == grammar.score(None) < 0.05
+
+
+def test_toxicity_of_long_texts_and_empty_tables(spark):
+    docs = spark.createDataFrame([(1, "fine words " * 200_000 + ". I will kill you"), (2, None)],
+                                 "doc_id long, text string")
+    labels = spark.createDataFrame([], "doc_id long, toxic int")
+    grammar = fit_grammar(docs, labels)
+    scores = {r[0]: r[1] for r in docs.select(
+        "doc_id", toxicity(grammar, spark, docs["text"])).collect()}
+    assert scores[1] > 0.3 > scores[2]
+    none = docs.where("false")
+    assert fit_grammar(none, labels).insults == {}
+    assert none.select(toxicity(grammar, spark, none["text"])).collect() == []
