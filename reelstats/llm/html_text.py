@@ -12,6 +12,7 @@ from __future__ import annotations
 import json
 import re
 import sys
+import uuid
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -27,12 +28,14 @@ from reelstats.session import materialize, ship_by_value
 
 ship_by_value(sys.modules[__name__])
 
-# Comments, elements whose content is never text, and single tags with quoted attributes.
-MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|noscript|template|textarea|svg|iframe|title)\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-zA-Z][\w:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>"
-    r"|<[!?][^>]*>", re.S | re.I)
+# A tag: only a quote after an equals sign opens a value, and nothing is ever read twice.
+TAG = re.compile(r"""<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+)>""")
+# Elements whose content is never text.
+HIDDEN = frozenset("script style noscript template textarea svg iframe title".split())
+# Elements nested more deeply are read as neighbours, as browsers do.
+DEEPEST = 512
+# Levels of elements that a wrapper tells apart.
+WRAPPER_LEVELS = 100
 NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 INLINE = frozenset("a abbr b bdi bdo br cite code data del dfn em font i img ins kbd label mark q "
                    "s samp small source span strike strong sub sup time tt u var wbr".split())
@@ -42,9 +45,13 @@ PAGE = frozenset("html body main article".split())
 DROPPED = frozenset("nav header footer aside form button select menu dialog head".split())
 DROPPED_NAMES = frozenset(
     "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent "
-    "cookie cookies disqus footer header menu modal nav navbar navigation newsletter notice "
+    "cookie cookies disqus footer gdpr header menu modal nav navbar navigation newsletter notice "
     "notices popup promo related replies reply share sidebar social sponsor sponsored subscribe "
     "toolbar widget".split())
+# Words that may stand beside these in a name, as in site-header or comment-list.
+PLACES = frozenset("area bar block box buttons container content global group inner items left links "
+                   "list message outer page panel posts right section site slot top bottom text "
+                   "wrap wrapper".split())
 ARTICLE = frozenset(["article", "main"])
 # Elements that never hold the page's text. A form may be all of a page.
 ASIDES = DROPPED - {"form"}
@@ -67,8 +74,10 @@ def _mark(name: str, attributes: str) -> str:
     if name in DROPPED:
         return "!"
     for found in NAMED.finditer(attributes):
-        for word in re.split(r"[\s_-]+", (found[1] or found[2] or found[3] or "").lower()):
-            if word in DROPPED_NAMES:
+        for called in (found[1] or found[2] or found[3] or "").lower().split():
+            # A name such as social-impact is no more than a name.
+            words = set(re.split(r"[_-]+", called))
+            if words & DROPPED_NAMES and words <= DROPPED_NAMES | PLACES:
                 return "!"
     return ""
 
@@ -125,22 +134,55 @@ def blocks(html: str) -> Iterator[tuple[tuple[str, ...], str]]:
         yield tuple([e.name + e.mark for e in path]), text
 
 
+def _tags(html: str) -> Iterator[tuple[int, int, str, str, str]]:
+    """Markup in page order: where it begins and ends, a slash if it closes, name, attributes.
+
+    Comments and elements without text have no name. A tag that the page's end cuts off takes
+    the rest of the page with it.
+    """
+    at = 0
+    while (at := html.find("<", at)) >= 0:
+        start, tag = at, TAG.match(html, at)
+        if tag:
+            at, name = tag.end(), tag[2].lower()
+            if name in HIDDEN and not tag[1] and not (name == "svg" and tag[3].endswith("/")):
+                close = re.compile(rf"</{name}(?=[\s/>])", re.I).search(html, at)
+                at = html.find(">", close.end()) + 1 if close else 0
+                name = ""
+            yield start, at or len(html), tag[1], name, tag[3]
+        elif html.startswith("<!--", at):
+            at = html.find("-->", at + 4) + 3
+            at = at if at > 2 else 0
+            yield start, at or len(html), "", "", ""
+        elif html[at + 1:at + 2] in ("!", "?", "/") or html[at + 1:at + 2].isalpha():
+            at = 0 if html[at + 1].isalpha() else html.find(">", at) + 1
+            yield start, at or len(html), "", "", ""
+        else:
+            at += 1
+            continue
+        if not at:
+            return
+
+
 def _blocks(html: str) -> Iterator[tuple[tuple[Element, ...], str]]:
     stack: list[Element] = []
+    around: tuple[Element, ...] = ()
     parts: list[str] = []
     at = 0
 
     def flush() -> Iterator[tuple[tuple[Element, ...], str]]:
+        nonlocal around
         text = " ".join(unescape("".join(parts)).split())
         parts.clear()
         if text:
-            yield tuple(stack), text
-
-    for tag in MARKUP.finditer(html):
-        if tag.start() > at:
-            parts.append(html[at:tag.start()])
-        at = tag.end()
-        name = (tag[3] or "").lower()
+            # Neighbours share one path, however deep it is.
+            if len(around) != len(stack) or around[-1:] != tuple(stack[-1:]):
+                around = tuple(stack)
+            yield around, text
+
+    for start, end, closes, name, attributes in _tags(html):
+        parts.append(html[at:start])
+        at = end
         if not name or name in INLINE:
             if name in ("br", "img"):
                 parts.append(" ")
@@ -148,15 +190,16 @@ def _blocks(html: str) -> Iterator[tuple[tuple[Element, ...], str]]:
         yield from flush()
         if name in VOID:
             continue
-        names = [element.name for element in stack]
-        if tag[2]:
-            if name in names:
-                del stack[len(names) - 1 - names[::-1].index(name):]
+        if closes:
+            place = next((i for i in range(len(stack) - 1, -1, -1) if stack[i].name == name), None)
+            if place is not None:
+                del stack[place:]
             continue
-        if names and names[-1] in CLOSES_ITSELF and (name == names[-1] or names[-1][0] in "ph"):
+        last = stack[-1].name if stack else ""
+        if last in CLOSES_ITSELF and (name == last or last[0] in "ph"):
             stack.pop()
-        if not tag[4].endswith("/"):
-            stack.append(Element(name, _mark(name, tag[4])))
+        if not attributes.endswith("/") and len(stack) < DEEPEST:
+            stack.append(Element(name, _mark(name, attributes)))
     parts.append(html[at:])
     yield from flush()
 
@@ -196,6 +239,7 @@ def page_wrapper(html: str) -> list[Node]:
     root: Node = ["", "", 0, []]
     opened: list[tuple[str, Node]] = []
     for path, text in blocks(html):
+        path = path[:WRAPPER_LEVELS]
         same = 0
         for (label, _), other in zip(opened, path):
             if label != other:
@@ -238,6 +282,17 @@ def article_paths(wrapper: list[Node]) -> list[str]:
     return found or ["/"]
 
 
+def own_article_paths(paths: list[str]) -> list[str]:
+    """Where a single page holds its article, at any depth, from the paths of its blocks."""
+    found = set()
+    for path in paths:
+        for article in re.finditer(r"/(?:article|main)/", path):
+            if "!" not in path[:article.start()]:
+                found.add(path[:article.end()])
+            break
+    return sorted(found) or ["/"]
+
+
 def main_text(html: str | None, paths: list[str]) -> str:
     """Blocks inside the article's elements, without menus and the like, one per line.
 
@@ -246,7 +301,7 @@ def main_text(html: str | None, paths: list[str]) -> str:
     html = html or ""
     found = [("/" + "/".join([*path, ""]), text) for path, text in blocks(html)]
     if not any(path.startswith(tuple(paths)) for path, _ in found):
-        paths = article_paths(page_wrapper(html))
+        paths = own_article_paths([path for path, _ in found])
     return "\n".join(text for path, text in found
                      if "!" not in path and path.startswith(tuple(paths)))
 
@@ -292,20 +347,21 @@ def extract(pages: DataFrame) -> DataFrame:
     A null page counts as empty and has an empty text. Pages without a host in their ``url``
     share one wrapper. Repeated rows are each read; an empty table gives no rows.
     """
+    host, wrapper = (f"{name}_{uuid.uuid4().hex}" for name in ("host", "wrapper"))
     pages = (pages.drop("text", "n_chars")
              .withColumn("html", F.coalesce(F.col("html").cast("string"), F.lit("")))
-             .withColumn("_host", F.coalesce(F.lower(F.regexp_extract(
+             .withColumn(host, F.coalesce(F.lower(F.regexp_extract(
                  "url", r"^\w+://([^/?#:]+)", 1)), F.lit(""))))
-    wrappers = materialize(host_wrappers(pages.select(F.col("_host").alias("host"), "html")),
-                           "wrappers").withColumnRenamed("host", "_host")
+    wrappers = materialize(host_wrappers(pages.select(F.col(host).alias("host"), "html")),
+                           "wrappers").toDF(host, wrapper)
 
     @F.pandas_udf("string")
     def read(html: pd.Series, wrapper: pd.Series) -> pd.Series:
         paths = {w: article_paths(json.loads(w)) for w in set(wrapper)}
         return pd.Series([main_text(h, paths[w]) for h, w in zip(html, wrapper)], dtype=object)
 
-    return (pages.join(wrappers, "_host").withColumn("text", read("html", "wrapper"))
-            .withColumn("n_chars", F.length("text").cast("long")).drop("_host", "wrapper"))
+    return (pages.join(wrappers, host).withColumn("text", read("html", wrapper))
+            .withColumn("n_chars", F.length("text").cast("long")).drop(host, wrapper))
 
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from reelstats.llm.common import open_folder, table
 from reelstats.llm.tokens import default_rank_file, shared_encoder
-from reelstats.session import materialize, new_path, ship_by_value
+from reelstats.session import new_path, ship_by_value
 
 ship_by_value(sys.modules[__name__])
 
@@ -98,7 +98,10 @@ def write_shards(docs: DataFrame, folder: str, rank_file: str, length: int = LEN
     and a checksum of its bytes. Tasks that run again replace their shard by an equal one.
     An empty table writes nothing.
     """
-    staged = materialize(sequences(docs, rank_file, length), "sequences")
+    # The ids are most of what this job keeps on disk; they compress best with Zstandard.
+    path = new_path(docs.sparkSession, "sequences")
+    sequences(docs, rank_file, length).write.option("compression", "zstd").parquet(path)
+    staged = docs.sparkSession.read.parquet(path)
     per_task = staged.groupBy("part").count()
     # One row for each task of the stage before.
     before = per_task.select("part", (F.sum("count").over(Window.orderBy("part"))

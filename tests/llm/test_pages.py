@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import time
 
 import pytest
 
@@ -21,7 +22,7 @@ PAGES = [(1, "http://a.example/1", ARTICLE.format(1)), (2, "http://a.example/2",
 @pytest.fixture(scope="module")
 def pages(spark):
     return spark.createDataFrame([(*p, "mine", "mine") for p in PAGES],
-                                 "page_id long, url string, html string, text string, _x string")
+                                 "page_id long, url string, html string, text string, wrapper string")
 
 
 def test_text_of_articles_and_of_pages_without_one(pages):
@@ -40,11 +41,30 @@ def test_text_of_articles_and_of_pages_without_one(pages):
     ("<article>Text</article><div id=comments><article>A long comment</article></div>", "Text"),
     ("<div class=related><article>More</article></div><p>A longer text", "A longer text"),
     ("<main><h1>T</h1><div id=social-news><p>Long text</div></main>", "T\nLong text"),
+    ("<article><p class=social-impact>One<div class=article-header>Two</div><p title=don't>Three"
+     "<p class=it's>Four</article>", "One\nTwo\nThree\nFour"),
+    ("<article>A longer text<div class=gdpr>We use them</div><div class='comment-list'>Hm</div>"
+     "<svg/> more</article>", "A longer text\nmore"),
+    ("<p>1 < 2 <!doctype x><? y ?></ z>and <b a='>'>3</b><script>x</script ><p class='cut",
+     "1 < 2 and 3"),
     ("<form id=page><nav>Home, news and more</nav><p>Text</form>", "Text")])
 def test_elements_around_the_text_are_kept_whatever_their_name(page, text):
     assert H.main_text(page, H.article_paths(H.page_wrapper(page))) == text
 
 
+@pytest.mark.parametrize("page, text", [
+    ("<div>" * 100_000 + "<article>Text</article>", "Text"),
+    ("<div>" * 400 + "<nav>Menu</nav><article>Text</article>", "Text"),
+    ("<ul><li>x" * 50_000, "x\n" * 49_999 + "x"),
+    ("Text" + '<p x="' * 160_001, "Text"), ("Text" + "<p " * 300_000, "Text"),
+    ("Text" + "<p x='>'" * 100_000, "Text"), ("Text<!--" * 100_000, "Text")])
+def test_broken_pages_of_a_megabyte_are_read(page, text):
+    start = time.monotonic()
+    H.align(H.page_wrapper(page), H.page_wrapper(page + "<p>more"))
+    assert H.main_text(page, H.article_paths(H.page_wrapper(page))) == text
+    assert time.monotonic() - start < 60
+
+
 def test_pages_without_an_article_keep_what_is_beside_the_longest_element():
     page = f"<body><h1>Title</h1><p>Lead</p><div><p>{'long text ' * 50}</p></div><div>End</div></body>"
     text = H.main_text(page, H.article_paths(H.page_wrapper(page)))
