@@ -15,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -32,6 +33,7 @@ SHARD_BYTES = 64 << 20
 ROUNDS = 6
 SEED = 20240229
 STAGED = "part int, place long, doc_ids array<long>, ids binary"
+BUNDLES = "shard int, slots array<long>, doc_ids array<array<long>>, ids binary"
 WRITTEN = "slot long, shard int, path string, position long, doc_ids array<long>, ids_crc32 long"
 
 
@@ -109,34 +111,46 @@ def write_shards(docs: DataFrame, folder: str, rank_file: str, length: int = LEN
     total = staged.count()
     per_shard = max(shard_bytes // (length * ID_BYTES), 1)
 
-    @F.pandas_udf("long")
-    def slot_of(index: pd.Series) -> pd.Series:
-        return pd.Series(permute(index.to_numpy(), total, seed))
+    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Give each sequence its slot, and bundle those of one shard, which compress together."""
+        compressor = zstandard.ZstdCompressor()
+        for batch in batches:
+            slots = permute((batch["before"] + batch["place"]).to_numpy(), total, seed)
+            bundles = pd.DataFrame({"shard": slots // per_shard, "slots": slots,
+                                    "doc_ids": batch["doc_ids"], "ids": batch["ids"]}
+                                   ).groupby("shard").agg(list).reset_index()
+            yield bundles.assign(ids=[compressor.compress(b"".join(x)) for x in bundles["ids"]])
 
-    ordered = (staged.join(F.broadcast(before), "part")
-               .select(slot_of(F.col("before") + F.col("place")).alias("slot"), "doc_ids", "ids")
-               .withColumn("shard", F.floor(F.col("slot") / per_shard).cast("int"))
-               .repartitionById(max(-(-total // per_shard), 1), "shard")
-               .sortWithinPartitions("slot"))
+    ordered = (staged.join(F.broadcast(before), "part").select("before", "place", "doc_ids", "ids")
+               .mapInPandas(pack, BUNDLES)
+               .repartitionById(max(-(-total // per_shard), 1), "shard"))
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        # All rows of a task belong to one shard, which is as large as a shard may be.
+        held = pd.concat([pd.DataFrame(columns=["shard", "slots", "doc_ids", "ids"]), *batches])
+        if not len(held):
+            return
         files, root = open_folder(folder)
-        out = None
-        for batch in batches:
-            if not len(batch):
-                continue
-            if out is None:
-                files.create_dir(root, recursive=True)
-                path = f"{root}/shard-{batch['shard'].iloc[0]:08d}.bin"
-                unfinished = f"{path}.{uuid.uuid4().hex}"
-                out = files.open_output_stream(unfinished, compression=None)
-            out.write(b"".join(batch["ids"]))
-            yield batch[["slot", "shard", "doc_ids"]].assign(
-                path=path, position=batch["slot"] % per_shard,
-                ids_crc32=[zlib.crc32(ids) for ids in batch["ids"]])
-        if out is not None:
-            out.close()
-            files.move(unfinished, path)
+        files.create_dir(root, recursive=True)
+        path = f"{root}/shard-{held['shard'].iloc[0]:08d}.bin"
+        slots = np.concatenate(held["slots"].tolist()).astype(np.int64)
+        ids = np.empty((len(slots), length * ID_BYTES), np.uint8)
+        at, order = slots % per_shard, np.argsort(slots)
+        done = 0
+        decompressor = zstandard.ZstdDecompressor()
+        for some, packed in zip(held["slots"], held["ids"]):
+            ids[at[done:done + len(some)]] = np.frombuffer(
+                decompressor.decompress(packed), np.uint8).reshape(len(some), -1)
+            done += len(some)
+        unfinished = f"{path}.{uuid.uuid4().hex}"
+        with files.open_output_stream(unfinished, compression=None) as out:
+            out.write(ids.data)
+        files.move(unfinished, path)
+        owners = [x for some in held["doc_ids"] for x in some]
+        yield pd.DataFrame({
+            "slot": slots[order], "shard": held["shard"].iloc[0], "path": path,
+            "position": at[order], "doc_ids": [owners[i] for i in order],
+            "ids_crc32": [zlib.crc32(row.data) for row in ids]})
 
     return ordered.mapInPandas(write, WRITTEN)
 
