@@ -212,16 +212,21 @@ def judge(docs: DataFrame, labels: DataFrame, labelled_rows: int = LABELLED_ROWS
 
     Rules are learned from about ``labelled_rows`` labelled documents that pass the base
     check (all, if there are fewer); the statistics and verdicts cover every row. Documents
-    without a label are judged like any other. An empty table gives no rows.
+    without a label are judged like any other. An empty table gives no rows. Columns of ``docs``
+    that are named like an added one are replaced; all others stay as they are.
     """
     known = (bounded_sample(labels.where("quality is not null"), labelled_rows, "doc_id")
              .groupBy("doc_id").agg(F.min("quality").alias("quality")))
     labelled = text_statistics(docs.select("doc_id", "text").join(F.broadcast(known), "doc_id"))
     rules = learn_rules(labelled.where(~fails_base()))
-    return (text_statistics(docs)
-            .withColumn("base_failed", fails_base())
-            .withColumn("rule", first_rule(rules))
-            .withColumn("kept", ~F.col("base_failed") & F.col("rule").isNull()))
+    # Kept apart, a document's own columns can't clash with those used here.
+    judged = (text_statistics(docs.select(F.struct("*").alias("_row"), "text"))
+              .withColumn("base_failed", fails_base())
+              .withColumn("rule", first_rule(rules))
+              .withColumn("kept", ~F.col("base_failed") & F.col("rule").isNull()))
+    added = [*BASE_STATISTICS, "base_failed", "rule", "kept"]
+    return judged.select(*[F.col("_row")[c].alias(c) for c in docs.columns if c not in added],
+                         *added)
 
 
 def judged_documents(spark: SparkSession, folder: str) -> DataFrame:

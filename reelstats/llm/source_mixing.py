@@ -87,7 +87,8 @@ def mix(docs: DataFrame, weights: DataFrame | None = None, share: float = 1.0,
     closest to the budget, before or after the document that crosses it. Documents that are not
     used are left out.
     """
-    named = docs.withColumns({
+    # Kept apart, a document's own columns can't clash with those used here.
+    named = docs.select(F.struct("*").alias("_row"), "doc_id", "text", "lang", "source").withColumns({
         "_domain": text_domain(F.col("text")), "_lang": F.coalesce("lang", F.lit("")),
         "_source": F.coalesce("source", F.lit("")), "_tokens": estimated_tokens(F.col("text")),
         "_key": F.xxhash64("doc_id", F.octet_length("text"))})
@@ -126,7 +127,7 @@ def mix(docs: DataFrame, weights: DataFrame | None = None, share: float = 1.0,
         "limits")
     taken = F.col("_whole") + (_order(F.col("_whole"), F.col("_key")) <= F.col("_end")).cast("int")
     return (named.join(limits, keys).withColumn("copies", taken).where("copies > 0")
-            .select(*[docs[c] for c in docs.columns if c != "copies"], "copies"))
+            .select(*[F.col("_row")[c].alias(c) for c in docs.columns if c != "copies"], "copies"))
 
 
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
