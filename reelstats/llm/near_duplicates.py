@@ -1,9 +1,13 @@
-"""Similarity join on word n-grams: MinHash bands, then exact Jaccard similarity.
+"""Similarity join on word n-grams: a MinHash LSH forest, then exact Jaccard similarity.
 
-Every distinct set of five-word shingles gets one key per tree, hashed from a fixed number of
-MinHash values: as many as still let a pair at the threshold meet in some tree with the wanted
-probability. Sets that meet are gathered in candidate groups, and every pair inside a group is
-compared exactly, in blocks of bounded size. Copies are never expanded into pairs.
+Every distinct set of five-word shingles has a signature in each tree: eight labels of one byte,
+packed so that their order is that of a prefix trie. Sets meet where they share a prefix. Its
+length starts at the longest that lets a pair at the threshold meet with the wanted probability,
+and shrinks until the recall, measured for some sets against all others, reaches the target.
+
+Sets that meet are gathered in candidate groups and compared exactly, in blocks of bounded size.
+A set goes to another block only if it meets a set there, so long chains of texts that are half
+alike cost in proportion to their length. Copies are never expanded into pairs.
 """
 
 from __future__ import annotations
@@ -17,7 +21,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reelstats.llm.common import table
+from reelstats.llm.common import bounded_sample, table
 from reelstats.session import materialize, ship_by_value
 
 ship_by_value(sys.modules[__name__])
@@ -25,8 +29,9 @@ ship_by_value(sys.modules[__name__])
 WIDTH = 5
 THRESHOLD = 0.8
 TREES = 32
-DEEPEST = 12
+DEEPEST = 8
 RECALL = 0.995
+MEASURED_SETS = 300
 BLOCK_SHINGLES = 400_000
 BLOCK_SETS = 1_500
 BASE = 0x9E3779B97F4A7C15
@@ -80,33 +85,76 @@ def set_key(shingles: np.ndarray) -> bytes:
     return blake2b(shingles.tobytes(), digest_size=16).digest()
 
 
-def _sign(docs: DataFrame, trees: int, length: int) -> DataFrame:
-    """Every document's shingle set, by name and size, with its prefix in each tree."""
+def _sign(docs: DataFrame, trees: int = TREES, length: int = DEEPEST) -> DataFrame:
+    """Every document's shingle set, by name and size, with its labels in each tree."""
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         shingler, random = Shingler(), np.random.default_rng(7)
         factors = random.integers(0, 1 << 31, trees * length, np.uint32) * np.uint32(2) + 1
         masks = random.integers(0, 1 << 32, trees * length, np.uint32)
-        mixers = random.integers(0, 1 << 63, length, np.uint64) * np.uint64(2) + np.uint64(1)
         for batch in batches:
             rows = []
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
+            for doc_id, text, mark in zip(batch["doc_id"], batch["text"], batch["mark"]):
                 found = shingler.shingles(text)
                 if not len(found):
-                    rows.append((doc_id, None, 0, None))
+                    rows.append((doc_id, mark, None, 0, None))
                     continue
                 low = (found >> np.uint64(32)).astype(np.uint32)
                 least = np.full(trees * length, (1 << 32) - 1, np.uint32)
                 for i in range(0, len(low), 2048):
                     np.minimum(least, ((low[i:i + 2048, None] ^ masks) * factors).min(axis=0),
                                out=least)
-                prefix = ((least.reshape(trees, length).astype(np.uint64) + np.uint64(1))
-                          * mixers).sum(axis=1, dtype=np.uint64)
-                rows.append((doc_id, set_key(found), len(found), prefix.view(np.int64)))
-            yield pd.DataFrame(rows, columns=["doc_id", "set", "size", "prefixes"]
+                labels = ((least * np.uint32(0x9E3779B1)) >> np.uint32(24)).astype(np.uint8)
+                rows.append((doc_id, mark, set_key(found), len(found),
+                             labels.view(">i8").astype(np.int64)))
+            yield pd.DataFrame(rows, columns=["doc_id", "mark", "set", "size", "labels"]
                                ).astype({"doc_id": "Int64"})
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInPandas(
-        sign, "doc_id long, set binary, size long, prefixes array<long>")
+    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"),
+                       F.xxhash64("text").alias("mark")).mapInPandas(
+        sign, "doc_id long, mark long, set binary, size long, labels array<long>")
+
+
+def measured_recall(sets: DataFrame, threshold: float = THRESHOLD) -> list[float]:
+    """The share of similar sets that meet at each prefix length from 0 to DEEPEST.
+
+    About MEASURED_SETS sets, chosen by a hash, are held against all others. How alike two sets
+    are is read from all their labels. Each chosen set with partners has the same weight.
+    """
+    chosen = np.array([r["labels"] for r in bounded_sample(sets, MEASURED_SETS, "set")
+                       .select("labels").collect()], ">i8").reshape(-1, TREES)
+
+    def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        asked = chosen.view(np.uint8)
+        meets = np.zeros((len(asked), DEEPEST + 1), np.int64)
+        for batch in batches:
+            labels = np.array(batch["labels"].tolist(), ">i8").reshape(-1, TREES).view(np.uint8)
+            for i, own in enumerate(asked):
+                same = labels == own
+                n = np.count_nonzero(same, axis=1)
+                near = same[(n >= threshold * len(own)) & (n < len(own))]
+                if len(near):
+                    shared = np.logical_and.accumulate(near.reshape(-1, TREES, DEEPEST), axis=2)
+                    longest = shared.sum(axis=2).max(axis=1)
+                    meets[i] += (longest[:, None] >= np.arange(DEEPEST + 1)).sum(axis=0)
+        found = np.flatnonzero(meets[:, 0])
+        if len(found):
+            yield pd.DataFrame({"asked": found, "meets": list(meets[found])})
+
+    if not len(chosen):
+        return [1.0] * (DEEPEST + 1)
+    sums = (sets.select("labels").mapInPandas(measure, "asked long, meets array<long>")
+            .groupBy("asked").agg(*[F.sum(F.col("meets")[i]).alias(f"m{i}")
+                                    for i in range(DEEPEST + 1)]))
+    shares = sums.agg(*[F.avg(F.col(f"m{i}") / F.col("m0")) for i in range(DEEPEST + 1)]).first()
+    return [1.0 if share is None else share for share in shares]
+
+
+def matched_length(sets: DataFrame, threshold: float = THRESHOLD, recall: float = RECALL) -> int:
+    """The longest prefix that reaches the recall, both as expected and as measured."""
+    length, measured = prefix_length(threshold, recall=recall), measured_recall(sets, threshold)
+    while length > 1 and measured[length] < recall:
+        length -= 1
+    return length
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -116,7 +164,9 @@ def components(links: DataFrame) -> DataFrame:
     written table, so a lost executor costs one pass.
     """
     def nearest(pairs: DataFrame) -> DataFrame:
-        return pairs.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low"))
+        # Written first, so that Spark can split the many links of a hub when it joins them.
+        return materialize(pairs.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low")),
+                           "nearest")
 
     links = materialize(links.where("a <> b").select(
         F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links")
@@ -129,8 +179,9 @@ def components(links: DataFrame) -> DataFrame:
                 links.select("b", "b").distinct())
         before = state
         both = links.union(links.select("b", "a"))
-        large = (both.join(nearest(both), "a").where("b > a")
-                 .select(F.col("b").alias("a"), F.col("low").alias("b")).distinct())
+        large = materialize(both.join(nearest(both), "a").where("b > a")
+                            .select(F.col("b").alias("a"), F.col("low").alias("b")).distinct(),
+                            "links")
         low = nearest(large)
         links = materialize(
             large.join(low, "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
@@ -223,26 +274,40 @@ def similar_documents(docs: DataFrame, threshold: float = THRESHOLD) -> DataFram
     ``n_links`` (other rows within the threshold, exact copies included). Texts without words
     link to nothing. Repeated rows count as copies; an empty table gives no rows.
     """
-    signed = materialize(_sign(docs, TREES, prefix_length(threshold)), "shingle-sets")
+    signed = materialize(_sign(docs), "shingle-sets")
     sets = materialize(signed.where("set is not null").groupBy("set").agg(
         F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"),
-        F.first("size").alias("size"), F.first("prefixes").alias("prefixes")), "distinct-sets")
+        F.min(F.struct("doc_id", "mark")).alias("owner"),
+        F.first("size").alias("size"), F.first("labels").alias("labels")), "distinct-sets")
 
-    nodes = sets.select("set", F.posexplode("prefixes").alias("tree", "prefix"))
+    unmatched = 8 * (DEEPEST - matched_length(sets, threshold))
+    in_tree = F.posexplode(F.transform("labels", lambda x: F.shiftright(x, unmatched)))
+    nodes = sets.select("set", in_tree.alias("tree", "prefix"))
     meets = (nodes.groupBy("tree", "prefix").agg(F.min("set").alias("first"),
                                                  F.count("*").alias("n")).where("n > 1"))
     groups = materialize(components(
         nodes.join(meets, ["tree", "prefix"]).where(F.col("set") != F.col("first"))
         .select(F.col("set").alias("a"), F.col("first").alias("b"))), "candidates")
-    members = sets.drop("prefixes").join(groups, sets["set"] == groups["node"]).drop("node")
+    members = sets.join(groups, sets["set"] == groups["node"]).drop("node")
     blocks = members.groupBy("root").agg(F.greatest(
         F.ceil(F.sum("size") / BLOCK_SHINGLES), F.ceil(F.count("*") / BLOCK_SETS)).alias("blocks"))
-    placed = (members.join(blocks, "root")
-              .withColumn("block", F.pmod(F.xxhash64("set"), F.col("blocks")))
-              .withColumnRenamed("doc_id", "owner"))
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    dealt = (texts.join(placed, texts["doc_id"].eqNullSafe(placed["owner"]))
-             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    placed = materialize(members.join(blocks, "root")
+                         .withColumn("block", F.pmod(F.xxhash64("set"), F.col("blocks"))),
+                         "placed")
+
+    # Sets of a group in several blocks also go to the blocks of the sets that they meet.
+    spread = placed.where("blocks > 1").select("set", "block", in_tree.alias("tree", "prefix"))
+    across = materialize(spread.groupBy("tree", "prefix").agg(
+        F.collect_set("block").alias("others")).where(F.size("others") > 1), "shared-prefixes")
+    others = spread.join(across, ["tree", "prefix"]).groupBy("set").agg(
+        F.array_distinct(F.flatten(F.collect_set("others"))).alias("others"))
+    placed = placed.drop("labels").join(others, "set", "left").withColumn(
+        "others", F.array_union(F.array("block"), F.coalesce("others", F.array("block"))))
+    # The hash keeps rows without an id apart.
+    texts = docs.select(F.struct(F.col("doc_id").cast("long").alias("doc_id"),
+                                 F.xxhash64("text").alias("mark")).alias("owner"), "text")
+    dealt = (texts.join(placed, "owner")
+             .withColumn("other", F.explode("others"))
              .select(F.col("root").alias("group"), F.least("block", "other").alias("low"),
                      F.greatest("block", "other").alias("high"), "block", "set", "copies", "text")
              .repartition("group", "low", "high").sortWithinPartitions("group", "low", "high"))

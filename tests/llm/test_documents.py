@@ -19,6 +19,7 @@ from reelstats.llm import quality_rules as Q
 from reelstats.llm import source_mixing as M
 from reelstats.llm import tokens
 from reelstats.llm import training_order as T
+from reelstats.llm.common import table
 from reelstats.llm.fingerprints import (Fingerprint, compare_with_edits, edit_tail, follow_edit,
                                         paragraphs)
 from reelstats.llm.language_id import fit_languages, predict_language
@@ -187,6 +188,50 @@ def test_near_copies_in_the_same_upper_block(spark, monkeypatch):
     assert sorted(map(tuple, N.similar_documents(docs).collect())) == [(0, 0, 1), (1, 0, 1)]
 
 
+def test_links_of_a_whole_table_are_found(spark, monkeypatch):
+    monkeypatch.setattr(N, "BLOCK_SETS", 5)
+    docs = table(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"), "documents")
+    shingler = N.Shingler()
+    sets = {r["doc_id"]: set(shingler.shingles(r["text"]).tolist()) for r in docs.collect()}
+    uses = defaultdict(list)
+    for doc_id, found in sets.items():
+        for shingle in found:
+            uses[shingle].append(doc_id)
+    common = Counter((a, b) for ids in uses.values() for a in ids for b in ids if a != b)
+    links = Counter(a for (a, b), n in common.items() if n >= 0.8 * len(sets[a] | sets[b]))
+    got = {r["doc_id"]: r["n_links"] for r in N.similar_documents(docs).collect()}
+    assert got.keys() == sets.keys() and all(got[i] <= links[i] for i in got)
+    assert sum(got.values()) >= 0.99 * sum(links.values()) > 0
+
+
+def test_prefixes_shrink_until_the_measured_recall_is_reached(spark, monkeypatch):
+    docs = spark.createDataFrame([(k, f"{BODY} {prose(8)}") for k in range(60)],
+                                 "doc_id long, text string")
+    sets = N._sign(docs)
+    recall = N.measured_recall(sets)
+    assert recall[0] == 1 and recall == sorted(recall, reverse=True) and recall[8] > 0.9
+    assert N.measured_recall(sets.where("false")) == [1.0] * 9
+    monkeypatch.setattr(N, "measured_recall", lambda *_: [1, 1, 1, 1, 1, 0.999, 0.99, 0.9, 0.8])
+    assert N.matched_length(sets) == 5
+
+
+def test_a_chain_of_half_alike_texts_is_not_compared_with_itself(spark, monkeypatch):
+    monkeypatch.setattr(N, "BLOCK_SETS", 4)
+    words = [f"w{k}" for k in range(4000)]
+    docs = spark.createDataFrame([(k, " ".join(words[20 * k:20 * k + 100])) for k in range(190)],
+                                 "doc_id long, text string")
+    sent, compare = [], N._compare
+    monkeypatch.setattr(N, "_compare", lambda rows, t: sent.append(rows.count()) or compare(rows, t))
+    assert all(r["n_links"] == 0 for r in N.similar_documents(docs).collect())
+    assert sent[0] < 190 * 12
+
+
+def test_rows_without_an_id_are_told_apart_by_their_text(spark):
+    texts = [prose(60) for _ in range(5)]
+    docs = spark.createDataFrame([(None, t) for t in texts + texts[:2]], "doc_id long, text string")
+    assert sorted(r["n_links"] for r in N.similar_documents(docs).collect()) == [0, 0, 0, 1, 1, 1, 1]
+
+
 def test_budgets_flow_to_siblings_before_ancestors(spark):
     leaves = spark.createDataFrame(
         [("a", "x", "1", 100, 1.0), ("a", "x", "2", 1000, 1.0), ("a", "y", "1", 1000, 2.0),
