@@ -3,6 +3,9 @@
 An archive begins with a skippable frame that holds a compression dictionary, followed by one
 frame per record. Pages with the payload of another page are stored as revisit records, which
 name that page and hold no payload. The reader checks versions, headers, lengths and digests.
+
+Archives made elsewhere can be read too: their dictionary may be compressed itself, and they may
+hold records of any type. A table without rows gives no archives, and no archives no records.
 """
 
 from __future__ import annotations
@@ -28,6 +31,7 @@ from reelstats.session import materialize, new_path, ship_by_value
 ship_by_value(sys.modules[__name__])
 
 DICTIONARY_MAGIC = 0x184D2A5D
+FRAME_MAGIC = struct.pack("<I", zstandard.MAGIC_NUMBER)
 DICTIONARY_BYTES = 64_000
 SAMPLE_PAGES = 400
 SAMPLE_CHARS = 20_000
@@ -43,6 +47,13 @@ def digest(data: bytes) -> str:
     return b32encode(sha1(data).digest()).decode("ascii")
 
 
+def agrees(declared: str | None, data: bytes) -> bool:
+    """Whether data has the declared SHA-1, in base32 or hex; others can't be checked."""
+    method, _, value = (declared or "").partition(":")
+    return method.lower() != "sha1" or value.upper() in (digest(data),
+                                                         sha1(data).hexdigest().upper())
+
+
 def record_bytes(page_id: int | None, url: str | None, payload: bytes, date: str,
                  refers_to: int | None = None) -> bytes:
     """A response record, or a revisit record if ``refers_to`` names a page."""
@@ -73,7 +84,7 @@ class Record:
     def parse(cls, data: bytes) -> Record:
         """Read one whole record; raises ValueError where it breaks the format."""
         head, gap, rest = data.partition(b"\r\n\r\n")
-        version, *lines = head.decode("utf-8").split("\r\n")
+        version, *lines = head.decode("utf-8", "replace").split("\r\n")
         if not gap or not re.fullmatch(r"WARC/1\.\d", version):
             raise ValueError(f"not a WARC record: {version[:40]!r}")
         headers = {}
@@ -87,8 +98,7 @@ class Record:
         if len(rest) != int(headers["content-length"]) + 4 or rest[-4:] != b"\r\n\r\n":
             raise ValueError(f"{headers['warc-record-id']}: wrong length")
         record = cls(headers, rest[:-4])
-        expected = headers.get("warc-block-digest")
-        if expected and expected != f"sha1:{digest(record.block)}":
+        if not agrees(headers.get("warc-block-digest"), record.block):
             raise ValueError(f"{headers['warc-record-id']}: wrong block digest")
         return record
 
@@ -98,15 +108,29 @@ class Record:
         return int(number[1]) if number else None
 
     def row(self) -> tuple:
-        """The record as a row of RECORD; a revisit's payload is null, its length is known."""
-        head, _, payload = self.block.partition(b"\r\n\r\n")
-        length = int(re.search(rb"\r\nContent-Length: *(\d+)", head, re.I)[1])
-        kind, name = self.headers["warc-type"], self.headers["warc-payload-digest"]
-        if kind == "response" and (len(payload), f"sha1:{digest(payload)}") != (length, name):
-            raise ValueError(f"{self.headers['warc-record-id']}: wrong payload")
+        """The record as a row of RECORD.
+
+        The payload is what follows the HTTP headers, or the whole block of a record without
+        any. A revisit's payload is null; its length is what its HTTP headers say, or null.
+        """
+        head, payload, told = b"", self.block, self.headers.get("warc-payload-digest")
+        if self.headers.get("content-type", "").lower().startswith("application/http"):
+            head, _, payload = self.block.partition(b"\r\n\r\n")
+        stated = re.search(rb"\r\nContent-Length: *(\d+)", head, re.I)
+        kind, length = self.headers["warc-type"], int(stated[1]) if stated else None
+        if kind == "revisit":
+            payload = None
+        else:
+            # Crawlers store encoded or cut payloads beside the length and digest of whole ones.
+            whole = (b"\r\ntransfer-encoding:" not in head.lower()
+                     and "warc-truncated" not in self.headers)
+            if kind == "response" and whole and (length not in (None, len(payload))
+                                                 or not agrees(told, payload)):
+                raise ValueError(f"{self.headers['warc-record-id']}: wrong payload")
+            length, told = len(payload), told or f"sha1:{digest(payload)}"
         return (self._page(self.headers["warc-record-id"]), self.headers.get("warc-target-uri"),
                 kind, self._page(self.headers.get("warc-refers-to")), length,
-                name.removeprefix("sha1:"), payload if kind == "response" else None)
+                told and told.removeprefix("sha1:"), payload)
 
 
 def read_records(source: BinaryIO) -> Iterator[Record]:
@@ -119,7 +143,10 @@ def read_records(source: BinaryIO) -> Iterator[Record]:
             if not more:
                 raise ValueError("the archive ends within its dictionary")
             data += more
-        dictionary, data = zstandard.ZstdCompressionDict(data[8:size + 8]), data[size + 8:]
+        known, data = data[8:size + 8], data[size + 8:]
+        if known.startswith(FRAME_MAGIC):
+            known = zstandard.ZstdDecompressor().decompressobj().decompress(known)
+        dictionary = zstandard.ZstdCompressionDict(known)
     reader = zstandard.ZstdDecompressor(dict_data=dictionary)
     while data := data or source.read(READ_BYTES):
         frame, parts = reader.decompressobj(), []
@@ -212,7 +239,8 @@ def read_archives(archives: DataFrame, folder: str, payloads: bool = True) -> Da
                 yield as_frame(rows, names)
 
     def as_frame(rows: list[tuple], names: list[str]) -> pd.DataFrame:
-        return pd.DataFrame(rows, columns=names).astype({"page_id": "Int64", "refers_to": "Int64"})
+        return pd.DataFrame(rows, columns=names).astype(
+            {"page_id": "Int64", "refers_to": "Int64", "payload_bytes": "Int64"})
 
     tasks = max(archives.count(), 1)
     return archives.repartition(tasks).mapInPandas(read, RECORD)

@@ -105,3 +105,48 @@ def test_damaged_archives_are_refused():
                           (zstandard.compress(b"WARC/1.1\r\nA: b\r\n\r\n\r\n\r\n"), "missing")):
         with pytest.raises(ValueError, match=message):
             list(W.read_records(io.BytesIO(data)))
+
+
+def foreign(kind, content_type, block, **headers):
+    lines = {"WARC-Type": kind, "WARC-Record-ID": "<urn:uuid:1>", "WARC-Date": "2024-01-01T00:00:00Z",
+             "Content-Type": content_type, "Content-Length": len(block)}
+    lines |= {name.replace("_", "-"): value for name, value in headers.items()}
+    return ("WARC/1.0\r\n" + "".join(f"{k}: {v}\r\n" for k, v in lines.items())
+            + "\r\n").encode() + block + b"\r\n\r\n"
+
+
+def test_archives_made_elsewhere_are_read(spark, scratch):
+    import struct
+
+    import zstandard
+    known = zstandard.train_dictionary(2000, [f"WARC/1.0 record {k} of many".encode() * 9
+                                              for k in range(300)])
+    http = "application/http; msgtype=response"
+    records = [foreign("warcinfo", "application/warc-fields", b"software: x"),
+               foreign("request", "application/http; msgtype=request", b"GET / HTTP/1.1\r\n\r\n"),
+               foreign("response", http, b"HTTP/1.1 200 OK\r\nA: b\r\n\r\nbody"),
+               foreign("response", http, b"HTTP/1.1 200 OK\r\nTransfer-Encoding: chunked\r\n\r\n4\r\nbody",
+                       WARC_Payload_Digest=f"sha1:{W.digest(b'body')}"),
+               foreign("revisit", http, b"HTTP/1.1 304 Not Modified\r\n\r\n",
+                       WARC_Block_Digest="sha256:other"),
+               foreign("resource", "text/plain", b"text")]
+    packer = zstandard.ZstdCompressor(dict_data=known)
+    packed = zstandard.compress(known.as_bytes())
+    with open(f"{scratch}/a.warc.zst", "wb") as out:
+        out.write(struct.pack("<II", W.DICTIONARY_MAGIC, len(packed)) + packed)
+        out.write(b"".join(map(packer.compress, records)))
+    paths = spark.createDataFrame([(f"{scratch}/a.warc.zst",)], "path string")
+    rows = W.read_archives(paths, scratch).collect()
+    assert [(r["record_type"], r["payload_bytes"], r["payload"]) for r in rows] == [
+        ("warcinfo", 11, b"software: x"), ("request", 0, b""), ("response", 4, b"body"),
+        ("response", 7, b"4\r\nbody"), ("revisit", None, None), ("resource", 4, b"text")]
+    assert rows[2]["payload_digest"] == W.digest(b"body")
+
+
+def test_empty_tables_and_very_long_pages_are_archived(spark, pages, scratch):
+    none = W.write_archives(pages.where("false"), scratch, "2024-01-01T00:00:00Z")
+    assert W.read_archives(none, scratch).count() == 0
+    page = spark.createDataFrame([(1, "u", "<p>long é" * 1_000_000)],
+                                 "page_id long, url string, html string")
+    row = W.read_archives(W.write_archives(page, scratch, "2024-01-01T00:00:00Z"), scratch).first()
+    assert row["payload"] == b"<p>long \xc3\xa9" * 1_000_000
