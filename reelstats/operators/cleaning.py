@@ -9,6 +9,12 @@ from reelstats.functions.ratings import on_grid, timestamp_ok
 from reelstats.functions.titles import title_year
 
 
+def valid_ratings(ratings: DataFrame) -> DataFrame:
+    """Rows with both keys, a rating on the half-star grid and an accepted timestamp."""
+    return ratings.where(F.col("userId").isNotNull() & F.col("movieId").isNotNull()
+                         & on_grid("rating") & timestamp_ok("timestamp"))
+
+
 def clean_ratings(ratings: DataFrame) -> DataFrame:
     """One valid current rating per (userId, movieId).
 
@@ -17,11 +23,8 @@ def clean_ratings(ratings: DataFrame) -> DataFrame:
     rating. The winner is packed into one bigint (timestamp * 16 + stars * 2) so the
     reduction is a plain hash aggregate with map-side combining, which also absorbs hot keys.
     """
-    valid = ratings.where(
-        F.col("userId").isNotNull() & F.col("movieId").isNotNull()
-        & on_grid("rating") & timestamp_ok("timestamp"))
     packed = F.col("timestamp") * 16 + (F.col("rating") * 2).cast("bigint")
-    best = valid.groupBy("userId", "movieId").agg(F.max(packed).alias("_packed"))
+    best = valid_ratings(ratings).groupBy("userId", "movieId").agg(F.max(packed).alias("_packed"))
     return best.select(
         "userId", "movieId",
         (F.pmod(F.col("_packed"), F.lit(16)) / 2.0).alias("rating"),

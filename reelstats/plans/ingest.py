@@ -10,6 +10,8 @@ from reelstats.functions.titles import title_year as year_of
 from reelstats.operators import cleaning as C
 from reelstats.operators import enrich as N
 from reelstats.operators import file_ingest as FI
+from reelstats.operators import history as H
+from reelstats.operators import same_movies as SM
 from reelstats.operators import upsert as U
 from reelstats.plans import stages
 from reelstats.plans.stages import store_folder
@@ -19,6 +21,7 @@ from reelstats.sources import lines as L
 from reelstats.sources import raw_files as R
 from reelstats.sources import tables as T
 from reelstats.sources.parts import PartTable
+from reelstats.sources.snapshots import SnapshotTable
 
 
 # ---- raw ratings and catalogue -------------------------------------------------------
@@ -251,6 +254,34 @@ def upsert_movies(spark: SparkSession, base_dir: str, store_dir: str | None = No
     return table.read()
 
 
+def rating_history(spark: SparkSession, base_dir: str, store_dir: str | None = None
+                   ) -> DataFrame:
+    """Every rating a user ever gave a movie, with the period it held.
+
+    New rating lines are merged into the stored history in ``store_dir``. The ratings table as
+    it was at any moment is the rows that were valid then; ``valid_to`` is null for current ones.
+    """
+    table = PartTable(spark, store_dir or store_folder(spark, base_dir, "history-parts"), U.PAIR)
+    table.start(lambda: H.first_history(T.ratings(spark, base_dir)))
+    lines = ingest_rating_lines(spark, base_dir)
+    table.merge(lambda stored: H.history_changes(stored, lines), H.apply_changes)
+    return table.read().select("userId", "movieId", "rating",
+                               F.col("timestamp").alias("valid_from"), "valid_to")
+
+
+def merge_duplicate_movies(spark: SparkSession, base_dir: str, store_dir: str | None = None
+                           ) -> DataFrame:
+    """The cleaned ratings with movies that are listed under several ids brought under one.
+
+    Writes the merged ids, each with the id kept, and the ratings as tables in ``store_dir``.
+    """
+    root = store_dir or store_folder(spark, base_dir, "one-id-per-movie")
+    same = materialize(SM.same_movies(T.movies(spark, base_dir)), "same-movies")
+    SnapshotTable(spark, f"{root}/ids").commit(same.where("movieId <> kept_id"))
+    merged = SM.under_one_id(stages.clean(spark, base_dir), same)
+    return spark.read.parquet(SnapshotTable(spark, f"{root}/ratings").commit(merged)["snapshot"])
+
+
 def refresh_analysis_table(spark: SparkSession, base_dir: str, store_dir: str | None = None
                            ) -> DataFrame:
     """Bring the stored enriched ratings up to date with new rating and catalogue lines.

@@ -15,8 +15,9 @@ from reelstats.operators import split as S
 from reelstats.operators.backtest import yearly_backtest as backtest
 from reelstats.operators.cleaning import one_row_per_movie
 from reelstats.plans import stages
-from reelstats.plans.ingest import ingest_rating_lines
+from reelstats.plans.ingest import ingest_rating_lines, upsert_movies, upsert_ratings
 from reelstats.session import materialize, new_path
+from reelstats.sources import lines as L
 from reelstats.sources import tables as T
 from reelstats.sources.snapshots import SnapshotTable
 
@@ -259,24 +260,92 @@ def yearly_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
     return backtest(rows, stages.FINAL_LAMBDA, materialize=materialize)
 
 
-def top_recommendations(spark: SparkSession, base_dir: str, k: int = LIST_LENGTH,
-                        store_dir: str | None = None) -> DataFrame:
-    """The ``k`` movies that the final model rates highest of those a user has not rated.
+def promote_retrained_model(spark: SparkSession, base_dir: str, store_dir: str | None = None
+                            ) -> DataFrame:
+    """Fit the final model on the ratings before and after an update; keep the better one.
 
-    Without the user's own effect the order of movies is the same for everyone; ties go to the
-    smaller movieId. The lists are committed to ``store_dir`` as the current recommendations.
+    Both are tested on the newest drops of rating lines, where a key without ratings has no
+    effect. The model with the lower error, on a tie the current one, is written to ``store_dir``.
     """
-    fitted = stages.full_model(spark, base_dir)
+    items = materialize(upsert_movies(spark, base_dir).select(
+        "movieId", "genres", title_year("title").alias("year")), "items")
+    test = materialize(L.rating_rows(T.read_table(spark, base_dir, "rating_drops"))
+                       .select("userId", "movieId", "rating").join(items, "movieId", "left"),
+                       "newest-ratings")
+    chain = E.Chain("final", stages.FINAL_LAMBDA, E.REGULARIZED_ADDED_BACK)
+    effects = E.EFFECTS[:stages.FINAL_DEPTH]
+    error = F.col("rating")
+    for effect, _ in effects:
+        error = error - F.coalesce(E.b_col(effect, "final"), F.lit(0.0))
+    fits, rows = {}, []
+    for name, ratings in (("current", stages.clean(spark, base_dir)),
+                          ("retrained", upsert_ratings(spark, base_dir))):
+        fitted = fits[name] = E.fit_effect_chains(ratings.join(items, "movieId", "left"), [chain],
+                                                  effects, materialize=materialize)
+        miss = error - F.lit(fitted.mu)
+        n_train = fitted.tables[0].agg(F.sum("n")).first()[0]
+        rows.append((name, n_train, *E.attach_all(test, fitted).agg(
+            F.count(F.lit(1)), F.sqrt(F.avg(miss * miss))).first()))
+    better = rows[0][3] is not None and rows[1][3] < rows[0][3]
+    promoted = "retrained" if better else "current"
+    SnapshotTable(spark, store_dir or stages.store_folder(spark, base_dir, "promoted-model")).commit(
+        E.model_rows(fits[promoted], "final"), ("effect",))
+    return spark.createDataFrame(
+        [(*row, row[0] == promoted) for row in rows],
+        "model string, n_train long, n_test long, rmse double, promoted boolean")
+
+
+def _ranked_movies(spark: SparkSession, base_dir: str, fitted: E.FittedEffects) -> DataFrame:
+    """Movies the model was fitted on, with their ``place`` in the order of their effects."""
     catalogue = materialize(one_row_per_movie(T.movies(spark, base_dir)).select(
         "movieId", "title", "genres", title_year("title").alias("year")), "catalogue")
-    item, user, genres, year = fitted.tables
+    item, _, genres, year = fitted.tables
     rated = item.select(F.col("k_item").alias("movieId"), F.col("b_item__final").alias("b_item"))
     scored = E.attach_effect(E.attach_effect(rated.join(catalogue, "movieId", "left"),
                                              "genres", "genres", genres), "year", "year", year)
     score = F.col("b_item") + F.col("b_genres__final") + F.col("b_year__final")
-    items = materialize(R.in_order(
+    return materialize(R.in_order(
         scored.select("movieId", "title", score.alias("score"), F.round(score, 6).alias("rounded")),
         [F.col("rounded").desc(), F.col("movieId")], "place", materialize), "ranked-movies")
+
+
+def recommendation_quality(spark: SparkSession, base_dir: str, k: int = LIST_LENGTH,
+                           liked_from: float = 4.0) -> DataFrame:
+    """How many movies that users later liked are in their lists, by model and by popularity.
+
+    Lists are made from the development rows alone. A movie counts as liked if a validation row
+    gives it ``liked_from`` stars or more; users without such a row are left out.
+    """
+    known = stages.side(spark, base_dir, "train", "test").select("userId", "movieId")
+    liked = materialize(stages.side(spark, base_dir, "validation")
+                        .where(F.col("rating") >= liked_from).select("userId", "movieId"), "liked")
+    users = materialize(
+        liked.groupBy("userId").agg(F.count(F.lit(1)).alias("n_liked")).join(
+            known.groupBy("userId").agg(F.count(F.lit(1)).alias("n")), "userId", "left")
+        .fillna(0, ["n"]), "users")
+    popular = R.in_order(known.groupBy("movieId").agg(F.count(F.lit(1)).alias("ratings")),
+                         [F.col("ratings").desc(), F.col("movieId")], "place", materialize)
+    n_users = users.count()
+    out = None
+    for name, items in (("model", _ranked_movies(spark, base_dir,
+                                                 stages.final_model(spark, base_dir))),
+                        ("popular", materialize(popular, "popular-movies"))):
+        found = (R.best_unrated(known, items, users, k).join(items.select("place", "movieId"), "place")
+                 .join(liked, ["userId", "movieId"]).join(users, "userId"))
+        part = R.hits_by_length(found, n_users, k).select(F.lit(name).alias("list"), "*")
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+def top_recommendations(spark: SparkSession, base_dir: str, k: int = LIST_LENGTH,
+                        store_dir: str | None = None) -> DataFrame:
+    """The ``k`` movies that the final model rates highest of those a user has not rated.
+
+    Without the user's own effect the order of movies is the same for everyone; ties go to the
+    smaller movieId. The lists are committed to ``store_dir`` as the current recommendations.
+    """
+    fitted = stages.full_model(spark, base_dir)
+    items, user = _ranked_movies(spark, base_dir, fitted), fitted.tables[1]
     users = user.select(F.col("k_user").alias("userId"), "n", F.col("b_user__final").alias("b_user"))
     lists = (R.best_unrated(stages.enriched(spark, base_dir), items, users, k)
              .join(items, "place").join(users, "userId")

@@ -655,6 +655,82 @@ SELECT f.*, CASE WHEN e.userId IS NULL THEN 'new'
 FROM fresh f LEFT JOIN enriched e ON e.userId = f.userId AND e.movieId = f.movieId"""
 
 
+RATING_HISTORY_SQL = "WITH " + RATING_LINES_CTE + """,
+moments AS (
+  SELECT userId, movieId, "timestamp" AS t, rating, 1 AS new, file, line_no FROM new_rows
+  UNION ALL
+  SELECT userId, movieId, "timestamp", rating, 0, '', 0 FROM ratings
+  WHERE userId IS NOT NULL AND movieId IS NOT NULL AND "timestamp" BETWEEN 1 AND 4102444799
+    AND rating BETWEEN 0.5 AND 5 AND rating * 2 = floor(rating * 2)),
+kept AS (
+  SELECT *, row_number() OVER (PARTITION BY userId, movieId, t
+                               ORDER BY new DESC, file DESC, line_no DESC, rating DESC) AS rn
+  FROM moments)
+SELECT userId, movieId, rating, t AS valid_from,
+       lead(t) OVER (PARTITION BY userId, movieId ORDER BY t) AS valid_to
+FROM kept WHERE rn = 1"""
+
+MERGE_DUPLICATE_MOVIES_SQL = "WITH " + CLEAN_CTE + "," + ITEMS_CTE + f""",
+named AS (SELECT movieId, trim(title, ' ') AS name FROM items WHERE movieId IS NOT NULL),
+kept AS (
+  SELECT movieId, min(movieId) OVER (PARTITION BY name) AS kept_id FROM named
+  WHERE {YEAR_EXPR.format(t="name")} IS NOT NULL)
+SELECT userId, kept_id AS movieId, rating, "timestamp", source_id FROM (
+  SELECT *, row_number() OVER (PARTITION BY userId, kept_id
+                               ORDER BY "timestamp" DESC, rating DESC, source_id) AS rn
+  FROM (SELECT c.userId, coalesce(k.kept_id, c.movieId) AS kept_id, c.rating, c."timestamp",
+               c.movieId AS source_id
+        FROM clean c LEFT JOIN kept k ON k.movieId = c.movieId))
+WHERE rn = 1"""
+
+
+def _promotion_sql(ratings: str) -> str:
+    """Size and error on the rating drops of the final model, fitted on the named ratings."""
+    error = "rating - m" + "".join(f" - coalesce(x_{e}.b, 0)" for e, _ in EFFECT_ORDER[:4])
+    joins = " ".join(f"LEFT JOIN e_{e} x_{e} ON t.{key} IS NOT DISTINCT FROM x_{e}.k"
+                     for e, key in EFFECT_ORDER[:4])
+    return "WITH " + CLEAN_CTE + f""",
+upserted AS ({UPSERT_RATINGS_SQL}),
+catalogue AS ({UPSERT_MOVIES_SQL}),
+known AS (SELECT movieId, genres, {YEAR_EXPR.format(t="title")} AS year FROM catalogue),
+fitted AS (SELECT r.*, genres, year FROM {ratings} r LEFT JOIN known k ON k.movieId = r.movieId),
+""" + _fit_sql("fitted", "SELECT CAST(5.0 AS DOUBLE) AS lam", REGULARIZED_SIGNS, 4) + "," + \
+        RATING_LINES_CTE.replace("FROM rating_lines", "FROM rating_drops") + f""",
+t AS (SELECT r.*, genres, year FROM new_rows r LEFT JOIN known k ON k.movieId = r.movieId)
+SELECT (SELECT count(*) FROM fitted) AS n_train, count(*) AS n_test,
+       sqrt(avg(({error}) ** 2)) AS rmse FROM t CROSS JOIN mu {joins}"""
+
+
+PROMOTE_RETRAINED_MODEL_SQL = f"""
+WITH a AS ({_promotion_sql("clean")}), b AS ({_promotion_sql("upserted")})
+SELECT 'current' AS model, a.*, coalesce(a.rmse <= b.rmse, true) AS promoted FROM a, b
+UNION ALL SELECT 'retrained', b.*, coalesce(b.rmse < a.rmse, false) FROM a, b"""
+
+RECOMMENDATION_QUALITY_SQL = "WITH " + SPLIT_CTE + ",\n" + FINAL_FIT + """,
+developed AS (SELECT * FROM nested WHERE split <> 'validation'),
+liked AS (SELECT userId, movieId, count(*) OVER (PARTITION BY userId) AS n_liked
+          FROM nested WHERE split = 'validation' AND rating >= 4),
+places AS (
+  SELECT 'model' AS list, m.movieId, round(i.b + g.b + y.b, 6) AS score
+  FROM (SELECT DISTINCT movieId, genres, year FROM developed) m
+  JOIN e_item i ON i.k = m.movieId JOIN e_genres g ON g.k IS NOT DISTINCT FROM m.genres
+  JOIN e_year y ON y.k IS NOT DISTINCT FROM m.year
+  UNION ALL SELECT 'popular', movieId, count(*) FROM developed GROUP BY movieId),
+ranked AS (
+  SELECT list, u.userId, p.movieId,
+         row_number() OVER (PARTITION BY list, u.userId ORDER BY score DESC, p.movieId) AS rank
+  FROM (SELECT DISTINCT userId FROM liked) u CROSS JOIN places p
+  WHERE NOT EXISTS (SELECT 1 FROM developed d WHERE d.userId = u.userId AND d.movieId = p.movieId)),
+hits AS (SELECT r.list, r.rank, l.n_liked FROM ranked r
+         JOIN liked l ON l.userId = r.userId AND l.movieId = r.movieId),
+n AS (SELECT count(DISTINCT userId) AS n_users FROM liked)
+SELECT l.list, CAST(k AS INTEGER) AS k, n_users, count(h.rank) AS hits,
+       count(h.rank) / nullif(k * n_users, 0) AS precision,
+       coalesce(sum(1 / h.n_liked), 0) / nullif(n_users, 0) AS recall
+FROM (SELECT unnest(['model', 'popular']) AS list) l CROSS JOIN range(1, 11) s(k) CROSS JOIN n
+LEFT JOIN hits h ON h.list = l.list AND h.rank <= k GROUP BY l.list, k, n_users"""
+
+
 def all_twins() -> dict[str, str]:
     """Every twin by job name."""
     return {
@@ -714,6 +790,10 @@ def all_twins() -> dict[str, str]:
         "rmse_by_item_support": RMSE_BY_ITEM_SUPPORT_SQL,
         "rmse_by_user_support": RMSE_BY_USER_SUPPORT_SQL,
         "score_new_lines": SCORE_NEW_LINES_SQL,
+        "promote_retrained_model": PROMOTE_RETRAINED_MODEL_SQL,
+        "recommendation_quality": RECOMMENDATION_QUALITY_SQL,
+        "rating_history": RATING_HISTORY_SQL,
+        "merge_duplicate_movies": MERGE_DUPLICATE_MOVIES_SQL,
         "refresh_analysis_table": REFRESH_ANALYSIS_TABLE_SQL,
         "top_recommendations": TOP_RECOMMENDATIONS_SQL,
         "similar_movies": SIMILAR_MOVIES_SQL,

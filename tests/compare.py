@@ -7,7 +7,7 @@ import math
 import duckdb
 import pandas as pd
 
-TABLES = ["ratings", "movies", "rating_lines", "movie_lines"]
+TABLES = ["ratings", "movies", "rating_lines", "rating_drops", "movie_lines"]
 
 
 def duckdb_result(base_dir: str, sql: str) -> pd.DataFrame:
