@@ -12,13 +12,13 @@ carried together as *chains*: each chain owns one residual column and one effect
 so one grouped aggregation per effect fits every chain at once, and one scoring pass
 scores every chain at every depth.
 
-Scale notes: item and user effect tables grow with the data and are joined by key, letting
-Spark choose broadcast or sort-merge from their size; a hot movie is absorbed by the
-partial aggregation and by adaptive skew-join splitting. Year, week, weekday and hour
-tables are bounded by their domains (at most about eleven thousand rows) and are
-broadcast. Each effect table is written before the next stage. After the item and user
-stages the training rows are pre-aggregated once by the remaining keys, so the later stages
-read a compact table instead of the ratings.
+Scale notes: item and user effect tables grow with the data; they are broadcast up to a
+bounded size and joined by key beyond it, where a hot movie is absorbed by adaptive skew-join
+splitting. Year, week, weekday and hour tables are bounded by their domains (at most about
+eleven thousand rows) and are broadcast. Each effect table is written before the next stage.
+Rows are only ever shuffled as they are, never with a column for each chain. After the item and
+user stages the training rows are reduced once to sums per value of each remaining key and
+counts per pair of values, from which the later effects follow.
 """
 
 from __future__ import annotations
@@ -28,6 +28,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelstats.session import broadcast_if_small
+
 # (effect name, key column) in fitting order.
 EFFECTS = [("item", "movieId"), ("user", "userId"), ("genres", "genres"), ("year", "year"),
            ("week", "week"), ("wday", "wday"), ("hour", "hour")]
@@ -102,51 +104,77 @@ def fit_effect_chains(train: DataFrame, chains: list, effects=EFFECTS, rating: s
     """Fit ``effects`` in order on ``train`` for every chain at once.
 
     After the first ``group_after`` effects (item and user, whose keys are as fine as the
-    rows), the training rows are pre-aggregated once to one row per combination of the
-    remaining keys, holding the row count and each chain's residual sum. Every later
-    residual differs from that residual only by effects of those keys, so the remaining
-    effects are fitted exactly from the compact table: the per-stage cost follows the
-    number of key combinations, not the number of ratings.
+    rows), each chain's residuals are summed once per value of every remaining key. Every later
+    residual differs from those only by effects of the remaining keys, and how often two of
+    their values meet is counted once too, so the remaining effects are fitted exactly from
+    these two small tables.
 
     ``materialize(df, kind)`` writes a frame and returns the written table; it cuts lineage
     after every stage so that the plan stays linear in the number of stages.
     """
-    materialize = materialize or _identity
+    write = materialize or _identity
     if mu is None:
         mu = train.agg(F.avg(rating)).first()[0]
         if mu is None:
             raise ValueError("cannot fit effects on an empty training set")
     mu = float(mu)
-    keys = [k for _, k in effects]
-    rows = train.select(*dict.fromkeys(keys), rating)
-    grouped = False
+    rows = train.select(*dict.fromkeys(k for _, k in effects), rating)
+    base, later = effects[:group_after], effects[group_after:]
     tables = []
-    for stage, (effect, key) in enumerate(effects):
-        if grouped:
-            later = effects[group_after:stage]
-            sums = [F.sum(F.col(f"_r_{c.name}") + F.col("_n") * _signed(c, later))
-                    .alias(f"_s_{c.name}") for c in chains]
-            agg = rows.groupBy(key).agg(F.sum("_n").alias("n"), *sums)
-        else:
-            sums = [F.sum(_residual(rating, mu, effects[:stage], c)).alias(f"_s_{c.name}")
-                    for c in chains]
-            agg = rows.groupBy(key).agg(F.count(F.lit(1)).alias("n"), *sums)
-        table = agg.select(
-            F.col(key).alias(key_col(effect)), F.col("n").cast("bigint").alias("n"),
-            *[(F.col(f"_s_{c.name}") / (F.col("n") + F.lit(float(c.lam))))
-              .alias(b_col(effect, c.name)) for c in chains])
-        table = materialize(table, f"effect-{effect}")
+
+    def add(effect: str, key: str, agg: DataFrame) -> None:
+        table = write(agg.select(
+            F.col(key).alias(key_col(effect)), F.col("_n").cast("bigint").alias("n"),
+            *[(F.col(f"_r_{c.name}") / (F.col("_n") + F.lit(float(c.lam))))
+              .alias(b_col(effect, c.name)) for c in chains]), f"effect-{effect}")
+        if materialize is not None and effect not in BOUNDED_EFFECTS:
+            table = broadcast_if_small(table, 8 * (len(chains) + 4))
         tables.append(table)
-        if stage + 1 < len(effects):
-            rows = attach_effect(rows, effect, key, table)
-            if not grouped and stage + 1 == group_after:
-                rest = list(dict.fromkeys(k for _, k in effects[group_after:]))
-                base = effects[:group_after]
-                rows = materialize(rows.groupBy(*rest).agg(
-                    F.count(F.lit(1)).alias("_n"),
-                    *[F.sum(_residual(rating, mu, base, c)).alias(f"_r_{c.name}")
-                      for c in chains]), "train-groups")
-                grouped = True
+
+    def with_base(df: DataFrame, n_effects: int) -> DataFrame:
+        # The largest table, that of the users, comes first: it meets rows that are still narrow.
+        for (effect, key), table in reversed(list(zip(base[:n_effects], tables))):
+            df = attach_effect(df, effect, key, table)
+        return df
+
+    def sums(prior: list) -> list:
+        return [F.count(F.lit(1)).alias("_n"), *[F.sum(_residual(rating, mu, prior, c))
+                                                 .alias(f"_r_{c.name}") for c in chains]]
+
+    for i, (effect, key) in enumerate(base):
+        # Dealt out by key first, the rows of a key meet before they have a sum for each chain.
+        dealt = rows.select(*dict.fromkeys(k for _, k in base[:i + 1]), rating)
+        dealt = dealt.hint("rebalance", key) if i else dealt
+        add(effect, key, with_base(dealt, i).groupBy(key).agg(*sums(base[:i])))
+    if not later:
+        return FittedEffects(mu=mu, effects=list(effects), chains=list(chains), tables=tables)
+
+    keys = list(dict.fromkeys(k for _, k in later))
+    pairs = [[a, b] for i, a in enumerate(keys) for b in keys[i + 1:]]
+    which = F.grouping_id().alias("_set")
+    totals = write(with_base(rows, len(base)).groupingSets([[k] for k in keys], *keys)
+                   .agg(which, *sums(base)), "train-sums")
+    meets = write(rows.groupingSets(pairs, *keys).agg(which, F.count(F.lit(1)).alias("_n")),
+                  "train-pairs") if pairs else None
+
+    def grouped_by(table: DataFrame, *wanted: str) -> DataFrame:
+        # Keys that a row is not grouped by set their bit, the last key's being the lowest.
+        return table.where(F.col("_set") == sum(
+            1 << i for i, k in enumerate(reversed(keys)) if k not in wanted))
+
+    for i, (effect, key) in enumerate(later):
+        own = grouped_by(totals, key)
+        parts = own.select(key, "_n", *[f"_r_{c.name}" for c in chains])
+        for j, (other, other_key) in enumerate(later[:i]):
+            met = own if other_key == key else grouped_by(meets, key, other_key)
+            met = attach_effect(met.select(*dict.fromkeys((key, other_key)), "_n"),
+                                other, other_key, tables[len(base) + j])
+            parts = parts.unionByName(met.select(
+                key, F.lit(0).cast("bigint").alias("_n"),
+                *[(F.col("_n") * _signed(c, [(other, other_key)])).alias(f"_r_{c.name}")
+                  for c in chains]))
+        add(effect, key, parts.groupBy(key).agg(*[
+            F.sum(c).alias(c) for c in parts.columns if c != key]))
     return FittedEffects(mu=mu, effects=list(effects), chains=list(chains), tables=tables)
 
 

@@ -179,6 +179,23 @@ def test_residual_signs(spark, lam, added_back, expected):
     assert got == pytest.approx(expected, abs=1e-6)
 
 
+def test_later_effects_are_fitted_from_few_rows(spark):
+    # No two rows share all their later keys, but each key has few values.
+    train = spark.range(8000).selectExpr(
+        "id % 50 as movieId", "id % 40 as userId", "string(id % 5) as genres",
+        "int(id / 5) % 8 as year", "int(id / 40) % 50 as week", "int(id % 7) as wday",
+        "int(id % 24) as hour", "id % 10 / 2 as rating")
+    assert train.select("genres", "year", "week", "wday", "hour").distinct().count() == 8000
+    written = []
+
+    def write(df, kind):
+        written.append((kind, df.count()))
+        return df
+
+    E.fit_effect_chains(train, [E.Chain("c")], materialize=write)
+    assert len(written) > 7 and max(n for _, n in written) < 4000, written
+
+
 def test_regularized_at_zero_equals_plain_prefix(spark):
     train = spark.createDataFrame(SIGN_ROWS, SIGN_SCHEMA)
     chains = [E.Chain("plain", 0.0, E.PLAIN_ADDED_BACK),
