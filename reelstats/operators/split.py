@@ -20,7 +20,13 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelstats.session import broadcast_if_small
+
 QUANTILES = [0.0, 0.25, 0.5, 0.75, 1.0]
+# Hex digits of stored key prefixes: enough buckets for tables of billions of rows.
+STORED_DIGITS = 4
+# About the size in memory of a key and its flag.
+KEY_BYTES = 32
 
 
 def split_key(salt: str, keys=("userId", "movieId", "timestamp"), outcome: str = "rating"
@@ -31,6 +37,11 @@ def split_key(salt: str, keys=("userId", "movieId", "timestamp"), outcome: str =
     return F.md5(F.concat_ws(":", *parts))
 
 
+def key_start(key: Column, digits: int) -> Column:
+    """The first hex digits of a key as a number, in the same order."""
+    return F.conv(F.substring(key, 1, digits), 16, 10).cast("bigint")
+
+
 def quantile_breaks(df: DataFrame, outcome: str = "rating") -> tuple[list[float], int]:
     """Sorted distinct quantile breaks of ``outcome`` (at most five) and the row count.
 
@@ -59,7 +70,7 @@ def stratum_of(value: Column, breaks: list[float]) -> Column:
 
 def _prefix_length(n_rows: int) -> int:
     # About sqrt(n) buckets: 16^L >= sqrt(n).
-    return max(1, min(16, math.ceil(math.log2(max(n_rows, 2)) / 8)))
+    return max(1, min(15, math.ceil(math.log2(max(n_rows, 2)) / 8)))
 
 
 def _lookup(values: dict) -> Column:
@@ -74,18 +85,20 @@ def _lookup(values: dict) -> Column:
 
 def stratified_split(df: DataFrame, p: float = 0.1, salt: str = "1:outer",
                      outcome: str = "rating",
-                     keys=("userId", "movieId", "timestamp")) -> DataFrame:
+                     keys=("userId", "movieId", "timestamp"), start: str | None = None
+                     ) -> DataFrame:
     """``df`` plus ``stratum`` (1 = lowest) and ``held_out`` for an exact seeded draw.
 
-    Each stratum of n rows has exactly ceil(p * n) held-out rows (p as a double). Two
-    small driver-side results steer the plan: the quantile breaks with the row count, and
-    one (last full prefix, crossing prefix, room) triple per stratum.
+    Each stratum of n rows has exactly ceil(p * n) held-out rows (p as a double). Three
+    small driver-side results steer the plan: the quantile breaks with the row count, one
+    (last full prefix, crossing prefix, room) triple per stratum, and its last held-out key.
+    ``start`` names a column that has the keys' first digits already, as ``key_start`` gives
+    them; whole keys are then made for the crossing buckets only.
     """
     breaks, n_rows = quantile_breaks(df, outcome)
-    prefix_len = _prefix_length(n_rows)
-    keyed = df.withColumns({"stratum": stratum_of(F.col(outcome), breaks),
-                            "_key": split_key(salt, keys, outcome)}) \
-        .withColumn("_prefix", F.substring("_key", 1, prefix_len))
+    key = split_key(salt, keys, outcome)
+    prefix = F.col(start) if start else key_start(key, _prefix_length(n_rows))
+    keyed = df.withColumns({"stratum": stratum_of(F.col(outcome), breaks), "_prefix": prefix})
 
     buckets = keyed.groupBy("stratum", "_prefix").agg(F.count(F.lit(1)).alias("_n"))
     by_prefix = Window.partitionBy("stratum").orderBy("_prefix")
@@ -118,9 +131,20 @@ def stratified_split(df: DataFrame, p: float = 0.1, salt: str = "1:outer",
     cross_expr = F.coalesce(F.col("_prefix") == crossing, F.lit(False))
     room_expr = room.cast("bigint")
     cols = df.columns + ["stratum", "held_out"]
+    crossers = keyed.where(cross_expr)
+    by_key = Window.partitionBy("stratum").orderBy("_key")
+    # The last key that is held out in each stratum, and the first that is not.
+    edge = (crossers.select("stratum", key.alias("_key"), room_expr.alias("_room"))
+            .withColumn("_past", F.row_number().over(by_key) - F.col("_room"))
+            .where(F.col("_past").isin(0, 1)).select("stratum", "_past", "_key").collect())
+    last = {r["stratum"]: r["_key"] for r in edge if r["_past"] == 0}
+    if all(last[r["stratum"]] < r["_key"] for r in edge if r["_past"] == 1):
+        within = F.coalesce(key <= _lookup(last), F.lit(False))
+        return keyed.withColumn("held_out", held_expr | (cross_expr & within)).select(*cols)
+    # Equal rows have equal keys; where the quota ends between them, they are counted off.
     rest = keyed.where(~cross_expr).withColumn("held_out", held_expr)
-    order = [F.col("_key")] + [F.col(k) for k in keys] + [F.col(outcome)]
-    cross_rows = keyed.where(cross_expr).withColumn(
+    order = [key] + [F.col(k) for k in keys] + [F.col(outcome)]
+    cross_rows = crossers.withColumn(
         "held_out", F.row_number().over(Window.partitionBy("stratum").orderBy(*order))
         <= room_expr)
     return rest.select(*cols).unionByName(cross_rows.select(*cols))
@@ -132,27 +156,24 @@ def repair_cold_start(flagged: DataFrame, user: str = "userId", item: str = "mov
 
     Membership is judged against the kept rows before any row moves. Adds ``moved`` and the
     reason columns ``_user_cold`` and ``_item_cold``; ``held_out`` is the repaired flag.
-    Kept keys are reduced to distinct values before they meet the held-out rows. With
-    ``materialize(df, kind)`` they are written first, so that Spark can split the held-out
-    rows of a hot movie in the join.
+    All items, but of the many users only those whose every row is held out, meet the rows. With
+    ``materialize(df, kind)`` they are written first; small tables are then broadcast, and in the
+    join with a large one Spark can split the rows of a hot movie.
     """
-    kept = flagged.where(~F.col("held_out"))
-    kept_users = kept.select(user).distinct().withColumn("_user_seen", F.lit(True))
-    kept_items = kept.select(item).distinct().withColumn("_item_seen", F.lit(True))
-    if materialize is not None:
-        kept_users = materialize(kept_users, "kept-users")
-        kept_items = materialize(kept_items, "kept-items")
-    held = (flagged.where(F.col("held_out"))
-            .join(kept_users, user, "left").join(kept_items, item, "left")
-            .withColumns({"_user_cold": F.col("_user_seen").isNull(),
-                          "_item_cold": F.col("_item_seen").isNull()})
-            .drop("_user_seen", "_item_seen"))
-    held = held.withColumns({
-        "moved": F.col("_user_cold") | F.col("_item_cold"),
-        "held_out": ~(F.col("_user_cold") | F.col("_item_cold"))})
-    kept = kept.withColumns({"moved": F.lit(False), "_user_cold": F.lit(False),
-                             "_item_cold": F.lit(False)})
-    return kept.unionByName(held.select(*kept.columns))
+    rows = flagged
+    for key, name in ((user, "_user_cold"), (item, "_item_cold")):
+        cold = flagged.groupBy(key).agg(F.bool_and("held_out").alias(name))
+        if key == user:
+            cold = cold.where(name)
+        if materialize is not None:
+            cold = broadcast_if_small(materialize(cold, "cold-keys"), KEY_BYTES)
+        # Null keys match no kept row.
+        rows = rows.join(cold, key, "left").withColumn(name, F.col("held_out") & (
+            F.coalesce(name, F.lit(False)) | F.col(key).isNull()))
+    moved = F.col("_user_cold") | F.col("_item_cold")
+    kept = [c for c in flagged.columns if c != "held_out"]
+    return rows.select(*kept, (F.col("held_out") & ~moved).alias("held_out"),
+                       moved.alias("moved"), "_user_cold", "_item_cold")
 
 
 def cold_reason(user_cold: Column, item_cold: Column) -> Column:
@@ -167,33 +188,28 @@ def nested_split(enriched: DataFrame, p: float = 0.1, outer_salt: str = "1:outer
     Returns the input columns plus ``split`` ('train', 'test' or 'validation') and the
     repair bookkeeping columns ``outer_reason`` and ``inner_reason``: 'user', 'movie' or
     'both' when the repair at that level moved the row back, else null. ``materialize``
-    writes the outer result between the draws so the inner draw does not recompute it.
+    writes the rows once with the first digits of both draws' keys; all else is then told from
+    that table, without hashing the rows again.
     """
     cols = enriched.columns
-
-    def draw(df: DataFrame, salt: str, kind: str) -> DataFrame:
-        # The repair reads the draw three times (kept users, kept items, held rows);
-        # a written draw is read back column-pruned instead of re-hashing every row.
-        flagged = stratified_split(df, p, salt)
-        return materialize(flagged, kind) if materialize is not None else flagged
-
-    outer = repair_cold_start(draw(enriched, outer_salt, "outer-draw"), materialize=materialize)
-    outer = outer.select(*cols, "held_out", F.when(F.col("moved"), cold_reason(
-        F.col("_user_cold"), F.col("_item_cold"))).alias("outer_reason"))
+    keyed = enriched.withColumns({
+        "_outer": key_start(split_key(outer_salt), STORED_DIGITS).cast("int"),
+        "_inner": key_start(split_key(inner_salt), STORED_DIGITS).cast("int")})
     if materialize is not None:
-        outer = materialize(outer, "outer-split")
+        keyed = materialize(keyed, "split-keys")
+    reason = F.when(F.col("moved"), cold_reason(F.col("_user_cold"), F.col("_item_cold")))
+    outer = repair_cold_start(stratified_split(keyed, p, outer_salt, start="_outer"),
+                              materialize=materialize)
+    outer = outer.select(*cols, "_inner", "held_out", reason.alias("outer_reason"))
     validation = outer.where(F.col("held_out")).select(
         *cols, F.lit("validation").alias("split"), "outer_reason",
         F.lit(None).cast("string").alias("inner_reason"))
-    development = outer.where(~F.col("held_out")).select(*cols, "outer_reason")
-    inner = repair_cold_start(draw(development, inner_salt, "inner-draw"),
+    development = outer.where(~F.col("held_out")).drop("held_out")
+    inner = repair_cold_start(stratified_split(development, p, inner_salt, start="_inner"),
                               materialize=materialize)
     inner = inner.select(
-        *cols,
-        F.when(F.col("held_out"), "test").otherwise("train").alias("split"),
-        "outer_reason",
-        F.when(F.col("moved"), cold_reason(F.col("_user_cold"), F.col("_item_cold")))
-        .alias("inner_reason"))
+        *cols, F.when(F.col("held_out"), "test").otherwise("train").alias("split"),
+        "outer_reason", reason.alias("inner_reason"))
     return inner.unionByName(validation)
 
 

@@ -11,7 +11,8 @@ from reelstats.functions.titles import title_year
 from reelstats.operators import effects as E
 from reelstats.operators import explore as X
 from reelstats.operators.histogram import histogram
-from reelstats.operators.split import repair_cold_start, split_summary, stratified_split
+from reelstats.operators.split import (nested_split, repair_cold_start, split_summary,
+                                       stratified_split)
 from reelstats.sources.lines import parse_movie_lines, parse_rating_lines
 
 
@@ -120,6 +121,26 @@ def test_stratum_quotas_are_exact(spark):
         assert r.h == -(-r.n // 10)
 
 
+def test_quota_may_end_between_equal_rows(spark):
+    df = spark.createDataFrame([(1, 2, 3, 4.0)] * 10,
+                               "userId long, movieId long, timestamp long, rating double")
+    flagged = stratified_split(df, 0.25)
+    assert flagged.count() == 10 and flagged.where("held_out").count() == 3
+
+
+def test_nested_split_writes_the_rows_once(spark):
+    rows = spark.range(3000).selectExpr("id % 60 as userId", "id % 70 as movieId", "id as timestamp",
+                                        "id % 10 / 2 as rating")
+    written = []
+
+    def write(df, kind):
+        written.append(df.count())
+        return df
+
+    nested_split(rows, materialize=write)
+    assert sum(n > 1000 for n in written) == 1, written
+
+
 def test_distinct_counts_count_null_genres_once(spark):
     df = spark.createDataFrame([(1, 1, "a"), (2, 1, None), (3, 2, None)],
                                "userId bigint, movieId bigint, genres string")
