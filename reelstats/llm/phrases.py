@@ -321,62 +321,88 @@ def candidates(docs: DataFrame, min_count: int) -> DataFrame:
         once, ", ".join(f"{name} {kind}" for name, kind in EDGE.items()))
 
 
-def build_trie(parent: np.ndarray, word: np.ndarray, phrase: np.ndarray) -> dict:
-    """A double-array trie: a state's children by word lie at its base plus the word's number.
+def fit_rows(number: np.ndarray, first: np.ndarray, sizes: np.ndarray, width: int
+             ) -> tuple[np.ndarray, np.ndarray]:
+    """Lay rows of numbers below ``width`` over each other so that no two share a cell.
 
-    States with several children go first, each to the first place found where all fit. A single
-    child fits everywhere, so these then fill the gaps together.
+    Returns the base of each row and the cell of each number. Large rows go first. Rows of like
+    size are tried together at random bases, and there is more room after every eighth try. A row
+    of one number fits everywhere, so these then fill the gaps.
     """
-    words = np.unique(word)
-    number = np.searchsorted(words, word)
-    order = np.lexsort((number, parent))
-    parent, number, phrase = parent[order], number[order], phrase[order]
-    owners, first, sizes = np.unique(parent, return_index=True, return_counts=True)
-    room = 2 * len(words) + 2 * len(parent) + 2
-    used = np.zeros(room, bool)
+    rng = np.random.default_rng(0)
+    used = np.zeros(width + 1, bool)
     used[0] = True
-    # Bases start at the number of words, so that no single child needs a negative one.
-    place = np.zeros(len(parent), np.int64)
-    base_of = np.zeros(len(owners), np.int64)
-    low = 1
-    for i in np.argsort(-sizes, kind="stable"):
-        if sizes[i] == 1:
-            break
-        children = number[first[i]:first[i] + sizes[i]]
-        while used[low]:
-            low += 1
-        base = low - children[0]
+    cell, base_of = np.zeros(len(number), np.int64), np.zeros(len(sizes), np.int64)
+    most = width
+    while most > 1:
+        left = np.flatnonzero((sizes > max(most // 2, 1)) & (sizes <= most))
         tries = 0
-        while base + children[-1] >= len(used) or used[base + children].any():
+        while len(left):
+            n = sizes[left]
+            if tries % 8 == 0:
+                used = np.append(used, np.zeros(n.sum() + width, bool))
             tries += 1
-            base += 1 if tries < 50 else tries
-            if base + children[-1] >= len(used):
-                used = np.append(used, np.zeros(len(used), bool))
-        used[base + children] = True
-        base_of[i] = base
-        place[first[i]:first[i] + sizes[i]] = base + children
+            row = np.repeat(np.arange(len(left)), n)
+            at = np.arange(len(row)) + np.repeat(first[left] - np.cumsum(n) + n, n)
+            base = rng.integers(0, len(used) - width, len(left), endpoint=True)
+            to = base[row] + number[at]
+            taken = np.ones(len(to), bool)
+            taken[np.unique(to, return_index=True)[1]] = False
+            fits = np.bincount(row, taken | used[to], len(left)) == 0
+            here = fits[row]
+            used[to[here]] = True
+            cell[at[here]] = to[here]
+            base_of[left[fits]] = base[fits]
+            left = left[~fits]
+        most //= 2
     alone = np.flatnonzero(sizes == 1)
-    if (~used).sum() < len(alone):
-        used = np.append(used, np.zeros(len(alone), bool))
+    used = np.append(used, np.zeros(max(len(alone) - int((~used).sum()), 0), bool))
     free = np.flatnonzero(~used)[:len(alone)]
-    place[first[alone]] = free
+    cell[first[alone]] = free
     base_of[alone] = free - number[first[alone]]
-    size = max(int(place.max(initial=0)) + 1, 1)
-    state_of = dict(zip(phrase.tolist(), place.tolist()))
-    base, check = np.full(size, size, np.int64), np.full(size, -1, np.int64)
-    owner_state = np.array([state_of.get(p, 0) for p in owners.tolist()], np.int64)
-    base[owner_state] = base_of
-    check[place] = np.repeat(owner_state, sizes)
+    return base_of, cell
+
+
+def build_trie(parent: np.ndarray, word: np.ndarray, phrase: np.ndarray) -> dict:
+    """A double-array trie: a state's children lie at its base plus their number.
+
+    A word's number is read in two halves with a state between them. So no state has more children
+    than about the root of the number of words, and all find a place quickly.
+    """
+    words = np.unique(word)
+    number = np.searchsorted(words, word)
+    bits = (len(words).bit_length() + 1) // 2
+    # Nodes are the phrases by hash, then the root, then the states between two halves.
+    order = np.argsort(phrase)
+    number, phrase, root = number[order], phrase[order], len(phrase)
+    above = np.where(parent[order] == 0, root, np.searchsorted(phrase, parent[order]))
+    halves, between = np.unique((above << bits) + (number >> bits), return_inverse=True)
+    nodes = root + 1 + np.arange(len(halves))
+    owner = np.concatenate((halves >> bits, nodes[between]))
+    half = np.concatenate((halves, number)) & ((1 << bits) - 1)
+    child = np.concatenate((nodes, np.arange(root)))
+    order = np.argsort(owner, kind="stable")
+    owner, half, child = owner[order], half[order], child[order]
+    owners, first, sizes = np.unique(owner, return_index=True, return_counts=True)
+    base_of, cell = fit_rows(half, first, sizes, 1 << bits)
+    size = int(cell.max(initial=0)) + 1
+    state = np.zeros(root + 1 + len(halves), np.int64)
+    state[child] = cell
+    base, check = np.full(size, size, np.int32), np.full(size, -2, np.int32)
+    base[state[owners]] = base_of
+    check[cell] = state[owner]
     names = np.zeros(size, np.uint64)
-    names[place] = phrase
-    return {"words": words, "base": base, "check": check, "phrase": names}
+    names[state[:root]] = phrase
+    return {"words": words, "bits": bits, "base": base, "check": check, "phrase": names}
 
 
 def step(trie: dict, state: np.ndarray, number: np.ndarray) -> np.ndarray:
     """Move every state by its word; -1 where the trie has no such phrase."""
-    to = trie["base"][state] + number
-    to[(to < 0) | (to >= len(trie["base"]))] = 0
-    return np.where(trie["check"][to] == state, to, -1)
+    for half in (number >> trie["bits"], number & ((1 << trie["bits"]) - 1)):
+        to = trie["base"][state] + half
+        to[(to < 0) | (to >= len(trie["base"]))] = 0
+        state = np.where(trie["check"][to] == state, to, -1)
+    return state
 
 
 def trie_counts(docs: DataFrame, edges: DataFrame) -> DataFrame:
@@ -404,7 +430,7 @@ def trie_counts(docs: DataFrame, edges: DataFrame) -> DataFrame:
                 for _ in range(MAX_WORDS):
                     state = step(trie, state, number[at])
                     at, state = at[state >= 0], state[state >= 0]
-                    counts[:] += np.bincount(state, minlength=len(counts))
+                    np.add.at(counts, state, 1)
                     more = w["follows"][at]
                     at, state = at[more] + 1, state[more]
                     at, state = at[known[at]], state[known[at]]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -85,3 +86,19 @@ def test_trie_follows_its_phrases_only():
         to = step(trie, np.full(len(words), state_of[p]), np.arange(len(trie["words"])))
         got = {int(w): int(trie["phrase"][t]) for w, t in zip(trie["words"], to) if t >= 0}
         assert got == {w: x for q, w, x in edges if q == p}
+
+
+def test_trie_with_many_common_words_is_built_quickly():
+    rng = np.random.default_rng(1)
+    words = np.unique(rng.integers(1, 1 << 62, 20_000).astype(np.uint64))
+    first, second = (len(words) * rng.random((2, 200_000)) ** 3).astype(np.int64)
+    pairs = np.unique(first * len(words) + second)
+    first, second = words[pairs // len(words)], words[pairs % len(words)]
+    phrase = np.arange(1, len(pairs) + 1, dtype=np.uint64) << np.uint64(62 - 20)
+    began = time.monotonic()
+    trie = build_trie(np.concatenate((np.zeros(len(words), np.uint64), first)),
+                      np.concatenate((words, second)), np.concatenate((words, phrase)))
+    assert time.monotonic() - began < 15
+    state = step(trie, np.zeros(len(first), np.int64), np.searchsorted(trie["words"], first))
+    state = step(trie, state, np.searchsorted(trie["words"], second))
+    assert (trie["phrase"][state] == phrase).all()
