@@ -47,7 +47,7 @@ def split(spark: SparkSession, base_dir: str) -> DataFrame:
     """The nested split, written partitioned by ``split`` so each side is read alone."""
     return stage(spark, base_dir, "split", RATINGS_MOVIES,
                  lambda: nested_split(enriched(spark, base_dir), materialize=materialize),
-                 partition_by=("split",), values=("train", "test", "validation"))
+                 partition_by=("split",), n_parts=3)
 
 
 def side(spark: SparkSession, base_dir: str, *names: str) -> DataFrame:

@@ -7,7 +7,7 @@ import pytest
 from reelstats.operators import backfitting as BF
 from reelstats.operators import effects as E
 from reelstats.operators import factorization as MF
-from reelstats.session import materialize, stage
+from reelstats.session import OPEN_FILES, materialize, stage
 from reelstats.sources.snapshots import SnapshotTable
 from reelstats.streaming import rating_streams as RS
 
@@ -95,3 +95,19 @@ def test_two_writers_never_share_a_commit_number(spark, scratch):
     two.commits = lambda: []  # has not seen the other's commit
     records = [t.commit(spark.range(1)) for t in (one, two)]
     assert [r["seq"] for r in records] == [1, 2]
+
+
+def test_parts_of_a_stage_are_written_in_one_pass(spark, scratch):
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    rows = spark.range(90).selectExpr("id", "elt(1 + id % 3, 'a', 'b', 'c') AS part")
+    written = stage(spark, scratch, "parts", (), lambda: rows.mapInPandas(
+        count, rows.schema), partition_by=("part",), n_parts=3)
+    assert seen.value == 90
+    assert sorted(map(tuple, written.collect())) == sorted(map(tuple, rows.collect()))
+    assert spark.conf.get(OPEN_FILES) == "0"
