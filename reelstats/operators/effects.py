@@ -16,7 +16,8 @@ Scale notes: item and user effect tables grow with the data; they are broadcast
 bounded size and joined by key beyond it, where a hot movie is absorbed by adaptive skew-join
 splitting. Year, week, weekday and hour tables are bounded by their domains (at most about
 eleven thousand rows) and are broadcast. Each effect table is written before the next stage.
-Rows are only ever shuffled as they are, never with a column for each chain. After the item and
+Rows are only ever shuffled as they are, never with a column for each chain. All chains share the
+sum and count of an item, which are sent to the rows in place of its effects. After the item and
 user stages the training rows are reduced once to sums per value of each remaining key and
 counts per pair of values, from which the later effects follow.
 """
@@ -122,30 +123,50 @@ def fit_effect_chains(train: DataFrame, chains: list, effects=EFFECTS, rating: s
     base, later = effects[:group_after], effects[group_after:]
     tables = []
 
+    def effect_columns(effect: str, chain_sums: list) -> list:
+        return [(r / (F.col("_n") + F.lit(float(c.lam)))).alias(b_col(effect, c.name))
+                for c, r in zip(chains, chain_sums)]
+
+    def small(effect: str, table: DataFrame, n_columns: int) -> DataFrame:
+        if materialize is None or effect in BOUNDED_EFFECTS:
+            return table
+        return broadcast_if_small(table, 8 * (n_columns + 4))
+
     def add(effect: str, key: str, agg: DataFrame) -> None:
         table = write(agg.select(
             F.col(key).alias(key_col(effect)), F.col("_n").cast("bigint").alias("n"),
-            *[(F.col(f"_r_{c.name}") / (F.col("_n") + F.lit(float(c.lam))))
-              .alias(b_col(effect, c.name)) for c in chains]), f"effect-{effect}")
-        if materialize is not None and effect not in BOUNDED_EFFECTS:
-            table = broadcast_if_small(table, 8 * (len(chains) + 4))
-        tables.append(table)
+            *effect_columns(effect, [F.col(f"_r_{c.name}") for c in chains])), f"effect-{effect}")
+        tables.append(small(effect, table, len(chains)))
 
     def with_base(df: DataFrame, n_effects: int) -> DataFrame:
         # The largest table, that of the users, comes first: it meets rows that are still narrow.
-        for (effect, key), table in reversed(list(zip(base[:n_effects], tables))):
+        for (effect, key), table in reversed(list(zip(base[1:n_effects], tables[1:]))):
             df = attach_effect(df, effect, key, table)
-        return df
+        if n_effects:
+            df = attach_effect(df, first, first_key, sent_sums)
+            df = df.withColumns(dict(zip([b_col(first, c.name) for c in chains],
+                                         effect_columns(first, [F.col("_r")] * len(chains)))))
+        return df.drop("_n", "_r")
 
     def sums(prior: list) -> list:
         return [F.count(F.lit(1)).alias("_n"), *[F.sum(_residual(rating, mu, prior, c))
                                                  .alias(f"_r_{c.name}") for c in chains]]
 
-    for i, (effect, key) in enumerate(base):
-        # Dealt out by key first, the rows of a key meet before they have a sum for each chain.
+    # No effect comes before the first, so its sums are the same in every chain.
+    first, first_key = base[0]
+    first_sums = write(rows.groupBy(F.col(first_key).alias(key_col(first))).agg(
+        F.count(F.lit(1)).alias("_n"), F.sum(F.col(rating) - F.lit(mu)).alias("_r")),
+        f"effect-{first}")
+    sent_sums = small(first, first_sums, 1)
+    # Scoring joins the effects of a few chains at a time.
+    tables.append(small(first, first_sums.select(
+        key_col(first), F.col("_n").alias("n"),
+        *effect_columns(first, [F.col("_r")] * len(chains))), min(len(chains), CHAINS_PER_PASS)))
+    for i, (effect, key) in enumerate(base[1:], start=1):
+        # Dealt out by key, the rows of a key meet before they have a sum for each chain.
         dealt = rows.select(*dict.fromkeys(k for _, k in base[:i + 1]), rating)
-        dealt = dealt.hint("rebalance", key) if i else dealt
-        add(effect, key, with_base(dealt, i).groupBy(key).agg(*sums(base[:i])))
+        add(effect, key, with_base(dealt.hint("rebalance", key), i)
+            .groupBy(key).agg(*sums(base[:i])))
     if not later:
         return FittedEffects(mu=mu, effects=list(effects), chains=list(chains), tables=tables)
 
@@ -236,7 +257,9 @@ def _score_pass(test: DataFrame, fitted: FittedEffects, chains: list, rating: st
     keys = [k for _, k in fitted.effects]
     wanted = {b_col(e, c.name) for e, _ in fitted.effects for c in chains}
     rows = test.select(*dict.fromkeys(keys), rating)
-    for (effect, key), table in zip(fitted.effects, fitted.tables):
+    # Users, the largest table, come before movies: they meet rows that are still narrow.
+    for (effect, key), table in sorted(zip(fitted.effects, fitted.tables),
+                                       key=lambda e: e[0][0] != "user"):
         keep = [key_col(effect), "n"] + [c for c in table.columns if c in wanted]
         rows = attach_effect(rows, effect, key, table.select(*keep))
     n_effects = len(fitted.effects)

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import Row
 from pyspark.sql import functions as F
 
+from reelstats import session
 from reelstats.functions.calendar import hour_of_day, week_block, weekday
 from reelstats.functions.titles import title_year
 from reelstats.operators import effects as E
@@ -217,6 +218,22 @@ def test_later_effects_are_fitted_from_few_rows(spark):
     assert len(written) > 7 and max(n for _, n in written) < 4000, written
 
 
+def test_many_fits_need_no_more_memory_for_movies_than_one(spark, monkeypatch):
+    # Room for the sum and count of 50 movies, but not for their effects in twelve fits.
+    monkeypatch.setattr(session, "BROADCAST_BYTES", 50 * 8 * 6)
+    train = spark.range(2000).selectExpr("id % 50 as movieId", "id % 400 as userId",
+                                         "id % 10 / 2 as rating")
+    joins = {}
+
+    def write(df, kind):
+        df.collect()
+        joins[kind] = df._jdf.queryExecution().optimizedPlan().toString()
+        return df
+
+    E.fit_effect_chains(train, E.sweep_chains(), E.EFFECTS[:2], materialize=write)
+    assert "strategy=broadcast" in joins["effect-user"]
+
+
 def test_regularized_at_zero_equals_plain_prefix(spark):
     train = spark.createDataFrame(SIGN_ROWS, SIGN_SCHEMA)
     chains = [E.Chain("plain", 0.0, E.PLAIN_ADDED_BACK),
