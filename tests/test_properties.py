@@ -14,6 +14,7 @@ from reelstats.operators import upsert as U
 from reelstats.operators.smoothing import loess_fit
 from reelstats.operators.split import nested_split, stratified_split
 from reelstats.plans import exploration, ingest, modelling, stages
+from reelstats.session import materialize
 
 
 def test_approx_distinct_counts_within_five_percent(spark, tiny_dir):
@@ -98,6 +99,26 @@ def test_joint_effects_fixed_point_law(spark):
         assert abs(bi[movie] - expected) < 1e-8
 
 
+def test_joint_effects_join_ratings_where_they_are(spark):
+    # Spark alone would shuffle the ratings for tables beyond a byte.
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1")
+    steps = []
+
+    def write(df, kind):
+        if kind == "joint-step":
+            steps.append(df._jdf.queryExecution().optimizedPlan().toString())
+        return materialize(df, kind)
+
+    train = spark.range(600).selectExpr("id % 40 as userId", "id % 30 as movieId",
+                                        "id % 7 / 2 as rating")
+    try:
+        BF.backfit_item_user(train, 5.0, materialize=write)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert steps and all(plan.count("strategy=broadcast") == 2 for plan in steps)
+
+
 def test_loess_reproduces_a_quadratic():
     x = np.arange(0, 30, dtype=float)
     y = 2.0 - 0.3 * x + 0.05 * x * x
