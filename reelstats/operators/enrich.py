@@ -46,10 +46,12 @@ def enrich_ratings(clean: DataFrame, movies: DataFrame, materialize=None) -> Dat
     ``materialize(df, kind)`` the reduced catalogue is written first. Up to about a million
     movies it is then broadcast, and the ratings stay where they are. Beyond that, Spark splits a
     movie with very many ratings only where it joins tables as they were shuffled.
+    Further columns of ``clean`` come last.
     """
     items = one_row_per_movie(movies).select(
         "movieId", "title", "genres", title_year("title").alias("year"))
     if materialize is not None:
         items = broadcast_if_small(materialize(items, "items"), MOVIE_BYTES)
     joined = clean.join(items, "movieId", "left")
-    return with_time_features(joined).select(*ENRICHED_COLUMNS)
+    further = [c for c in clean.columns if c not in ENRICHED_COLUMNS]
+    return with_time_features(joined).select(*ENRICHED_COLUMNS, *further)

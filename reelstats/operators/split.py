@@ -23,8 +23,9 @@ from pyspark.sql import functions as F
 from reelstats.session import broadcast_if_small
 
 QUANTILES = [0.0, 0.25, 0.5, 0.75, 1.0]
-# Hex digits of stored key prefixes: enough buckets for tables of billions of rows.
-STORED_DIGITS = 4
+# Hex digits of stored key prefixes: enough buckets for tables of billions of rows, and few enough
+# for a task to count its rows by them in memory.
+STORED_DIGITS = 3
 # About the size in memory of a key and its flag.
 KEY_BYTES = 32
 
@@ -38,8 +39,17 @@ def split_key(salt: str, keys=("userId", "movieId", "timestamp"), outcome: str =
 
 
 def key_start(key: Column, digits: int) -> Column:
-    """The first hex digits of a key as a number, in the same order."""
-    return F.conv(F.substring(key, 1, digits), 16, 10).cast("bigint")
+    """The first hex digits of a key, in the order of the keys."""
+    return F.substring(key, 1, digits)
+
+
+def with_key_starts(df: DataFrame, **salts: str) -> DataFrame:
+    """``df`` with a column for each salt, named as given, of how the rows' keys start.
+
+    Written once with the rows, these columns spare each later pass of a draw the hashing.
+    """
+    return df.withColumns({name: key_start(split_key(salt), STORED_DIGITS)
+                           for name, salt in salts.items()})
 
 
 def quantile_breaks(df: DataFrame, outcome: str = "rating") -> tuple[list[float], int]:
@@ -151,16 +161,18 @@ def stratified_split(df: DataFrame, p: float = 0.1, salt: str = "1:outer",
 
 
 def repair_cold_start(flagged: DataFrame, user: str = "userId", item: str = "movieId",
-                      materialize=None) -> DataFrame:
+                      materialize=None, rows: DataFrame | None = None) -> DataFrame:
     """Move held-out rows whose user or item has no kept row back to the kept side.
 
     Membership is judged against the kept rows before any row moves. Adds ``moved`` and the
     reason columns ``_user_cold`` and ``_item_cold``; ``held_out`` is the repaired flag.
+    ``rows`` are those of ``flagged`` to return, by default all. As only held-out rows can move,
+    these are enough where the others are at hand.
     All items, but of the many users only those whose every row is held out, meet the rows. With
     ``materialize(df, kind)`` they are written first; small tables are then broadcast, and in the
     join with a large one Spark can split the rows of a hot movie.
     """
-    rows = flagged
+    rows = flagged if rows is None else rows
     for key, name in ((user, "_user_cold"), (item, "_item_cold")):
         cold = flagged.groupBy(key).agg(F.bool_and("held_out").alias(name))
         if key == user:
@@ -181,7 +193,26 @@ def cold_reason(user_cold: Column, item_cold: Column) -> Column:
             .when(item_cold, "movie"))
 
 
-def nested_split(enriched: DataFrame, p: float = 0.1, outer_salt: str = "1:outer",
+def _draw(rows: DataFrame, p: float, salt: str, start: str, level: str, materialize
+          ) -> tuple[DataFrame, DataFrame]:
+    """The rows that stay after a draw and its repair, and those held out.
+
+    Both have ``<level>_reason``, which says why a repair moved the row back, else null. Only
+    held-out rows meet the cold keys, and the few that move back are written.
+    """
+    flagged = stratified_split(rows, p, salt, start=start).drop("stratum")
+    repaired = repair_cold_start(flagged, materialize=materialize, rows=flagged.where("held_out"))
+    reason = f"{level}_reason"
+    moved = repaired.where("moved").select(
+        *rows.columns, cold_reason(F.col("_user_cold"), F.col("_item_cold")).alias(reason))
+    if materialize is not None:
+        moved = materialize(moved, "moved-rows")
+    none = F.lit(None).cast("string").alias(reason)
+    stay = flagged.where(~F.col("held_out")).select(*rows.columns, none).unionByName(moved)
+    return stay, repaired.where("held_out").select(*rows.columns, none)
+
+
+def nested_split(rated: DataFrame, p: float = 0.1, outer_salt: str = "1:outer",
                  inner_salt: str = "1:inner", materialize=None) -> DataFrame:
     """Split into train, test and validation: two draws, each followed by a repair.
 
@@ -189,28 +220,19 @@ def nested_split(enriched: DataFrame, p: float = 0.1, outer_salt: str = "1:outer
     repair bookkeeping columns ``outer_reason`` and ``inner_reason``: 'user', 'movie' or
     'both' when the repair at that level moved the row back, else null. ``materialize``
     writes the rows once with the first digits of both draws' keys; all else is then told from
-    that table, without hashing the rows again.
+    that table, without hashing the rows again. Columns that follow from these are cheaper to add
+    to the result.
     """
-    cols = enriched.columns
-    keyed = enriched.withColumns({
-        "_outer": key_start(split_key(outer_salt), STORED_DIGITS).cast("int"),
-        "_inner": key_start(split_key(inner_salt), STORED_DIGITS).cast("int")})
+    keyed = with_key_starts(rated, _outer=outer_salt, _inner=inner_salt)
     if materialize is not None:
         keyed = materialize(keyed, "split-keys")
-    reason = F.when(F.col("moved"), cold_reason(F.col("_user_cold"), F.col("_item_cold")))
-    outer = repair_cold_start(stratified_split(keyed, p, outer_salt, start="_outer"),
-                              materialize=materialize)
-    outer = outer.select(*cols, "_inner", "held_out", reason.alias("outer_reason"))
-    validation = outer.where(F.col("held_out")).select(
-        *cols, F.lit("validation").alias("split"), "outer_reason",
-        F.lit(None).cast("string").alias("inner_reason"))
-    development = outer.where(~F.col("held_out")).drop("held_out")
-    inner = repair_cold_start(stratified_split(development, p, inner_salt, start="_inner"),
-                              materialize=materialize)
-    inner = inner.select(
-        *cols, F.when(F.col("held_out"), "test").otherwise("train").alias("split"),
-        "outer_reason", reason.alias("inner_reason"))
-    return inner.unionByName(validation)
+    development, validation = _draw(keyed, p, outer_salt, "_outer", "outer", materialize)
+    train, test = _draw(development, p, inner_salt, "_inner", "inner", materialize)
+    parts = [part.select(*rated.columns, F.lit(name).alias("split"), "outer_reason", reason)
+             for name, part, reason in (
+                 ("train", train, "inner_reason"), ("test", test, "inner_reason"),
+                 ("validation", validation, F.lit(None).cast("string").alias("inner_reason")))]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
 def cold_rows(split_df: DataFrame) -> DataFrame:

@@ -44,9 +44,14 @@ def enriched(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def split(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The nested split, written partitioned by ``split`` so each side is read alone."""
+    """The nested split, written partitioned by ``split`` so each side is read alone.
+
+    The draws go by the ratings alone, so these are split first and enriched as they are written.
+    """
     return stage(spark, base_dir, "split", RATINGS_MOVIES,
-                 lambda: nested_split(enriched(spark, base_dir), materialize=materialize),
+                 lambda: enrich_ratings(
+                     nested_split(clean(spark, base_dir), materialize=materialize),
+                     T.movies(spark, base_dir), materialize),
                  partition_by=("split",), n_parts=3)
 
 

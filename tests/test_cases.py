@@ -14,6 +14,8 @@ from reelstats.operators import explore as X
 from reelstats.operators.histogram import histogram
 from reelstats.operators.split import (nested_split, repair_cold_start, split_summary,
                                        stratified_split)
+from reelstats.plans import stages
+from reelstats.session import materialize
 from reelstats.sources.lines import parse_movie_lines, parse_rating_lines
 
 
@@ -142,6 +144,20 @@ def test_nested_split_writes_the_rows_once(spark):
     assert sum(n > 1000 for n in written) == 1, written
 
 
+def test_split_draws_from_rows_without_titles(spark, tiny_dir, monkeypatch):
+    written = {}
+
+    def write(df, kind):
+        written[kind] = df.columns
+        return materialize(df, kind)
+
+    monkeypatch.setattr(stages, "materialize", write)
+    monkeypatch.setattr(stages, "stage", lambda *args, **how: args[4]())
+    split = stages.split(spark, tiny_dir)
+    assert "rating" in written["split-keys"] and "title" not in written["split-keys"]
+    assert {"title", "genres", "hour", "split", "outer_reason"} <= set(split.columns)
+
+
 def test_distinct_counts_count_null_genres_once(spark):
     df = spark.createDataFrame([(1, 1, "a"), (2, 1, None), (3, 2, None)],
                                "userId bigint, movieId bigint, genres string")
