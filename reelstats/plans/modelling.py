@@ -33,19 +33,22 @@ EFFECT_LABELS = {"item": "Movie", "user": "User", "genres": "Genres", "year": "Y
                  "week": "Week", "wday": "Weekday", "hour": "Hour"}
 
 
+def _drawn(spark: SparkSession, base_dir: str, p: float, salt: str) -> DataFrame:
+    rows = stages.enriched(spark, base_dir).select("userId", "movieId", "rating", "timestamp")
+    keyed = materialize(S.with_key_starts(rows, _start=salt), "draw-keys")
+    return S.stratified_split(keyed, p, salt, start="_start")
+
+
 def stratified_split(spark: SparkSession, base_dir: str, p: float = 0.1,
                      salt: str = "1:outer") -> DataFrame:
     """An exact seeded stratified sample of the enriched ratings, before any repair."""
-    flagged = S.stratified_split(stages.enriched(spark, base_dir), p, salt)
-    return flagged.select("userId", "movieId", "stratum", "held_out")
+    return _drawn(spark, base_dir, p, salt).select("userId", "movieId", "stratum", "held_out")
 
 
 def cold_start_repair(spark: SparkSession, base_dir: str, p: float = 0.1,
                       salt: str = "1:outer") -> DataFrame:
     """The outer draw after cold-start repair, with the rows that moved back flagged."""
-    rows = stages.enriched(spark, base_dir).select("userId", "movieId", "rating", "timestamp")
-    flagged = materialize(S.stratified_split(rows, p, salt), "draw")
-    return S.repair_cold_start(flagged, materialize=materialize).select(
+    return S.repair_cold_start(_drawn(spark, base_dir, p, salt), materialize=materialize).select(
         "userId", "movieId", "held_out", "moved")
 
 

@@ -14,7 +14,7 @@ from reelstats.operators import explore as X
 from reelstats.operators.histogram import histogram
 from reelstats.operators.split import (nested_split, repair_cold_start, split_summary,
                                        stratified_split)
-from reelstats.plans import stages
+from reelstats.plans import modelling, stages
 from reelstats.session import materialize
 from reelstats.sources.lines import parse_movie_lines, parse_rating_lines
 
@@ -158,6 +158,12 @@ def test_split_draws_from_rows_without_titles(spark, tiny_dir, monkeypatch):
     assert {"title", "genres", "hour", "split", "outer_reason"} <= set(split.columns)
 
 
+def test_draw_hashes_the_rows_once(spark, tiny_dir):
+    plan = modelling.stratified_split(spark, tiny_dir)._jdf.queryExecution().optimizedPlan().toString()
+    # Whole keys are made only for the rows where a stratum's share ends.
+    assert "_start" in plan and "substring(md5(" not in plan
+
+
 def test_distinct_counts_count_null_genres_once(spark):
     df = spark.createDataFrame([(1, 1, "a"), (2, 1, None), (3, 2, None)],
                                "userId bigint, movieId bigint, genres string")
